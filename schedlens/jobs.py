@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedlens.plans import frequency, idle, power, profiling, scheduling
-from schedlens.sources.tables import load_traces
+from schedlens.plans import compare, frequency, idle, power, profiling, scheduling, scoring
+from schedlens.sources.tables import load_traces, run_sql, shared_dir, write_result
 
 # Bucket width used to exercise cross-bucket state carry on long traces: 50 ms.
 LONG_TRACE_BUCKET_NS = 50_000_000
@@ -199,3 +199,140 @@ def approx_wakeup_latency_quantiles(spark: SparkSession, path: str) -> DataFrame
 
 def switch_count_crosscheck(spark: SparkSession, path: str) -> DataFrame:
     return scheduling.switch_count_crosscheck(_t(spark, path))
+
+
+# Catalog, payloads, capture profiles and ad-hoc SQL.
+
+def build_trace_catalog(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Parse the file listing into the trace dimension and write it as a table."""
+    from schedlens.sources.catalog import trace_catalog
+    out = out or shared_dir(spark, "trace_catalog")
+    write_result(trace_catalog(_t(spark, path).table("trace_files")), out)
+    return spark.read.parquet(out)
+
+
+def parse_event_payloads(spark: SparkSession, path: str) -> DataFrame:
+    from schedlens.sources.payload import parse_event_args
+    return parse_event_args(_t(spark, path).table("ftrace_event"))
+
+
+def derive_sched_slices(spark: SparkSession, path: str) -> DataFrame:
+    from schedlens.operators.traces import sched_slices
+    return sched_slices(_t(spark, path))
+
+
+def derive_threads(spark: SparkSession, path: str) -> DataFrame:
+    from schedlens.operators.traces import threads
+    return threads(_t(spark, path))
+
+
+def derive_idle_counter_spans(spark: SparkSession, path: str) -> DataFrame:
+    from schedlens.operators.traces import counter_spans
+    return counter_spans(_t(spark, path))
+
+
+def apply_capture_profile(spark: SparkSession, path: str, profile: str = "cpu",
+                          out: str | None = None) -> DataFrame:
+    """Cut every trace to a capture profile; the clipped bounds are written for later metrics."""
+    from schedlens.operators.traces import capture_profile
+    events, bounds = capture_profile(_t(spark, path), profile)
+    out = out or shared_dir(spark, f"capture_{profile}")
+    write_result(bounds, f"{out}/bounds")
+    return events
+
+
+def run_adhoc_sql(spark: SparkSession, path: str,
+                  sql: str = "SELECT trace_id, name, count(*) AS events FROM ftrace_event "
+                             "GROUP BY trace_id, name") -> DataFrame:
+    return run_sql(spark, _t(spark, path), sql)
+
+
+# Cross-run comparison.
+
+def _compare(spark: SparkSession, path: str, want: tuple[str, ...]):
+    from schedlens.plans.compare import catalog_of, trace_measures
+    t = _t(spark, path)
+    return trace_measures(t, want), catalog_of(t)
+
+
+def score_band(spark: SparkSession, path: str) -> DataFrame:
+    return compare.score_band(_t(spark, path))
+
+
+def average_runs(spark: SparkSession, path: str) -> DataFrame:
+    return compare.average_runs(*_compare(spark, path, ("score",)))
+
+
+def relative_improvement(spark: SparkSession, path: str) -> DataFrame:
+    return compare.relative_improvement(compare.average_runs(*_compare(spark, path, ("score",))))
+
+
+def rank_variants(spark: SparkSession, path: str) -> DataFrame:
+    return compare.rank_variants(*_compare(spark, path, ("mhz", "idle_pct", "drops")))
+
+
+def pareto_variants(spark: SparkSession, path: str) -> DataFrame:
+    return compare.pareto_variants(*_compare(spark, path, ("mhz", "idle_pct")))
+
+
+def validate_runs(spark: SparkSession, path: str) -> DataFrame:
+    return compare.validate_runs(*_compare(spark, path, ()))
+
+
+def battery_correlation(spark: SparkSession, path: str) -> DataFrame:
+    return compare.battery_correlation(*_compare(spark, path, ("score", "drain")))
+
+
+def battery_drain_model(spark: SparkSession, path: str) -> DataFrame:
+    return compare.battery_drain_model(*_compare(spark, path, ("power_mhz", "idle_pct", "drain")))
+
+
+def scheduler_comparison_report(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Catalog, score every trace once (checkpointed), then write the comparison report."""
+    measures, catalog = _compare(spark, path, compare.MEASURES)
+    measures, catalog = measures.checkpoint(), catalog.checkpoint()
+    out = out or shared_dir(spark, "scheduler_report")
+    write_result(compare.scheduler_comparison_report(measures, catalog), out)
+    return spark.read.parquet(out)
+
+
+# Result tables.
+
+def score_traces_to_table(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    return scoring.score_traces_to_table(spark, _t(spark, path), out or shared_dir(spark, "trace_scores"))
+
+
+def mode_divergence(spark: SparkSession, path: str) -> DataFrame:
+    return scoring.mode_divergence(scoring.score_traces(_t(spark, path)).checkpoint())
+
+
+def variant_metric_summary(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return scoring.variant_metric_summary(scoring.score_traces(t).checkpoint(),
+                                          compare.catalog_of(t))
+
+
+# Streaming and ingestion.
+
+def stream_event_ingest(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    from schedlens.streaming.jobs import stream_event_ingest as run
+    out = out or shared_dir(spark, "events_stream")
+    return run(spark, path, f"{out}/table", f"{out}/checkpoint")
+
+
+def live_switch_rate_windows(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    from schedlens.streaming.jobs import live_switch_rate_windows as run
+    out = out or shared_dir(spark, "switch_windows")
+    return run(spark, path, f"{out}/table", f"{out}/checkpoint")
+
+
+def incremental_trace_scoring(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    from schedlens.streaming.jobs import incremental_trace_scoring as run
+    out = out or shared_dir(spark, "incremental_scores")
+    return run(spark, path, _t(spark, path), f"{out}/table", f"{out}/checkpoint")
+
+
+def ingest_trace_exports(spark: SparkSession, path: str, out: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
+    from schedlens.sources.ingest import ingest_trace_exports as run
+    return run(spark, path, out or shared_dir(spark, "ingest"), fmt)

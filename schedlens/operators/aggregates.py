@@ -34,37 +34,36 @@ _RADIX_SHIFTS = (48, 32, 16, 0)
 
 def kth_smallest(values: DataFrame, by: Sequence[str], value: str,
                  targets: DataFrame) -> DataFrame:
-    """Exact k-th smallest BIGINT ``value`` per group, for every ``(by..., _k)`` of ``targets``.
+    """Exact k-th smallest BIGINT ``value`` per group, for every row of ``targets``.
 
-    A radix select: each pass histograms the next 16 bits of the candidate
-    values per group (at most 65,536 buckets, after map-side combining), picks
-    the bucket holding the wanted rank from running counts, and keeps only
-    values in that bucket for the next pass.  No group's values are ever
+    ``targets`` has the ``by`` columns, a 1-based rank ``_k`` in ``1..n``, a
+    target id ``_tid`` unique within the group, and any further columns, which
+    are carried through.  A radix select: each pass histograms the next 16 bits
+    of the candidate values per target (at most 65,536 buckets, combined
+    map-side), picks the bucket holding the wanted rank from running counts and
+    keeps only values in that bucket for the next pass.  No group's values are
     gathered in one task, so a trace holding a third of all rows is fine.
-    Ranks ``_k`` are 1-based and must lie in ``1..n``.
     """
     by = list(by)
+    tcols = [c for c in targets.columns if c not in by]
     v = F.col(value).cast("long")
-    state = targets.select(*by, "_k", F.col("_k").cast("long").alias("_rem"),
-                           F.lit(None).cast("long").alias("_pfx"))
+    state = targets.withColumn("_rem", F.col("_k").cast("long"))
     for level, shift in enumerate(_RADIX_SHIFTS):
         bucket = F.shiftright(v, shift).alias("_b")
         if level == 0:
-            hist = values.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("_c"))
-            hist = hist.join(state.drop("_pfx"), by)
+            hist = (values.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("_c"))
+                    .join(state, by))
         else:
-            wanted = state.select(*by, "_pfx").distinct()
             coarse = F.shiftright(v, shift + 16).alias("_pfx")
-            cand = values.select(*by, coarse, bucket).join(wanted, by + ["_pfx"])
-            hist = cand.groupBy(*by, "_pfx", "_b").agg(F.count(F.lit(1)).alias("_c"))
-            hist = hist.join(state, by + ["_pfx"])
-        w = Window.partitionBy(*by, "_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+            cand = values.select(*by, coarse, bucket).join(state, by + ["_pfx"])
+            hist = cand.groupBy(*by, *tcols, "_rem", "_pfx", "_b").agg(F.count(F.lit(1)).alias("_c"))
+        w = Window.partitionBy(*by, "_tid").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
         state = (hist.filter((F.col("_cum") - F.col("_c") < F.col("_rem"))
                              & (F.col("_rem") <= F.col("_cum")))
-                 .select(*by, "_k", (F.col("_rem") - (F.col("_cum") - F.col("_c"))).alias("_rem"),
+                 .select(*by, *tcols, (F.col("_rem") - (F.col("_cum") - F.col("_c"))).alias("_rem"),
                          F.col("_b").alias("_pfx")))
-    return state.select(*by, "_k", F.col("_pfx").alias(value))
+    return state.select(*by, *tcols, F.col("_pfx").alias(value))
 
 
 def exact_percentiles(values: DataFrame, by: Sequence[str], value: str,
@@ -75,29 +74,25 @@ def exact_percentiles(values: DataFrame, by: Sequence[str], value: str,
     Matches ``percentile`` / ``quantile_cont``: for ``n`` values and percentile
     ``p`` the position is ``h = (n - 1)·p``; the result is
     ``x[floor(h)] + (h - floor(h))·(x[ceil(h)] - x[floor(h)])`` (0-based).
-    ``value`` must be BIGINT.  Returns ``by`` plus one DOUBLE column per
+    ``value`` must be BIGINT.  ``counts`` (``by`` plus ``_n``) may be passed
+    when the caller has them.  Returns ``by`` plus one DOUBLE column per
     percentile (``names`` or ``p<percent>``); groups without values give no row.
     """
     by = list(by)
     names = list(names or [f"p{round(p * 100):g}" for p in percentiles])
     if counts is None:
         counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    ranks = []
+    specs = []
     for i, p in enumerate(percentiles):
         h = (F.col("_n") - 1) * F.lit(float(p))
-        ranks.append(counts.select(*by, F.lit(i).alias("_pi"), h.alias("_h"),
-                                   (F.floor(h) + 1).cast("long").alias("_lo"),
-                                   (F.ceil(h) + 1).cast("long").alias("_hi")))
-    plan = ranks[0]
-    for r in ranks[1:]:
-        plan = plan.unionByName(r)
-    targets = (plan.select(*by, F.col("_lo").alias("_k"))
-               .unionByName(plan.select(*by, F.col("_hi").alias("_k"))).distinct())
+        for j, rank in enumerate((F.floor(h) + 1, F.ceil(h) + 1)):
+            specs.append(F.struct(F.lit(2 * i + j).alias("_tid"), F.lit(i).alias("_pi"),
+                                  h.alias("_h"), rank.cast("long").alias("_k")))
+    targets = counts.select(*by, F.explode(F.array(*specs)).alias("_t")).select(*by, "_t.*")
     kth = kth_smallest(values, by, value, targets)
-    lo = kth.select(*by, F.col("_k").alias("_lo"), F.col(value).alias("_vlo"))
-    hi = kth.select(*by, F.col("_k").alias("_hi"), F.col(value).alias("_vhi"))
-    out = (plan.join(lo, by + ["_lo"]).join(hi, by + ["_hi"])
-           .select(*by, "_pi", (F.col("_vlo").cast("double") + (F.col("_h") - F.floor("_h"))
-                                * (F.col("_vhi") - F.col("_vlo")).cast("double")).alias("_q")))
-    return out.groupBy(*by).agg(
+    lo = F.max(F.when(F.col("_tid") % 2 == 0, F.col(value))).cast("double")
+    hi = F.max(F.when(F.col("_tid") % 2 == 1, F.col(value))).cast("double")
+    q = kth.groupBy(*by, "_pi").agg(F.first("_h").alias("_h"), lo.alias("_lo"), hi.alias("_hi"))
+    q = q.withColumn("_q", F.col("_lo") + (F.col("_h") - F.floor("_h")) * (F.col("_hi") - F.col("_lo")))
+    return q.groupBy(*by).agg(
         *[F.max(F.when(F.col("_pi") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)])

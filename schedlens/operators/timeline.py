@@ -124,3 +124,45 @@ def state_timeline(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) ->
         "trace_id", "cpu", "seq", "id", "name", F.col("ts").alias("start_ts"), "end_ts", "dur",
         F.col("last_freq").cast("long").alias("freq_khz"), idle.cast("long").alias("idle_state"),
         effective_khz("last_freq", F.coalesce(is_asleep(idle), F.lit(False))).alias("effective_khz"))
+
+
+# DuckDB fragments for spans: frequency spans (closed, and closed at trace end),
+# idle spans over all idle events closed at trace end, the one-row-carry
+# merged spans and the fully carried timeline.  They need BOUNDS_SQL and
+# STATE_EVENTS_SQL before them.
+FREQ_SPANS_SQL = """
+fspan AS (SELECT s.trace_id, s.cpu, s.state AS f, lead(s.ts) OVER w - s.ts AS d_closed,
+                 coalesce(lead(s.ts) OVER w, b.end_ts) - s.ts AS d
+          FROM _se s JOIN bounds b USING (trace_id) WHERE s.name = 'cpu_frequency'
+          WINDOW w AS (PARTITION BY s.trace_id, s.cpu ORDER BY s.ts, s.id))"""
+
+IDLE_SPANS_SQL = """
+ispan AS (SELECT s.trace_id, s.cpu, s.state, lead(s.ts) OVER w - s.ts AS d_closed,
+                 coalesce(lead(s.ts) OVER w, b.end_ts) - s.ts AS d
+          FROM _se s JOIN bounds b USING (trace_id) WHERE s.name = 'cpu_idle'
+          WINDOW w AS (PARTITION BY s.trace_id, s.cpu ORDER BY s.ts, s.id))"""
+
+COMPAT_POWER_SQL = """
+_m AS (SELECT trace_id, cpu, ts, name, state, lag(name) OVER w AS pn, lag(state) OVER w AS ps,
+              lead(ts) OVER w AS nts FROM _se WINDOW w AS (PARTITION BY trace_id, cpu ORDER BY ts, id)),
+_fs AS (SELECT trace_id, cpu, nts - ts AS d,
+               CASE WHEN name = 'cpu_frequency' THEN state WHEN pn = 'cpu_frequency' THEN ps END AS f,
+               CASE WHEN name = 'cpu_idle' THEN state WHEN pn = 'cpu_idle' THEN ps END AS s
+        FROM _m WHERE nts IS NOT NULL),
+pspan AS (SELECT trace_id, cpu, d, CASE WHEN s > 0 AND s < 4000000000 THEN 0 ELSE coalesce(f, 0) END AS e
+          FROM _fs)"""
+
+TIMELINE_SQL = """
+_tl AS (SELECT s.trace_id, s.cpu, s.ts,
+               row_number() OVER w2 AS seq,
+               last_value(CASE WHEN s.name = 'cpu_frequency' THEN s.state END IGNORE NULLS) OVER w AS f,
+               last_value(CASE WHEN s.name = 'cpu_idle' THEN
+                            CASE WHEN s.state < 0 OR s.state >= 4000000000 THEN -1 ELSE s.state END END
+                          IGNORE NULLS) OVER w AS i,
+               coalesce(lead(s.ts) OVER w2, b.end_ts) AS end_ts
+        FROM _se s JOIN bounds b USING (trace_id)
+        WINDOW w AS (PARTITION BY s.trace_id, s.cpu ORDER BY s.ts, s.id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+               w2 AS (PARTITION BY s.trace_id, s.cpu ORDER BY s.ts, s.id)),
+tspan AS (SELECT trace_id, cpu, seq, ts AS start_ts, end_ts, end_ts - ts AS d, f, i,
+                 CASE WHEN i >= 1 THEN 0 ELSE coalesce(f, 0) END AS e FROM _tl)"""

@@ -170,3 +170,69 @@ def capture_profile(t: TraceTables, profile: str | None = "cpu",
                        F.least("end_ts", F.col("start_ts") + span_ns).alias("end_ts"))
     clipped = clipped.withColumn("duration_sec", elapsed_seconds("start_ts", "end_ts"))
     return ev, clipped
+
+
+# DuckDB SQL fragments (common table expressions) used by the reference SQL of
+# the metrics: trace bounds, de-duplicated events with their state argument,
+# CPU counts, cpuidle counter spans and switch payloads.
+BOUNDS_SQL = """
+_ev AS (SELECT trace_id, min(ts) AS mn, max(ts) AS mx FROM ftrace_event GROUP BY trace_id),
+_ls AS (SELECT trace_id, start_ts, end_ts FROM (
+    SELECT trace_id, start_ts, end_ts, row_number() OVER (PARTITION BY trace_id
+        ORDER BY pulled_at DESC, file_name DESC, device DESC, config DESC, file_bytes DESC,
+                 start_ts DESC NULLS LAST, end_ts DESC NULLS LAST) AS rn
+    FROM trace_files) WHERE rn = 1),
+bounds AS (SELECT _ev.trace_id, coalesce(_ls.start_ts, _ev.mn) AS start_ts,
+                  coalesce(_ls.end_ts, _ev.mx) AS end_ts,
+                  (coalesce(_ls.end_ts, _ev.mx) - coalesce(_ls.start_ts, _ev.mn)) / 1e9 AS T
+           FROM _ev LEFT JOIN _ls USING (trace_id))"""
+
+STATE_EVENTS_SQL = """
+_se AS (SELECT DISTINCT e.trace_id, e.id, e.ts, e.cpu, e.name, a.int_value AS state
+        FROM ftrace_event e JOIN args a
+          ON a.trace_id = e.trace_id AND a.arg_set_id = e.arg_set_id AND a.key = 'state'
+        WHERE e.name IN ('cpu_frequency', 'cpu_idle') AND a.int_value IS NOT NULL),
+_cpus AS (SELECT trace_id, count(DISTINCT cpu) AS n FROM ftrace_event
+          WHERE name IN ('cpu_frequency', 'cpu_idle') GROUP BY trace_id)"""
+
+COUNTER_SPANS_SQL = """
+_cs AS (SELECT DISTINCT c.trace_id, c.id, c.ts, c.track_id, t.cpu,
+               CASE WHEN c.value < 0 OR c.value >= 4000000000 THEN -1
+                    ELSE trunc(c.value)::BIGINT END AS value
+        FROM counter c JOIN counter_track t ON t.trace_id = c.trace_id AND t.id = c.track_id
+        WHERE t.name = 'cpuidle'),
+cspan AS (SELECT s.trace_id, s.id, s.ts, s.track_id, s.cpu, s.value,
+                 coalesce(lead(s.ts) OVER (PARTITION BY s.trace_id, s.track_id ORDER BY s.ts, s.id),
+                          b.end_ts) - s.ts AS dur
+          FROM _cs s LEFT JOIN bounds b USING (trace_id))"""
+
+SWITCHES_SQL = """
+_sw AS (SELECT DISTINCT e.trace_id, e.id, e.ts, e.cpu,
+               np.int_value AS next_pid, pp.int_value AS prev_pid,
+               ps.string_value AS prev_state, nc.string_value AS next_comm
+        FROM ftrace_event e
+        LEFT JOIN args np ON np.trace_id = e.trace_id AND np.arg_set_id = e.arg_set_id AND np.key = 'next_pid'
+        LEFT JOIN args pp ON pp.trace_id = e.trace_id AND pp.arg_set_id = e.arg_set_id AND pp.key = 'prev_pid'
+        LEFT JOIN args ps ON ps.trace_id = e.trace_id AND ps.arg_set_id = e.arg_set_id AND ps.key = 'prev_state'
+        LEFT JOIN args nc ON nc.trace_id = e.trace_id AND nc.arg_set_id = e.arg_set_id AND nc.key = 'next_comm'
+        WHERE e.name = 'sched_switch'),
+_slices AS (SELECT x.trace_id, x.id, x.ts, coalesce(x.nts, b.end_ts) - x.ts AS dur, x.cpu,
+                   x.next_pid AS utid, x.nps AS end_state
+            FROM (SELECT _sw.*, lead(ts) OVER w AS nts, lead(prev_state) OVER w AS nps FROM _sw
+                  WINDOW w AS (PARTITION BY trace_id, cpu ORDER BY ts, id)) x
+            LEFT JOIN bounds b USING (trace_id)
+            WHERE x.next_pid IS NOT NULL)"""
+
+TRACE_BOUNDS_SQL = f"""WITH {BOUNDS_SQL}
+SELECT trace_id, start_ts, end_ts, T AS duration_sec FROM bounds"""
+
+DERIVE_SCHED_SLICES_SQL = f"""WITH {BOUNDS_SQL}, {SWITCHES_SQL}
+SELECT trace_id, id, ts, dur, cpu, utid, end_state FROM _slices"""
+
+DERIVE_THREADS_SQL = f"""WITH {BOUNDS_SQL}, {SWITCHES_SQL}
+SELECT trace_id, next_pid AS utid, next_pid AS tid, next_comm AS name FROM (
+  SELECT *, row_number() OVER (PARTITION BY trace_id, next_pid ORDER BY ts DESC, id DESC) AS rn
+  FROM _sw WHERE next_pid IS NOT NULL) WHERE rn = 1"""
+
+DERIVE_IDLE_COUNTER_SPANS_SQL = f"""WITH {BOUNDS_SQL}, {COUNTER_SPANS_SQL}
+SELECT trace_id, id, ts, dur, cpu, track_id, value FROM cspan"""

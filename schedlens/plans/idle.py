@@ -22,7 +22,8 @@ from schedlens.operators.traces import (counter_spans, event_cpus, event_payload
                                         trace_bounds)
 
 # CPU-seconds: trace seconds times the CPU count.
-_TN = F.col("duration_sec") * F.col("cpu_count")
+def _tn() -> F.Column:
+    return F.col("duration_sec") * F.col("cpu_count")
 
 
 def _sec(c: str) -> F.Column:
@@ -37,7 +38,7 @@ def idle_fraction(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) ->
             .join(asleep, "trace_id", "left")
             .select("trace_id", F.coalesce("asleep_ns", F.lit(0)).alias("asleep_ns"),
                     F.coalesce("cpu_count", F.lit(0)).alias("cpu_count"), "duration_sec")
-            .withColumn("idle_pct", rounded_ratio(_sec("asleep_ns"), _TN, 100.0)))
+            .withColumn("idle_pct", rounded_ratio(_sec("asleep_ns"), _tn(), 100.0)))
 
 
 def idle_percentage(t: TraceTables, mode: str = "compat",
@@ -61,7 +62,7 @@ def idle_percentage(t: TraceTables, mode: str = "compat",
     agg = spans.groupBy("trace_id").agg(F.sum("dur").alias("_d"),
                                          F.count_distinct("cpu").alias("cpu_count"))
     return trace_bounds(t).join(agg, "trace_id", "left").select(
-        "trace_id", F.round(rounded_ratio(_sec("_d"), _TN, 100.0), 2).alias("idle_percentage"),
+        "trace_id", F.round(rounded_ratio(_sec("_d"), _tn(), 100.0), 2).alias("idle_percentage"),
         F.round(_sec("_d"), 2).alias("total_idle_seconds"),
         F.round("duration_sec", 2).alias("trace_duration_seconds"),
         F.coalesce("cpu_count", F.lit(0)).cast("long").alias("cpu_count"))
@@ -72,6 +73,34 @@ WEIGHTED_SHORT_NAMES = ("idle_efficiency_score", "total_idle_sec", "weighted_idl
                         "trace_duration_sec", "cpus", "idle_pct")
 
 
+def weighted_idle_base(t: TraceTables, mode: str = "compat",
+                       bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
+    """``trace_id, duration_sec, cpu_count, _d, _wd``: idle and weighted idle nanoseconds."""
+    w = idle_weight("state", "weighted")
+    if check_mode(mode) == "corrected":
+        spans = idle_spans(t, "corrected", bucket_ns=bucket_ns).filter(is_asleep("state"))
+        agg = spans.groupBy("trace_id").agg(F.sum("dur").alias("_d"),
+                                             F.sum(w * F.col("dur")).alias("_wd"))
+        base = trace_bounds(t).join(event_cpus(t), "trace_id", "left").join(agg, "trace_id", "left")
+        return base.select("trace_id", "duration_sec",
+                           F.coalesce("cpu_count", F.lit(0)).alias("cpu_count"),
+                           F.coalesce("_d", F.lit(0)).alias("_d"),
+                           F.coalesce("_wd", F.lit(0)).alias("_wd"))
+    spans = idle_spans(t, "compat", keep=F.col("state") < EXIT_BOUND, bucket_ns=bucket_ns)
+    agg = spans.groupBy("trace_id").agg(F.sum("dur").alias("_d"),
+                                         F.sum(w * F.col("dur")).alias("_wd"),
+                                         F.count_distinct("cpu").alias("cpu_count"))
+    return trace_bounds(t).join(agg, "trace_id", "left").select(
+        "trace_id", "duration_sec", F.coalesce("cpu_count", F.lit(0)).alias("cpu_count"), "_d", "_wd")
+
+
+def weighted_idle_value(t: TraceTables, mode: str = "compat",
+                        bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
+    """``trace_id, score``: the unrounded weighted idle score, used to compare runs."""
+    return weighted_idle_base(t, mode, bucket_ns).select(
+        "trace_id", rounded_ratio(_sec("_wd"), _tn()).alias("score"))
+
+
 def weighted_idle_score(t: TraceTables, mode: str = "compat", short_names: bool = False,
                         bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
     """Idle time weighted by depth (1 for state 1, 3 for deeper) per CPU-second.
@@ -81,35 +110,18 @@ def weighted_idle_score(t: TraceTables, mode: str = "compat", short_names: bool
     ``corrected`` spans all idle events, closes the last at the trace end and
     counts only ``1 <= state < 4e9`` as idle.
     """
-    corrected = check_mode(mode) == "corrected"
-    w = idle_weight("state", "weighted")
-    if corrected:
-        spans = idle_spans(t, "corrected", bucket_ns=bucket_ns).filter(is_asleep("state"))
-        agg = spans.groupBy("trace_id").agg(F.sum("dur").alias("_d"),
-                                             F.sum(w * F.col("dur")).alias("_wd"))
-        base = trace_bounds(t).join(event_cpus(t), "trace_id", "left").join(agg, "trace_id", "left")
-        base = base.select("trace_id", "duration_sec",
-                           F.coalesce("cpu_count", F.lit(0)).alias("cpu_count"),
-                           F.coalesce("_d", F.lit(0)).alias("_d"),
-                           F.coalesce("_wd", F.lit(0)).alias("_wd"))
-    else:
-        spans = idle_spans(t, "compat", keep=F.col("state") < EXIT_BOUND, bucket_ns=bucket_ns)
-        agg = spans.groupBy("trace_id").agg(F.sum("dur").alias("_d"),
-                                             F.sum(w * F.col("dur")).alias("_wd"),
-                                             F.count_distinct("cpu").alias("cpu_count"))
-        base = trace_bounds(t).join(agg, "trace_id", "left").withColumn(
-            "cpu_count", F.coalesce("cpu_count", F.lit(0)))
+    base = weighted_idle_base(t, mode, bucket_ns)
     names = WEIGHTED_SHORT_NAMES if short_names else (
         "idle_efficiency_score", "total_idle_seconds", "weighted_idle_seconds",
         "trace_duration_seconds", "cpu_count", "idle_time_pct")
     return base.select(
         "trace_id",
-        F.round(rounded_ratio(_sec("_wd"), _TN), 3).alias(names[0]),
+        F.round(rounded_ratio(_sec("_wd"), _tn()), 3).alias(names[0]),
         F.round(_sec("_d"), 2).alias(names[1]),
         F.round(_sec("_wd"), 2).alias(names[2]),
         F.round("duration_sec", 2).alias(names[3]),
         F.col("cpu_count").cast("long").alias(names[4]),
-        F.round(rounded_ratio(_sec("_d"), _TN, 100.0), 1).alias(names[5]))
+        F.round(rounded_ratio(_sec("_d"), _tn(), 100.0), 1).alias(names[5]))
 
 
 def deep_idle_score(t: TraceTables, mode: str = "compat",
@@ -130,7 +142,7 @@ def deep_idle_score(t: TraceTables, mode: str = "compat",
         base = base.join(event_cpus(t), "trace_id", "left").select(
             "trace_id", "duration_sec", F.coalesce("_d", F.lit(0)).alias("_d"),
             F.coalesce("cpu_count", F.lit(0)).alias("cpu_count"))
-        den = _TN
+        den = _tn()
     else:
         den = F.col("duration_sec")
     pct = rounded_ratio(_sec("_d"), den, 100.0)
@@ -159,7 +171,7 @@ def deep_sleep_ratio(t: TraceTables, mode: str = "compat",
     if check_mode(mode) == "corrected":
         base = base.join(cpus, "trace_id", "left").select(
             "trace_id", "duration_sec", F.coalesce("_d", F.lit(0)).alias("_d"), "cpu_count")
-        den = _TN
+        den = _tn()
     else:
         den = F.col("duration_sec")
     return base.select("trace_id",
@@ -168,14 +180,9 @@ def deep_sleep_ratio(t: TraceTables, mode: str = "compat",
                        F.col("duration_sec").alias("trace_duration_seconds"))
 
 
-def tiered_idle_score(t: TraceTables, mode: str = "compat",
-                      bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
-    """``cpuidle`` counter time weighted 1, 2, 3 by idle tier, with deep and idle shares.
-
-    One row per trace with a ``cpuidle`` sample.  ``compat`` divides the idle
-    share by trace time (it can pass 100); ``corrected`` by CPU time.
-    """
-    corrected = check_mode(mode) == "corrected"
+def tiered_idle_base(t: TraceTables, mode: str = "compat",
+                     bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
+    """``trace_id, cpu_count, duration_sec, _wd, _deep, _idle`` from ``cpuidle`` counters."""
     spans, cpus = _counter_idle(t, bucket_ns)
     w = idle_weight("value", "tiered")
     kept = spans.filter(F.col("value") >= 0)
@@ -184,13 +191,31 @@ def tiered_idle_score(t: TraceTables, mode: str = "compat",
         F.sum(F.when(w >= 2, F.col("dur")).otherwise(0)).alias("_deep"),
         F.sum(F.when(w > 0, F.col("dur")).otherwise(0)).alias("_idle"))
     base = cpus.join(trace_bounds(t), "trace_id").join(agg, "trace_id", "left")
-    if corrected:
-        base = base.select("trace_id", "cpu_count", "duration_sec",
+    if check_mode(mode) == "corrected":
+        return base.select("trace_id", "cpu_count", "duration_sec",
                            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("_wd", "_deep", "_idle")])
-    idle_den = _TN if corrected else F.col("duration_sec")
+    return base.select("trace_id", "cpu_count", "duration_sec", "_wd", "_deep", "_idle")
+
+
+def tiered_idle_value(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
+    """``trace_id, score``: the unrounded compat tiered score, used to grade traces."""
+    return tiered_idle_base(t, "compat", bucket_ns).select(
+        "trace_id", rounded_ratio(_sec("_wd"), _tn()).alias("score"))
+
+
+def tiered_idle_score(t: TraceTables, mode: str = "compat",
+                      bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
+    """``cpuidle`` counter time weighted 1, 2, 3 by idle tier, with deep and idle shares.
+
+    One row per trace with a ``cpuidle`` sample.  ``compat`` divides the idle
+    share by trace time (it can pass 100); ``corrected`` by CPU time.
+    """
+    corrected = check_mode(mode) == "corrected"
+    base = tiered_idle_base(t, mode, bucket_ns)
+    idle_den = _tn() if corrected else F.col("duration_sec")
     return base.select(
         "trace_id",
-        F.round(rounded_ratio(_sec("_wd"), _TN), 3).alias("efficiency_score"),
+        F.round(rounded_ratio(_sec("_wd"), _tn()), 3).alias("efficiency_score"),
         F.round(_sec("_deep"), 2).alias("deep_sleep_sec"),
         F.round(_sec("_idle"), 2).alias("total_idle_sec"),
         F.col("duration_sec").alias("trace_duration_sec"),

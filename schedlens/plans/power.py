@@ -58,7 +58,7 @@ def power_efficiency_score(t: TraceTables, mode: str = "compat",
     per_cpu = per_cpu.select("trace_id", "cpu", rounded_ratio("vd", "d").alias("_m"))
     fmax = max_frequency(t)
     agg = per_cpu.join(fmax, "trace_id").groupBy("trace_id").agg(
-        F.avg(F.col("_m") / F.col("fmax")).alias("_share"), F.avg("_m").alias("_avg"),
+        F.avg(F.try_divide(F.col("_m"), F.col("fmax").cast("double"))).alias("_share"), F.avg("_m").alias("_avg"),
         F.first("fmax").alias("fmax"))
     max_mhz = F.round(khz_to_mhz("fmax"), 0) if corrected else \
         khz_to_mhz("fmax", truncate=True).cast("double")

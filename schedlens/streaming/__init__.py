@@ -1,0 +1 @@
+"""Structured Streaming jobs: event ingestion, live switch windows, incremental scoring."""
