@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedlens.plans import compare, frequency, idle, power, profiling, scheduling, scoring
+from schedlens.plans import (compare, frequency, idle, power, profiling, scheduling, scoring,
+                             wakechains)
 from schedlens.sources.tables import load_traces, run_sql, shared_dir, write_result
 
 # Bucket width used to exercise cross-bucket state carry on long traces: 50 ms.
@@ -149,6 +150,10 @@ def wakeup_latency(spark: SparkSession, path: str) -> DataFrame:
     return scheduling.wakeup_latency(_t(spark, path))
 
 
+def wakeup_chain_depth(spark: SparkSession, path: str) -> DataFrame:
+    return wakechains.wakeup_chain_depth(_t(spark, path))
+
+
 def group_cpu_share(spark: SparkSession, path: str) -> DataFrame:
     return scheduling.group_cpu_share(_t(spark, path))
 
