@@ -14,7 +14,64 @@ from schedlens.model import FREQ_EVENT, IDLE_EVENT, TraceTables
 from schedlens.operators.aggregates import weighted_totals
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS
 from schedlens.operators.timeline import check_mode, frequency_spans, state_timeline
-from schedlens.operators.traces import trace_bounds
+from schedlens.operators.traces import TRACE_BOUNDS_SQL, trace_bounds
+
+
+# DuckDB SQL for the frequency events of every trace with their kHz state.
+_FREQUENCY_EVENTS_SQL = """
+fe AS (SELECT ev.trace_id, ev.id, ev.ts, ev.cpu, st.int_value AS f
+       FROM (SELECT DISTINCT trace_id, id, ts, cpu, arg_set_id FROM ftrace_event
+             WHERE name = 'cpu_frequency') ev
+       JOIN args st ON st.trace_id = ev.trace_id AND st.arg_set_id = ev.arg_set_id
+                    AND st.key = 'state' AND st.int_value IS NOT NULL)
+"""
+
+# DuckDB SQL stating the time-weighted mean frequency over closed spans.
+AVG_CPU_FREQUENCY_SQL = f"""
+WITH bounds AS ({TRACE_BOUNDS_SQL}), {_FREQUENCY_EVENTS_SQL},
+sp AS (SELECT trace_id, f, lead(ts) OVER (PARTITION BY trace_id, cpu ORDER BY ts, id) - ts AS d
+       FROM fe),
+agg AS (SELECT trace_id, CAST(sum(CAST(f AS HUGEINT) * d) AS DOUBLE) AS vd, sum(d) AS dd,
+               min(f) AS fmin, max(f) AS fmax
+        FROM sp WHERE d IS NOT NULL GROUP BY trace_id)
+SELECT b.trace_id, round(agg.vd / agg.dd / 1000, 0) AS avg_frequency_mhz,
+       CAST(agg.fmin // 1000 AS DOUBLE) AS min_frequency_mhz,
+       CAST(agg.fmax // 1000 AS DOUBLE) AS max_frequency_mhz,
+       round(agg.dd / 1e9, 2) AS total_time_sec, b.duration_sec AS trace_duration_sec
+FROM bounds b LEFT JOIN agg USING (trace_id)
+"""
+
+# DuckDB SQL stating the time-weighted mean frequency, last spans closed at trace end.
+AVG_CPU_FREQUENCY_CORRECTED_SQL = f"""
+WITH bounds AS ({TRACE_BOUNDS_SQL}), {_FREQUENCY_EVENTS_SQL},
+sp AS (SELECT fe.trace_id, fe.f,
+              coalesce(lead(fe.ts) OVER (PARTITION BY fe.trace_id, fe.cpu ORDER BY fe.ts, fe.id),
+                       b.end_ts) - fe.ts AS d
+       FROM fe JOIN bounds b USING (trace_id)),
+agg AS (SELECT trace_id, CAST(sum(CAST(f AS HUGEINT) * d) AS DOUBLE) AS vd, sum(d) AS dd,
+               min(f) AS fmin, max(f) AS fmax
+        FROM sp GROUP BY trace_id)
+SELECT b.trace_id, round(agg.vd / agg.dd / 1000, 0) AS avg_frequency_mhz,
+       round(agg.fmin / 1000, 0) AS min_frequency_mhz,
+       round(agg.fmax / 1000, 0) AS max_frequency_mhz,
+       round(agg.dd / 1e9, 2) AS total_time_sec, b.duration_sec AS trace_duration_sec
+FROM bounds b LEFT JOIN agg USING (trace_id)
+"""
+
+# DuckDB SQL stating CPU-seconds and share of time per frequency.
+FREQUENCY_RESIDENCY_SQL = f"""
+WITH bounds AS ({TRACE_BOUNDS_SQL}), {_FREQUENCY_EVENTS_SQL},
+sp AS (SELECT fe.trace_id, fe.f,
+              coalesce(lead(fe.ts) OVER (PARTITION BY fe.trace_id, fe.cpu ORDER BY fe.ts, fe.id),
+                       b.end_ts) - fe.ts AS d
+       FROM fe JOIN bounds b USING (trace_id)),
+per AS (SELECT trace_id, f AS freq_khz, count(*) AS entries, sum(d) AS dd
+        FROM sp GROUP BY trace_id, f)
+SELECT trace_id, freq_khz, entries, dd / 1e9 AS seconds,
+       CASE WHEN sum(dd) OVER (PARTITION BY trace_id) = 0 THEN NULL
+            ELSE dd / sum(dd) OVER (PARTITION BY trace_id) END AS share
+FROM per
+"""
 
 
 def frequency_totals(t: TraceTables, mode: str = "compat",

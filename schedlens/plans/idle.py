@@ -18,8 +18,26 @@ from schedlens.model import EXIT_BOUND, IDLE_EXIT, NS_PER_MS, NS_PER_SEC, SWITCH
 from schedlens.operators.aggregates import exact_percentiles
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS, sequence
 from schedlens.operators.timeline import check_mode, idle_spans
-from schedlens.operators.traces import (counter_spans, event_cpus, event_payload, event_states,
-                                        trace_bounds)
+from schedlens.operators.traces import (TRACE_BOUNDS_SQL, counter_spans, event_cpus, event_payload,
+                                        event_states, trace_bounds)
+
+
+# DuckDB SQL stating entries and seconds per idle state, spans over all idle
+# events with the last one closed at trace end; exit states give no row.
+IDLE_STATE_RESIDENCY_SQL = f"""
+WITH bounds AS ({TRACE_BOUNDS_SQL}),
+ie AS (SELECT ev.trace_id, ev.id, ev.ts, ev.cpu, st.int_value AS s
+       FROM (SELECT DISTINCT trace_id, id, ts, cpu, arg_set_id FROM ftrace_event
+             WHERE name = 'cpu_idle') ev
+       JOIN args st ON st.trace_id = ev.trace_id AND st.arg_set_id = ev.arg_set_id
+                    AND st.key = 'state' AND st.int_value IS NOT NULL),
+sp AS (SELECT ie.trace_id, ie.s,
+              coalesce(lead(ie.ts) OVER (PARTITION BY ie.trace_id, ie.cpu ORDER BY ie.ts, ie.id),
+                       b.end_ts) - ie.ts AS d
+       FROM ie JOIN bounds b USING (trace_id))
+SELECT trace_id, s AS state, count(*) AS entries, sum(d) / 1e9 AS seconds
+FROM sp WHERE s >= 0 AND s < 4000000000 GROUP BY trace_id, s
+"""
 
 # CPU-seconds: trace seconds times the CPU count.
 def _tn() -> F.Column:

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from schedlens.model import NS_PER_MS, NS_PER_SEC, TraceTables
 from schedlens.operators.aggregates import exact_percentiles
 
+
+# DuckDB SQL stating distinct events, repeated copies and first/last time per event kind.
+EVENT_TYPE_COUNTS_SQL = """
+SELECT trace_id, name, count(DISTINCT id) AS events, count(*) - count(DISTINCT id) AS repeated_rows,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ftrace_event GROUP BY trace_id, name
+"""
+
 # Budget of one frame at 30 frames per second.
 FRAME_BUDGET_NS = 33_333_333
 

@@ -10,7 +10,72 @@ from schedlens.model import NS_PER_MS, SWITCH_EVENT, WAKING_EVENT, TraceTables
 from schedlens.operators.aggregates import exact_percentiles
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS, sequence
 from schedlens.operators.timeline import check_mode
-from schedlens.operators.traces import event_payload, sched_slices, trace_bounds, unique_rows
+from schedlens.operators.traces import (TRACE_BOUNDS_SQL, event_payload, sched_slices, trace_bounds,
+                                        unique_rows)
+
+
+# DuckDB SQL stating the idle-thread slice count per trace, its rate per whole second.
+SWAPPER_SWITCH_COUNT_SQL = f"""
+WITH bounds AS ({TRACE_BOUNDS_SQL}),
+n AS (SELECT s.trace_id, count(*) AS c FROM sched_slice s
+      WHERE EXISTS (SELECT 1 FROM thread t
+                    WHERE t.trace_id = s.trace_id AND t.utid = s.utid AND t.tid = 0)
+      GROUP BY s.trace_id)
+SELECT b.trace_id, coalesce(n.c, 0) AS total_swapper_switches,
+       CAST(trunc(b.duration_sec) AS BIGINT) AS trace_duration_sec,
+       CASE WHEN trunc(b.duration_sec) = 0 THEN NULL
+            ELSE coalesce(n.c, 0) / trunc(b.duration_sec) END AS switches_per_sec
+FROM bounds b LEFT JOIN n USING (trace_id)
+"""
+
+# DuckDB SQL stating idle-thread slices per second of trace time, two places.
+SWAPPER_SWITCH_RATE_SQL = f"""
+WITH bounds AS ({TRACE_BOUNDS_SQL}),
+n AS (SELECT s.trace_id, count(*) AS c FROM sched_slice s
+      WHERE EXISTS (SELECT 1 FROM thread t
+                    WHERE t.trace_id = s.trace_id AND t.utid = s.utid AND t.tid = 0)
+      GROUP BY s.trace_id)
+SELECT b.trace_id, coalesce(n.c, 0) AS total_switches_to_swapper,
+       CAST(trunc(b.duration_sec) AS BIGINT) AS duration_seconds,
+       CASE WHEN b.duration_sec = 0 THEN NULL
+            ELSE round(coalesce(n.c, 0) / b.duration_sec, 2) END AS switches_per_second
+FROM bounds b LEFT JOIN n USING (trace_id)
+"""
+
+# DuckDB SQL stating switches to the idle thread counted from the payload text.
+SWAPPER_SWITCH_RATE_RAW_SQL = f"""
+WITH bounds AS ({TRACE_BOUNDS_SQL}),
+ev AS (SELECT DISTINCT trace_id, id, args FROM ftrace_event WHERE name = 'sched_switch'),
+n AS (SELECT trace_id, count(*) AS c FROM ev
+      WHERE regexp_matches(args, 'next_pid=0+([^0-9]|$)') GROUP BY trace_id)
+SELECT b.trace_id, coalesce(n.c, 0) AS total_switches_to_swapper,
+       b.duration_sec AS trace_duration_sec,
+       CASE WHEN b.duration_sec = 0 THEN NULL
+            ELSE round(coalesce(n.c, 0) / b.duration_sec, 2) END AS switches_per_sec
+FROM bounds b LEFT JOIN n USING (trace_id)
+"""
+
+# DuckDB SQL stating context switches per trace by kind, and their rate.
+CONTEXT_SWITCH_STATS_SQL = f"""
+WITH bounds AS ({TRACE_BOUNDS_SQL}),
+ev AS (SELECT DISTINCT trace_id, id, arg_set_id FROM ftrace_event WHERE name = 'sched_switch'),
+a AS (SELECT trace_id, arg_set_id,
+             max(CASE WHEN key = 'prev_pid' THEN int_value END) AS prev_pid,
+             max(CASE WHEN key = 'prev_state' THEN string_value END) AS prev_state
+      FROM args WHERE key IN ('prev_pid', 'prev_state') GROUP BY trace_id, arg_set_id),
+x AS (SELECT ev.trace_id, a.prev_pid, a.prev_state FROM ev LEFT JOIN a USING (trace_id, arg_set_id)),
+c AS (SELECT trace_id, count(*) AS switches,
+             count(*) FILTER (WHERE prev_pid = 0) AS from_idle,
+             count(*) FILTER (WHERE prev_pid <> 0 AND prev_state LIKE 'R%') AS involuntary,
+             count(*) FILTER (WHERE prev_pid <> 0 AND NOT coalesce(prev_state LIKE 'R%', false))
+                 AS voluntary
+      FROM x GROUP BY trace_id)
+SELECT b.trace_id, coalesce(c.switches, 0) AS switches, coalesce(c.from_idle, 0) AS from_idle,
+       coalesce(c.involuntary, 0) AS involuntary, coalesce(c.voluntary, 0) AS voluntary,
+       CASE WHEN b.duration_sec = 0 THEN NULL
+            ELSE coalesce(c.switches, 0) / b.duration_sec END AS switches_per_sec
+FROM bounds b LEFT JOIN c USING (trace_id)
+"""
 
 
 def idle_thread_slices(t: TraceTables) -> DataFrame:
