@@ -17,24 +17,6 @@ from schedlens.model import (FREQ_EVENT, IDLE_EVENT, NS_PER_MS, SWITCH_EVENT, Tr
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS, sequence
 
 
-# DuckDB SQL stating the trace bounds: listing bounds when known (the row pulled
-# last wins), else the first and last event time.
-TRACE_BOUNDS_SQL = """
-WITH listed AS (
-    SELECT trace_id, start_ts, end_ts FROM trace_files
-    QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY pulled_at DESC, file_name DESC,
-        device DESC, config DESC, file_bytes DESC, start_ts DESC NULLS LAST,
-        end_ts DESC NULLS LAST) = 1),
-seen AS (SELECT trace_id, min(ts) AS lo, max(ts) AS hi FROM ftrace_event GROUP BY trace_id)
-SELECT seen.trace_id,
-       coalesce(listed.start_ts, seen.lo) AS start_ts,
-       coalesce(listed.end_ts, seen.hi) AS end_ts,
-       CAST(coalesce(listed.end_ts, seen.hi) - coalesce(listed.start_ts, seen.lo) AS DOUBLE) / 1e9
-           AS duration_sec
-FROM seen LEFT JOIN listed USING (trace_id)
-"""
-
-
 def trace_listing(trace_files: DataFrame) -> DataFrame:
     """One row per ``trace_id`` of the file listing: repeats count once and, when a
     trace is listed with differing rows, the row pulled last wins."""

@@ -17,10 +17,82 @@ from schedlens.functions.columns import (idle_weight, is_asleep, is_exit, ns_to_
 from schedlens.model import EXIT_BOUND, IDLE_EXIT, NS_PER_MS, NS_PER_SEC, SWITCH_EVENT, TraceTables
 from schedlens.operators.aggregates import exact_percentiles
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS, sequence
-from schedlens.operators.timeline import check_mode, idle_spans
-from schedlens.operators.traces import (TRACE_BOUNDS_SQL, counter_spans, event_cpus, event_payload,
-                                        event_states, trace_bounds)
-
+from schedlens.operators.timeline import IDLE_SPANS_SQL, check_mode, idle_spans
+from schedlens.operators.traces import (BOUNDS_SQL, STATE_EVENTS_SQL, TRACE_BOUNDS_SQL, counter_spans,
+                                        event_cpus, event_payload, event_states, trace_bounds)
+
+
+# DuckDB SQL stating the classic idle share: exits and state 0 removed before
+# spans form, last spans dropped.
+IDLE_PERCENTAGE_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL},
+k AS (SELECT * FROM _se WHERE name = 'cpu_idle' AND state > 0 AND state < 4000000000),
+sp AS (SELECT trace_id, cpu, lead(ts) OVER (PARTITION BY trace_id, cpu ORDER BY ts, id) - ts AS d
+       FROM k),
+agg AS (SELECT trace_id, sum(d) / 1e9 AS dd, count(DISTINCT cpu) AS n
+        FROM sp WHERE d IS NOT NULL GROUP BY trace_id)
+SELECT b.trace_id, round(100 * agg.dd / nullif(b.T * agg.n, 0), 2) AS idle_percentage,
+       round(agg.dd, 2) AS total_idle_seconds, round(b.T, 2) AS trace_duration_seconds,
+       coalesce(agg.n, 0) AS cpu_count
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
+# DuckDB SQL stating the true idle share: spans over all idle events, last closed at trace end.
+IDLE_PERCENTAGE_CORRECTED_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {IDLE_SPANS_SQL},
+agg AS (SELECT trace_id, coalesce(sum(d) FILTER (WHERE state >= 1 AND state < 4000000000), 0) / 1e9
+               AS dd FROM ispan GROUP BY trace_id)
+SELECT b.trace_id,
+       round(100 * coalesce(agg.dd, 0) / nullif(b.T * coalesce(c.n, 0), 0), 2) AS idle_percentage,
+       round(coalesce(agg.dd, 0), 2) AS total_idle_seconds, round(b.T, 2) AS trace_duration_seconds,
+       coalesce(c.n, 0) AS cpu_count
+FROM bounds b LEFT JOIN agg USING (trace_id) LEFT JOIN _cpus c USING (trace_id)"""
+
+# DuckDB SQL stating the classic depth-weighted idle score (weights 0, 1, 3).
+WEIGHTED_IDLE_SCORE_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL},
+k AS (SELECT * FROM _se WHERE name = 'cpu_idle' AND state < 4000000000),
+sp AS (SELECT trace_id, cpu, state,
+              lead(ts) OVER (PARTITION BY trace_id, cpu ORDER BY ts, id) - ts AS d FROM k),
+agg AS (SELECT trace_id, sum(d) / 1e9 AS dd,
+               sum(CASE WHEN state >= 2 THEN 3 WHEN state = 1 THEN 1 ELSE 0 END * d) / 1e9 AS wd,
+               count(DISTINCT cpu) AS n
+        FROM sp WHERE d IS NOT NULL GROUP BY trace_id)
+SELECT b.trace_id, round(agg.wd / nullif(b.T * agg.n, 0), 3) AS idle_efficiency_score,
+       round(agg.dd, 2) AS total_idle_seconds, round(agg.wd, 2) AS weighted_idle_seconds,
+       round(b.T, 2) AS trace_duration_seconds, coalesce(agg.n, 0) AS cpu_count,
+       round(100 * agg.dd / nullif(b.T * agg.n, 0), 1) AS idle_time_pct
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
+# DuckDB SQL stating the depth-weighted idle score over all idle events, last spans closed.
+WEIGHTED_IDLE_SCORE_CORRECTED_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {IDLE_SPANS_SQL},
+agg AS (SELECT trace_id,
+               coalesce(sum(d) FILTER (WHERE state >= 1 AND state < 4000000000), 0) / 1e9 AS dd,
+               coalesce(sum(CASE WHEN state >= 2 THEN 3 ELSE 1 END * d)
+                        FILTER (WHERE state >= 1 AND state < 4000000000), 0) / 1e9 AS wd
+        FROM ispan GROUP BY trace_id)
+SELECT b.trace_id,
+       round(coalesce(agg.wd, 0) / nullif(b.T * coalesce(c.n, 0), 0), 3) AS idle_efficiency_score,
+       round(coalesce(agg.dd, 0), 2) AS total_idle_seconds,
+       round(coalesce(agg.wd, 0), 2) AS weighted_idle_seconds,
+       round(b.T, 2) AS trace_duration_seconds, coalesce(c.n, 0) AS cpu_count,
+       round(100 * coalesce(agg.dd, 0) / nullif(b.T * coalesce(c.n, 0), 0), 1) AS idle_time_pct
+FROM bounds b LEFT JOIN agg USING (trace_id) LEFT JOIN _cpus c USING (trace_id)"""
+
+# DuckDB SQL stating the classic deep idle share: closed spans at state 2 or deeper over T.
+DEEP_IDLE_SCORE_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {IDLE_SPANS_SQL},
+agg AS (SELECT trace_id, sum(d_closed) / 1e9 AS deep FROM ispan
+        WHERE d_closed IS NOT NULL AND state >= 2 AND state < 4294967295 GROUP BY trace_id)
+SELECT b.trace_id, round(100 * agg.deep / nullif(b.T, 0), 2) AS idle_efficiency_score,
+       round(agg.deep, 2) AS deep_sleep_seconds, round(b.T, 2) AS trace_duration_seconds,
+       round(100 * agg.deep / nullif(b.T, 0), 1) AS deep_sleep_percentage
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
+# DuckDB SQL stating deep idle time as a share of all CPU time, last spans closed.
+DEEP_IDLE_SCORE_CORRECTED_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {IDLE_SPANS_SQL},
+agg AS (SELECT trace_id, coalesce(sum(d) FILTER (WHERE state >= 2 AND state < 4000000000), 0) / 1e9
+               AS deep FROM ispan GROUP BY trace_id)
+SELECT b.trace_id,
+       round(100 * coalesce(agg.deep, 0) / nullif(b.T * coalesce(c.n, 0), 0), 2) AS idle_efficiency_score,
+       round(coalesce(agg.deep, 0), 2) AS deep_sleep_seconds, round(b.T, 2) AS trace_duration_seconds,
+       round(100 * coalesce(agg.deep, 0) / nullif(b.T * coalesce(c.n, 0), 0), 1) AS deep_sleep_percentage
+FROM bounds b LEFT JOIN agg USING (trace_id) LEFT JOIN _cpus c USING (trace_id)"""
 
 # DuckDB SQL stating entries and seconds per idle state, spans over all idle
 # events with the last one closed at trace end; exit states give no row.

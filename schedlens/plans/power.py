@@ -13,13 +13,55 @@ from schedlens.functions.columns import khz_to_mhz, ns_to_sec, rounded_ratio
 from schedlens.model import TraceTables
 from schedlens.operators.aggregates import weighted_totals
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS
-from schedlens.operators.timeline import (check_mode, compat_power_spans, frequency_events,
-                                          state_timeline)
-from schedlens.operators.traces import event_cpus, trace_bounds
+from schedlens.operators.timeline import (COMPAT_POWER_SQL, TIMELINE_SQL, check_mode,
+                                          compat_power_spans, frequency_events, state_timeline)
+from schedlens.operators.traces import BOUNDS_SQL, STATE_EVENTS_SQL, event_cpus, trace_bounds
 from schedlens.plans.frequency import active_frequency, frequency_totals
 from schedlens.plans.idle import idle_fraction
 
 
+# DuckDB SQL stating the classic sleep-zeroed frequency (one-row state carry, last spans dropped).
+EFFECTIVE_FREQUENCY_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {COMPAT_POWER_SQL},
+agg AS (SELECT trace_id, CAST(sum(CAST(e AS HUGEINT) * d) AS DOUBLE) AS ed, sum(d) AS dd,
+               count(DISTINCT cpu) AS n FROM pspan GROUP BY trace_id)
+SELECT b.trace_id, round(agg.ed / nullif(agg.dd, 0) / 1000, 0) AS power_score_mhz,
+       coalesce(agg.n, 0) AS cpu_count, round(agg.dd / agg.n / 1e9, 2) AS trace_duration_sec
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
+# DuckDB SQL stating the sleep-zeroed frequency with full state carry, last spans closed.
+EFFECTIVE_FREQUENCY_CORRECTED_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {TIMELINE_SQL},
+agg AS (SELECT trace_id, CAST(sum(CAST(e AS HUGEINT) * d) AS DOUBLE) AS ed, sum(d) AS dd,
+               count(DISTINCT cpu) AS n FROM tspan GROUP BY trace_id)
+SELECT b.trace_id, round(agg.ed / nullif(agg.dd, 0) / 1000, 0) AS power_score_mhz,
+       coalesce(agg.n, 0) AS cpu_count, round(agg.dd / agg.n / 1e9, 2) AS trace_duration_sec
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
+# DuckDB SQL stating the classic power efficiency: mean over CPUs of sleep-zeroed
+# frequency as a percentage of the trace's highest frequency.
+POWER_EFFICIENCY_SCORE_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {COMPAT_POWER_SQL},
+per AS (SELECT trace_id, cpu, CAST(sum(CAST(e AS HUGEINT) * d) AS DOUBLE) / nullif(sum(d), 0) AS m
+        FROM pspan GROUP BY trace_id, cpu),
+fx AS (SELECT trace_id, max(state) AS fmax FROM _se WHERE name = 'cpu_frequency' GROUP BY trace_id),
+agg AS (SELECT per.trace_id, avg(per.m / fx.fmax) AS r, avg(per.m) AS am, any_value(fx.fmax) AS fmax
+        FROM per JOIN fx USING (trace_id) GROUP BY per.trace_id)
+SELECT agg.trace_id, round(100 * agg.r, 2) AS power_efficiency_score,
+       round(agg.am / 1000, 0) AS avg_frequency_mhz, CAST(agg.fmax // 1000 AS DOUBLE) AS max_frequency_mhz,
+       c.n AS cpu_count, b.T AS trace_duration_sec
+FROM agg JOIN bounds b USING (trace_id) JOIN _cpus c USING (trace_id)"""
+
+# DuckDB SQL stating the power efficiency with full state carry and last spans closed.
+POWER_EFFICIENCY_SCORE_CORRECTED_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {TIMELINE_SQL},
+per AS (SELECT trace_id, cpu, CAST(sum(CAST(e AS HUGEINT) * d) AS DOUBLE) / nullif(sum(d), 0) AS m
+        FROM tspan GROUP BY trace_id, cpu),
+fx AS (SELECT trace_id, max(state) AS fmax FROM _se WHERE name = 'cpu_frequency' GROUP BY trace_id),
+agg AS (SELECT per.trace_id, avg(per.m / fx.fmax) AS r, avg(per.m) AS am, any_value(fx.fmax) AS fmax
+        FROM per JOIN fx USING (trace_id) GROUP BY per.trace_id)
+SELECT agg.trace_id, round(100 * agg.r, 2) AS power_efficiency_score,
+       round(agg.am / 1000, 0) AS avg_frequency_mhz, round(agg.fmax / 1000, 0) AS max_frequency_mhz,
+       c.n AS cpu_count, b.T AS trace_duration_sec
+FROM agg JOIN bounds b USING (trace_id) JOIN _cpus c USING (trace_id)"""
+
+
 def power_spans(t: TraceTables, mode: str = "compat",
                 bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
     """Spans with effective frequency ``e`` (kHz): one-row carry in ``compat``, full carry otherwise."""
