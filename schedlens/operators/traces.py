@@ -46,17 +46,28 @@ def trace_bounds(t: TraceTables) -> DataFrame:
         "duration_sec", elapsed_seconds("start_ts", "end_ts"))
 
 
-def event_states(t: TraceTables, names: Sequence[str]) -> DataFrame:
+# Identical idle and frequency payloads of one CPU share one argument set, so one
+# set can back a large share of a long trace's events.  The state join is salted
+# over this many ways so that such a set is joined in as many tasks.
+STATE_JOIN_SALTS = 16
+
+
+def event_states(t: TraceTables, names: Sequence[str], salts: int = STATE_JOIN_SALTS) -> DataFrame:
     """Events named ``names`` with the integer ``state`` argument of their argument set.
 
     An inner equi-join on ``(trace_id, arg_set_id)``: events without a ``state``
-    argument are skipped, and many events may share one argument set.
+    argument are skipped, and many events may share one argument set.  Each
+    event takes a salt from a hash of its id (the same on every retry) and each
+    ``state`` row is copied once per salt; the few distinct state payloads make
+    the copies cheap while a hot argument set is split ``salts`` ways.
     """
     ev = (t.table("ftrace_event").filter(F.col("name").isin(list(names)))
-          .select("trace_id", "id", "ts", "cpu", "name", "arg_set_id"))
+          .select("trace_id", "id", "ts", "cpu", "name", "arg_set_id",
+                  F.pmod(F.xxhash64("trace_id", "id"), F.lit(salts)).cast("int").alias("_salt")))
     st = (t.table("args").filter((F.col("key") == "state") & F.col("int_value").isNotNull())
-          .select("trace_id", "arg_set_id", F.col("int_value").alias("state")))
-    return ev.join(st, ["trace_id", "arg_set_id"])
+          .select("trace_id", "arg_set_id", F.col("int_value").alias("state"),
+                  F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")))
+    return ev.join(st, ["trace_id", "arg_set_id", "_salt"]).drop("_salt")
 
 
 def event_cpus(t: TraceTables, names: Sequence[str] = (FREQ_EVENT, IDLE_EVENT)) -> DataFrame:
