@@ -94,6 +94,18 @@ SELECT b.trace_id,
        round(100 * coalesce(agg.deep, 0) / nullif(b.T * coalesce(c.n, 0), 0), 1) AS deep_sleep_percentage
 FROM bounds b LEFT JOIN agg USING (trace_id) LEFT JOIN _cpus c USING (trace_id)"""
 
+# DuckDB SQL stating the count and length distribution of sleep periods and idle exits per second.
+IDLE_PERIOD_STATS_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {IDLE_SPANS_SQL},
+p AS (SELECT trace_id, count(*) AS n, avg(d) / 1e9 AS mean_sec,
+             quantile_cont(d, 0.5) / 1e9 AS median_sec, max(d) / 1e9 AS max_sec
+      FROM ispan WHERE state >= 1 AND state < 4000000000 GROUP BY trace_id),
+x AS (SELECT trace_id, count(*) AS exits FROM _se
+      WHERE name = 'cpu_idle' AND (state < 0 OR state >= 4000000000) GROUP BY trace_id)
+SELECT b.trace_id, coalesce(p.n, 0) AS idle_periods, p.mean_sec, p.median_sec, p.max_sec,
+       coalesce(x.exits, 0) AS exits,
+       CASE WHEN b.T = 0 THEN NULL ELSE coalesce(x.exits, 0) / b.T END AS exits_per_sec
+FROM bounds b LEFT JOIN p USING (trace_id) LEFT JOIN x USING (trace_id)"""
+
 # DuckDB SQL stating entries and seconds per idle state, spans over all idle
 # events with the last one closed at trace end; exit states give no row.
 IDLE_STATE_RESIDENCY_SQL = f"""

@@ -16,6 +16,29 @@ SELECT trace_id, name, count(DISTINCT id) AS events, count(*) - count(DISTINCT i
 FROM ftrace_event GROUP BY trace_id, name
 """
 
+# DuckDB SQL stating frame rate, p99 and max frame time and frames over the 30 fps budget.
+FRAME_JANK_SQL = """
+WITH f AS (SELECT DISTINCT trace_id, frame_id, ts, dur FROM frames WHERE dur IS NOT NULL)
+SELECT trace_id, count(*) AS frames,
+       CASE WHEN max(ts + dur) - min(ts) = 0 THEN NULL
+            ELSE count(*) / ((max(ts + dur) - min(ts)) / 1e9) END AS mean_fps,
+       quantile_cont(dur, 0.99) / 1e6 AS p99_frame_ms, max(dur) / 1e6 AS max_frame_ms,
+       count(*) FILTER (WHERE dur > 33333333) AS frame_drops
+FROM f GROUP BY trace_id
+"""
+
+# DuckDB SQL stating the ten functions with the most self samples per trace.
+TOP_SYMBOLS_SQL = """
+WITH tot AS (SELECT trace_id, sum(weight) AS total FROM samples GROUP BY trace_id),
+s AS (SELECT trace_id, symbol, sum(weight) AS self_weight FROM samples
+      WHERE symbol IS NOT NULL GROUP BY trace_id, symbol),
+r AS (SELECT *, row_number() OVER (PARTITION BY trace_id ORDER BY self_weight DESC, symbol ASC) AS rn
+      FROM s)
+SELECT r.trace_id, CAST(r.rn AS INTEGER) AS rank, r.symbol, r.self_weight,
+       r.self_weight / tot.total AS share
+FROM r JOIN tot USING (trace_id) WHERE r.rn <= 10
+"""
+
 # Budget of one frame at 30 frames per second.
 FRAME_BUDGET_NS = 33_333_333
 

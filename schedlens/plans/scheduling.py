@@ -10,8 +10,8 @@ from schedlens.model import NS_PER_MS, SWITCH_EVENT, WAKING_EVENT, TraceTables
 from schedlens.operators.aggregates import exact_percentiles
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS, sequence
 from schedlens.operators.timeline import check_mode
-from schedlens.operators.traces import (TRACE_BOUNDS_SQL, event_payload, sched_slices, trace_bounds,
-                                        unique_rows)
+from schedlens.operators.traces import (BOUNDS_SQL, SWITCHES_SQL, TRACE_BOUNDS_SQL, event_payload,
+                                        sched_slices, trace_bounds, unique_rows)
 
 
 # DuckDB SQL stating the idle-thread slice count per trace, its rate per whole second.
@@ -55,6 +55,22 @@ SELECT b.trace_id, coalesce(n.c, 0) AS total_switches_to_swapper,
 FROM bounds b LEFT JOIN n USING (trace_id)
 """
 
+# DuckDB SQL stating run time and slice statistics per non-idle thread, from
+# slices rebuilt out of switch events (3 ms target slice).
+THREAD_RUN_STATS_SQL = f"""WITH {BOUNDS_SQL}, {SWITCHES_SQL}
+SELECT trace_id, utid AS tid, sum(dur) / 1e6 AS run_ms, count(*) AS slices,
+       avg(dur) / 1e6 AS mean_slice_ms, max(dur) / 1e6 AS max_slice_ms,
+       count(*) FILTER (WHERE end_state LIKE 'R%' AND dur < 3000000) AS short_preempted
+FROM _slices WHERE utid <> 0 GROUP BY trace_id, utid"""
+
+# DuckDB SQL stating consecutive slices of a thread that land on another CPU.
+CPU_MIGRATIONS_SQL = f"""WITH {BOUNDS_SQL}, {SWITCHES_SQL}
+SELECT trace_id, utid AS tid, count(*) AS slices,
+       count(*) FILTER (WHERE pc IS NOT NULL AND pc <> cpu) AS migrations
+FROM (SELECT *, lag(cpu) OVER (PARTITION BY trace_id, utid ORDER BY ts, id) AS pc
+      FROM _slices WHERE utid <> 0)
+GROUP BY trace_id, utid"""
+
 # DuckDB SQL stating context switches per trace by kind, and their rate.
 CONTEXT_SWITCH_STATS_SQL = f"""
 WITH bounds AS ({TRACE_BOUNDS_SQL}),
