@@ -18,8 +18,9 @@ from schedlens.model import EXIT_BOUND, IDLE_EXIT, NS_PER_MS, NS_PER_SEC, SWITCH
 from schedlens.operators.aggregates import exact_percentiles
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS, sequence
 from schedlens.operators.timeline import IDLE_SPANS_SQL, check_mode, idle_spans
-from schedlens.operators.traces import (BOUNDS_SQL, STATE_EVENTS_SQL, TRACE_BOUNDS_SQL, counter_spans,
-                                        event_cpus, event_payload, event_states, trace_bounds)
+from schedlens.operators.traces import (BOUNDS_SQL, COUNTER_SPANS_SQL, STATE_EVENTS_SQL, SWITCHES_SQL,
+                                        TRACE_BOUNDS_SQL, counter_spans, event_cpus, event_payload,
+                                        event_states, trace_bounds)
 
 
 # DuckDB SQL stating the classic idle share: exits and state 0 removed before
@@ -106,6 +107,47 @@ SELECT b.trace_id, coalesce(p.n, 0) AS idle_periods, p.mean_sec, p.median_sec, p
        CASE WHEN b.T = 0 THEN NULL ELSE coalesce(x.exits, 0) / b.T END AS exits_per_sec
 FROM bounds b LEFT JOIN p USING (trace_id) LEFT JOIN x USING (trace_id)"""
 
+# DuckDB SQL stating the delay from switching a CPU to the idle thread until it enters sleep.
+IDLE_ENTRY_LATENCY_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {SWITCHES_SQL},
+ev AS (SELECT trace_id, id, ts, cpu, 1 AS is_sw, next_pid, NULL::BIGINT AS state FROM _sw
+       UNION ALL
+       SELECT trace_id, id, ts, cpu, 0, NULL, state FROM _se WHERE name = 'cpu_idle'),
+x AS (SELECT *, sum(is_sw) OVER (PARTITION BY trace_id, cpu ORDER BY ts, id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM ev),
+g AS (SELECT trace_id, cpu, grp,
+             max(CASE WHEN is_sw = 1 THEN ts END) AS sw_ts,
+             max(CASE WHEN is_sw = 1 THEN next_pid END) AS sw_pid,
+             min(CASE WHEN is_sw = 0 AND state >= 1 AND state < 4000000000 THEN ts END) AS entry_ts
+      FROM x WHERE grp > 0 GROUP BY trace_id, cpu, grp),
+d AS (SELECT trace_id, entry_ts - sw_ts AS delay FROM g WHERE sw_pid = 0 AND entry_ts IS NOT NULL),
+agg AS (SELECT trace_id, count(*) AS entries, avg(delay) / 1e6 AS mean_ms, max(delay) / 1e6 AS max_ms
+        FROM d GROUP BY trace_id)
+SELECT b.trace_id, coalesce(agg.entries, 0) AS entries, agg.mean_ms, agg.max_ms
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
+# DuckDB SQL stating the classic cpuidle-counter deep sleep share over trace time.
+DEEP_SLEEP_RATIO_SQL = f"""WITH {BOUNDS_SQL}, {COUNTER_SPANS_SQL},
+agg AS (SELECT trace_id, sum(dur) / 1e9 AS deep FROM cspan WHERE value >= 2 GROUP BY trace_id)
+SELECT b.trace_id, round(100 * agg.deep / nullif(b.T, 0), 2) AS deep_sleep_percentage,
+       round(agg.deep, 2) AS deep_sleep_seconds, b.T AS trace_duration_seconds
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
+# DuckDB SQL stating the classic cpuidle-counter score weighted 1, 2, 3 by idle tier.
+TIERED_IDLE_SCORE_SQL = f"""WITH {BOUNDS_SQL}, {COUNTER_SPANS_SQL},
+k AS (SELECT *, CASE WHEN value >= 3 THEN 3 WHEN value = 2 THEN 2 WHEN value = 1 THEN 1 ELSE 0 END AS w
+      FROM cspan WHERE value >= 0),
+n AS (SELECT trace_id, count(DISTINCT cpu) AS n FROM cspan GROUP BY trace_id),
+agg AS (SELECT trace_id, sum(w * dur) / 1e9 AS wd,
+               coalesce(sum(dur) FILTER (WHERE w >= 2), 0) / 1e9 AS deep,
+               coalesce(sum(dur) FILTER (WHERE w > 0), 0) / 1e9 AS idle
+        FROM k GROUP BY trace_id)
+SELECT n.trace_id, round(coalesce(agg.wd, 0) / nullif(b.T * n.n, 0), 3) AS efficiency_score,
+       round(coalesce(agg.deep, 0), 2) AS deep_sleep_sec, round(coalesce(agg.idle, 0), 2) AS total_idle_sec,
+       b.T AS trace_duration_sec, n.n AS num_cpus,
+       round(100 * agg.deep / nullif(agg.idle, 0), 1) AS deep_sleep_pct,
+       round(100 * coalesce(agg.idle, 0) / nullif(b.T, 0), 1) AS idle_pct
+FROM n JOIN bounds b USING (trace_id) LEFT JOIN agg USING (trace_id)"""
+
 # DuckDB SQL stating entries and seconds per idle state, spans over all idle
 # events with the last one closed at trace end; exit states give no row.
 IDLE_STATE_RESIDENCY_SQL = f"""

@@ -16,6 +16,30 @@ SELECT trace_id, name, count(DISTINCT id) AS events, count(*) - count(DISTINCT i
 FROM ftrace_event GROUP BY trace_id, name
 """
 
+# DuckDB SQL stating inclusive weight (executing or on the call chain) beside self weight.
+INCLUSIVE_SYMBOL_WEIGHT_SQL = """
+WITH s AS (SELECT row_number() OVER () AS sid, trace_id, symbol, callchain, weight FROM samples),
+names AS (SELECT DISTINCT sid, trace_id, weight, name FROM (
+              SELECT sid, trace_id, weight, symbol AS name FROM s
+              UNION ALL
+              SELECT sid, trace_id, weight, unnest(callchain) AS name FROM s)
+          WHERE name IS NOT NULL),
+inc AS (SELECT trace_id, name, sum(weight) AS inclusive_weight FROM names GROUP BY trace_id, name),
+own AS (SELECT trace_id, symbol AS name, sum(weight) AS self_weight FROM samples
+        WHERE symbol IS NOT NULL GROUP BY trace_id, symbol)
+SELECT inc.trace_id, inc.name, inc.inclusive_weight, coalesce(own.self_weight, 0) AS self_weight
+FROM inc LEFT JOIN own USING (trace_id, name)
+"""
+
+# DuckDB SQL stating how each executing function's self weight splits over its nearest callers.
+SYMBOL_CALLER_BREAKDOWN_SQL = """
+WITH g AS (SELECT trace_id, symbol, callchain[1] AS caller, sum(weight) AS weight FROM samples
+           WHERE symbol IS NOT NULL GROUP BY trace_id, symbol, callchain[1])
+SELECT trace_id, symbol, caller, weight,
+       weight / sum(weight) OVER (PARTITION BY trace_id, symbol) AS share
+FROM g
+"""
+
 # DuckDB SQL stating frame rate, p99 and max frame time and frames over the 30 fps budget.
 FRAME_JANK_SQL = """
 WITH f AS (SELECT DISTINCT trace_id, frame_id, ts, dur FROM frames WHERE dur IS NOT NULL)

@@ -71,6 +71,39 @@ FROM (SELECT *, lag(cpu) OVER (PARTITION BY trace_id, utid ORDER BY ts, id) AS p
       FROM _slices WHERE utid <> 0)
 GROUP BY trace_id, utid"""
 
+# DuckDB SQL stating per-thread delay from a waking to the switch-in directly after it.
+WAKEUP_LATENCY_SQL = """
+WITH ev AS (
+    SELECT DISTINCT e.trace_id, e.id, e.ts, a.int_value AS tid,
+           CASE WHEN e.name = 'sched_waking' THEN 'wake' ELSE 'run' END AS kind
+    FROM ftrace_event e
+    LEFT JOIN args a ON a.trace_id = e.trace_id AND a.arg_set_id = e.arg_set_id
+                    AND a.key = CASE WHEN e.name = 'sched_waking' THEN 'pid' ELSE 'next_pid' END
+    WHERE e.name IN ('sched_waking', 'sched_switch')),
+x AS (SELECT *, lead(kind) OVER w AS nk, lead(ts) OVER w AS nts FROM ev
+      WHERE tid IS NOT NULL AND tid <> 0
+      WINDOW w AS (PARTITION BY trace_id, tid ORDER BY ts, id)),
+p AS (SELECT trace_id, tid, nts - ts AS lat FROM x WHERE kind = 'wake' AND nk = 'run')
+SELECT trace_id, tid, count(*) AS wakeups, avg(lat) / 1e6 AS mean_ms,
+       quantile_cont(lat, 0.99) / 1e6 AS p99_ms, max(lat) / 1e6 AS max_ms
+FROM p GROUP BY trace_id, tid
+"""
+
+# DuckDB SQL stating each cgroup's observed busy share against its weight's entitlement.
+GROUP_CPU_SHARE_SQL = f"""WITH {BOUNDS_SQL}, {SWITCHES_SQL},
+busy AS (SELECT trace_id, utid AS tid, sum(dur) AS b FROM _slices WHERE utid <> 0 GROUP BY trace_id, utid),
+g AS (SELECT trace_id, cgroup, max(weight) AS weight FROM thread_group GROUP BY trace_id, cgroup),
+m AS (SELECT DISTINCT trace_id, tid, cgroup FROM thread_group),
+gb AS (SELECT m.trace_id, m.cgroup, sum(busy.b) AS b FROM m JOIN busy USING (trace_id, tid)
+       GROUP BY m.trace_id, m.cgroup),
+r AS (SELECT g.trace_id, g.cgroup, g.weight, coalesce(gb.b, 0) / 1e6 AS busy_ms
+      FROM g LEFT JOIN gb USING (trace_id, cgroup))
+SELECT trace_id, cgroup, weight, busy_ms,
+       CASE WHEN sum(busy_ms) OVER t = 0 THEN NULL ELSE 100 * busy_ms / sum(busy_ms) OVER t END
+           AS observed_pct,
+       100.0 * weight / sum(weight) OVER t AS entitled_pct, busy_ms * 1024 / weight AS virtual_ms
+FROM r WINDOW t AS (PARTITION BY trace_id)"""
+
 # DuckDB SQL stating context switches per trace by kind, and their rate.
 CONTEXT_SWITCH_STATS_SQL = f"""
 WITH bounds AS ({TRACE_BOUNDS_SQL}),
