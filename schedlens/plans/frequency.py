@@ -13,8 +13,9 @@ from schedlens.functions.columns import khz_to_mhz, ns_to_sec, rounded_ratio
 from schedlens.model import FREQ_EVENT, IDLE_EVENT, TraceTables
 from schedlens.operators.aggregates import weighted_totals
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS
-from schedlens.operators.timeline import check_mode, frequency_spans, state_timeline
-from schedlens.operators.traces import TRACE_BOUNDS_SQL, trace_bounds
+from schedlens.operators.timeline import (FREQ_SPANS_SQL, TIMELINE_SQL, check_mode, frequency_spans,
+                                          state_timeline)
+from schedlens.operators.traces import BOUNDS_SQL, STATE_EVENTS_SQL, TRACE_BOUNDS_SQL, trace_bounds
 
 
 # DuckDB SQL for the frequency events of every trace with their kHz state.
@@ -58,6 +59,24 @@ SELECT b.trace_id, round(agg.vd / agg.dd / 1000, 0) AS avg_frequency_mhz,
 FROM bounds b LEFT JOIN agg USING (trace_id)
 """
 
+# DuckDB SQL stating per-CPU time-weighted frequency and sleep-zeroed frequency, unrounded.
+PER_CPU_FREQUENCY_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {FREQ_SPANS_SQL}, {TIMELINE_SQL},
+fa AS (SELECT trace_id, cpu, CAST(sum(CAST(f AS HUGEINT) * d) AS DOUBLE) AS fd, sum(d) AS dd
+       FROM fspan GROUP BY trace_id, cpu),
+ta AS (SELECT trace_id, cpu, CAST(sum(CAST(e AS HUGEINT) * d) AS DOUBLE) AS ed, sum(d) AS dd
+       FROM tspan GROUP BY trace_id, cpu)
+SELECT ta.trace_id, ta.cpu, fa.fd / nullif(fa.dd, 0) / 1000 AS avg_mhz, fa.dd / 1e9 AS freq_seconds,
+       ta.ed / nullif(ta.dd, 0) / 1000 AS effective_mhz, ta.dd / 1e9 AS span_seconds
+FROM ta LEFT JOIN fa USING (trace_id, cpu)"""
+
+# DuckDB SQL stating time-weighted frequency while CPUs are awake and their frequency is known.
+ACTIVE_FREQUENCY_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {TIMELINE_SQL},
+agg AS (SELECT trace_id, CAST(sum(CAST(f AS HUGEINT) * d) AS DOUBLE) AS fd, sum(d) AS dd FROM tspan
+        WHERE (i IS NULL OR i < 1) AND f IS NOT NULL GROUP BY trace_id)
+SELECT b.trace_id, agg.fd / nullif(agg.dd, 0) / 1000 AS active_mhz,
+       coalesce(agg.dd, 0) / 1e9 AS active_seconds
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
 # DuckDB SQL stating CPU-seconds and share of time per frequency.
 FREQUENCY_RESIDENCY_SQL = f"""
 WITH bounds AS ({TRACE_BOUNDS_SQL}), {_FREQUENCY_EVENTS_SQL},

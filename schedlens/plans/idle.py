@@ -148,6 +148,31 @@ SELECT n.trace_id, round(coalesce(agg.wd, 0) / nullif(b.T * n.n, 0), 3) AS effic
        round(100 * coalesce(agg.idle, 0) / nullif(b.T, 0), 1) AS idle_pct
 FROM n JOIN bounds b USING (trace_id) LEFT JOIN agg USING (trace_id)"""
 
+# DuckDB SQL stating the tier-weighted cpuidle-counter score with the idle share over total CPU time.
+TIERED_IDLE_SCORE_CORRECTED_SQL = f"""WITH {BOUNDS_SQL}, {COUNTER_SPANS_SQL},
+k AS (SELECT *, CASE WHEN value >= 3 THEN 3 WHEN value = 2 THEN 2 WHEN value = 1 THEN 1 ELSE 0 END AS w
+      FROM cspan WHERE value >= 0),
+n AS (SELECT trace_id, count(DISTINCT cpu) AS n FROM cspan GROUP BY trace_id),
+agg AS (SELECT trace_id, sum(w * dur) / 1e9 AS wd,
+               coalesce(sum(dur) FILTER (WHERE w >= 2), 0) / 1e9 AS deep,
+               coalesce(sum(dur) FILTER (WHERE w > 0), 0) / 1e9 AS idle
+        FROM k GROUP BY trace_id)
+SELECT n.trace_id, round(coalesce(agg.wd, 0) / nullif(b.T * n.n, 0), 3) AS efficiency_score,
+       round(coalesce(agg.deep, 0), 2) AS deep_sleep_sec, round(coalesce(agg.idle, 0), 2) AS total_idle_sec,
+       b.T AS trace_duration_sec, n.n AS num_cpus,
+       round(100 * agg.deep / nullif(agg.idle, 0), 1) AS deep_sleep_pct,
+       round(100 * coalesce(agg.idle, 0) / nullif(b.T * n.n, 0), 1) AS idle_pct
+FROM n JOIN bounds b USING (trace_id) LEFT JOIN agg USING (trace_id)"""
+
+# DuckDB SQL stating cpuidle-counter deep sleep as a share of total CPU time.
+DEEP_SLEEP_RATIO_CORRECTED_SQL = f"""WITH {BOUNDS_SQL}, {COUNTER_SPANS_SQL},
+agg AS (SELECT trace_id, coalesce(sum(dur) FILTER (WHERE value >= 2), 0) / 1e9 AS deep,
+               count(DISTINCT cpu) AS n FROM cspan GROUP BY trace_id)
+SELECT b.trace_id,
+       round(100 * coalesce(agg.deep, 0) / nullif(b.T * coalesce(agg.n, 0), 0), 2) AS deep_sleep_percentage,
+       round(coalesce(agg.deep, 0), 2) AS deep_sleep_seconds, b.T AS trace_duration_seconds
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
 # DuckDB SQL stating entries and seconds per idle state, spans over all idle
 # events with the last one closed at trace end; exit states give no row.
 IDLE_STATE_RESIDENCY_SQL = f"""

@@ -13,7 +13,8 @@ from schedlens.functions.columns import khz_to_mhz, ns_to_sec, rounded_ratio
 from schedlens.model import TraceTables
 from schedlens.operators.aggregates import weighted_totals
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS
-from schedlens.operators.timeline import (COMPAT_POWER_SQL, TIMELINE_SQL, check_mode,
+from schedlens.operators.timeline import (COMPAT_POWER_SQL, FREQ_SPANS_SQL, IDLE_SPANS_SQL, TIMELINE_SQL,
+                                          check_mode,
                                           compat_power_spans, frequency_events, state_timeline)
 from schedlens.operators.traces import BOUNDS_SQL, STATE_EVENTS_SQL, event_cpus, trace_bounds
 from schedlens.plans.frequency import active_frequency, frequency_totals
@@ -62,6 +63,51 @@ SELECT agg.trace_id, round(100 * agg.r, 2) AS power_efficiency_score,
 FROM agg JOIN bounds b USING (trace_id) JOIN _cpus c USING (trace_id)"""
 
 
+# DuckDB SQL stating the ordered per-CPU timeline with the state in force on every span.
+CPU_STATE_TIMELINE_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {TIMELINE_SQL}
+SELECT trace_id, cpu, seq, start_ts, end_ts, f AS freq_khz, i AS idle_state, e AS effective_khz
+FROM tspan"""
+
+# DuckDB SQL stating the cubic power proxy: mean over time of (effective / peak frequency)^3.
+POWER_PROXY_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {TIMELINE_SQL},
+fx AS (SELECT trace_id, max(state) AS fmax FROM _se WHERE name = 'cpu_frequency' GROUP BY trace_id),
+agg AS (SELECT t.trace_id, sum(pow(t.e / fx.fmax, 3) * t.d) / nullif(sum(t.d), 0) AS pp
+        FROM tspan t JOIN fx USING (trace_id) GROUP BY t.trace_id)
+SELECT b.trace_id, agg.pp AS power_proxy, 3.0::DOUBLE AS exponent
+FROM bounds b LEFT JOIN agg USING (trace_id)"""
+
+# DuckDB SQL for the unrounded mean frequency, peak frequency and idle fraction of each trace.
+_FREQUENCY_AND_IDLE_SQL = """
+fa AS (SELECT trace_id, CAST(sum(CAST(f AS HUGEINT) * d) AS DOUBLE) / nullif(sum(d), 0) AS avg_f,
+              max(f) AS max_f FROM fspan GROUP BY trace_id),
+ia AS (SELECT trace_id, coalesce(sum(d) FILTER (WHERE state >= 1 AND state < 4000000000), 0) AS sd
+       FROM ispan GROUP BY trace_id),
+idl AS (SELECT b.trace_id, coalesce(ia.sd, 0) / 1e9 / nullif(b.T * coalesce(c.n, 0), 0) AS idle
+        FROM bounds b LEFT JOIN ia USING (trace_id) LEFT JOIN _cpus c USING (trace_id))"""
+
+# DuckDB SQL stating the frequency-times-wakefulness ranking score.
+RANKING_SCORE_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {FREQ_SPANS_SQL}, {IDLE_SPANS_SQL},
+{_FREQUENCY_AND_IDLE_SQL}
+SELECT b.trace_id, (fa.avg_f / fa.max_f) * (1 - idl.idle) AS ranking_score,
+       100 * fa.avg_f / fa.max_f AS freq_pct_of_max
+FROM bounds b LEFT JOIN fa USING (trace_id) LEFT JOIN idl USING (trace_id)"""
+
+# DuckDB SQL stating the idle-share by active-frequency quadrant (cuts 50 % and 1200 MHz).
+WORKLOAD_QUADRANT_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {IDLE_SPANS_SQL}, {TIMELINE_SQL},
+ia AS (SELECT trace_id, coalesce(sum(d) FILTER (WHERE state >= 1 AND state < 4000000000), 0) AS sd
+       FROM ispan GROUP BY trace_id),
+idl AS (SELECT b.trace_id, 100 * coalesce(ia.sd, 0) / 1e9 / nullif(b.T * coalesce(c.n, 0), 0) AS idle_pct
+        FROM bounds b LEFT JOIN ia USING (trace_id) LEFT JOIN _cpus c USING (trace_id)),
+act AS (SELECT trace_id, CAST(sum(CAST(f AS HUGEINT) * d) AS DOUBLE) / nullif(sum(d), 0) / 1000 AS active_mhz
+        FROM tspan WHERE (i IS NULL OR i < 1) AND f IS NOT NULL GROUP BY trace_id)
+SELECT idl.trace_id, idl.idle_pct, act.active_mhz,
+       CASE WHEN idl.idle_pct IS NULL OR act.active_mhz IS NULL THEN NULL
+            WHEN idl.idle_pct >= 50 AND act.active_mhz < 1200 THEN 'best'
+            WHEN idl.idle_pct >= 50 THEN 'race-to-idle'
+            WHEN act.active_mhz < 1200 THEN 'spread-out'
+            ELSE 'worst' END AS quadrant
+FROM idl LEFT JOIN act USING (trace_id)"""
+
 def power_spans(t: TraceTables, mode: str = "compat",
                 bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
     """Spans with effective frequency ``e`` (kHz): one-row carry in ``compat``, full carry otherwise."""

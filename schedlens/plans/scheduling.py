@@ -104,6 +104,36 @@ SELECT trace_id, cgroup, weight, busy_ms,
        100.0 * weight / sum(weight) OVER t AS entitled_pct, busy_ms * 1024 / weight AS virtual_ms
 FROM r WINDOW t AS (PARTITION BY trace_id)"""
 
+# DuckDB SQL stating the idle-thread slice count with its rate over the true trace time.
+SWAPPER_SWITCH_COUNT_CORRECTED_SQL = f"""
+WITH bounds AS ({TRACE_BOUNDS_SQL}),
+n AS (SELECT s.trace_id, count(*) AS c FROM sched_slice s
+      WHERE EXISTS (SELECT 1 FROM thread t
+                    WHERE t.trace_id = s.trace_id AND t.utid = s.utid AND t.tid = 0)
+      GROUP BY s.trace_id)
+SELECT b.trace_id, coalesce(n.c, 0) AS total_swapper_switches,
+       CAST(trunc(b.duration_sec) AS BIGINT) AS trace_duration_sec,
+       CASE WHEN b.duration_sec = 0 THEN NULL ELSE coalesce(n.c, 0) / b.duration_sec END
+           AS switches_per_sec
+FROM bounds b LEFT JOIN n USING (trace_id)
+"""
+
+# DuckDB SQL stating switches to the idle thread counted three ways and whether they agree.
+SWITCH_COUNT_CROSSCHECK_SQL = f"""WITH {BOUNDS_SQL}, {SWITCHES_SQL},
+sup AS (SELECT s.trace_id, count(*) AS c FROM sched_slice s
+        WHERE EXISTS (SELECT 1 FROM thread t
+                      WHERE t.trace_id = s.trace_id AND t.utid = s.utid AND t.tid = 0)
+        GROUP BY s.trace_id),
+reb AS (SELECT trace_id, count(*) AS c FROM _slices WHERE utid = 0 GROUP BY trace_id),
+raw AS (SELECT trace_id, count(*) AS c
+        FROM (SELECT DISTINCT trace_id, id, args FROM ftrace_event WHERE name = 'sched_switch')
+        WHERE regexp_matches(args, 'next_pid=0+([^0-9]|$)') GROUP BY trace_id),
+x AS (SELECT b.trace_id, coalesce(sup.c, 0) AS supplied, coalesce(reb.c, 0) AS rebuilt,
+             coalesce(raw.c, 0) AS raw
+      FROM bounds b LEFT JOIN sup USING (trace_id) LEFT JOIN reb USING (trace_id)
+      LEFT JOIN raw USING (trace_id))
+SELECT trace_id, supplied, rebuilt, raw, supplied = rebuilt AND rebuilt = raw AS agree FROM x"""
+
 # DuckDB SQL stating context switches per trace by kind, and their rate.
 CONTEXT_SWITCH_STATS_SQL = f"""
 WITH bounds AS ({TRACE_BOUNDS_SQL}),

@@ -19,8 +19,8 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str],
     assert len(got) == len(want), (len(got), len(want))
     for col in got.columns:
         for i, (a, b) in enumerate(zip(got[col].tolist(), want[col].tolist())):
-            a_null = a is None or (isinstance(a, float) and math.isnan(a))
-            b_null = b is None or (isinstance(b, float) and math.isnan(b))
+            a_null = a is None or bool(pd.isna(a))
+            b_null = b is None or bool(pd.isna(b))
             if a_null or b_null:
                 assert a_null and b_null, (col, i, got.loc[i, key].tolist(), a, b)
             elif isinstance(a, float) or isinstance(b, float):
