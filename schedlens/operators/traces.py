@@ -247,3 +247,12 @@ SELECT trace_id, next_pid AS utid, next_pid AS tid, next_comm AS name FROM (
 
 DERIVE_IDLE_COUNTER_SPANS_SQL = f"""WITH {BOUNDS_SQL}, {COUNTER_SPANS_SQL}
 SELECT trace_id, id, ts, dur, cpu, track_id, value FROM cspan"""
+
+# DuckDB SQL stating the events kept by the 'cpu' capture profile: its seven
+# event kinds in the first 10,000 ms (1e10 ns) of each trace.
+CPU_CAPTURE_PROFILE_SQL = f"""WITH {BOUNDS_SQL}
+SELECT DISTINCT e.trace_id, e.id, e.ts, e.cpu, e.name, e.arg_set_id, e.args
+FROM ftrace_event e JOIN bounds b USING (trace_id)
+WHERE e.name IN ('sched_switch', 'sched_waking', 'sched_wakeup', 'sched_wakeup_new',
+                 'cpu_frequency', 'cpu_idle', 'suspend_resume')
+  AND e.ts >= b.start_ts AND e.ts < b.start_ts + 10000000000"""

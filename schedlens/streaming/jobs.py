@@ -21,6 +21,21 @@ EVENT_KEY = ("trace_id", "id")
 WINDOW_KEY = ("trace_id", "cpu", "window_start")
 
 
+# DuckDB SQL stating the final content of the streamed event table: each event once.
+STREAM_EVENT_INGEST_SQL = """
+SELECT DISTINCT trace_id, id, ts, cpu, name, arg_set_id, args FROM ftrace_event
+WHERE trace_id IS NOT NULL AND id IS NOT NULL AND ts IS NOT NULL AND cpu IS NOT NULL AND name IS NOT NULL
+"""
+
+# DuckDB SQL stating switches and switches to the idle thread per trace, CPU and second.
+LIVE_SWITCH_RATE_WINDOWS_SQL = """
+WITH ev AS (SELECT DISTINCT trace_id, id, ts, cpu, args FROM ftrace_event WHERE name = 'sched_switch')
+SELECT trace_id, cpu, ts - (((ts % 1000000000) + 1000000000) % 1000000000) AS window_start,
+       count(*) AS switches,
+       count(*) FILTER (WHERE regexp_matches(args, 'next_pid=0+([^0-9]|$)')) AS to_idle
+FROM ev GROUP BY ALL
+"""
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` in the export folder ``path``."""
     location = table_path(path, name)
