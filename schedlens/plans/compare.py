@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from schedlens.functions.columns import rounded_ratio
 from schedlens.model import TraceTables
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS
-from schedlens.operators.traces import counter_samples, trace_bounds
+from schedlens.operators.timeline import FREQ_SPANS_SQL, IDLE_SPANS_SQL
+from schedlens.operators.traces import (BOUNDS_SQL, COUNTER_SPANS_SQL, STATE_EVENTS_SQL, counter_samples,
+                                        trace_bounds)
 from schedlens.plans.frequency import frequency_totals
 from schedlens.plans.idle import idle_fraction, tiered_idle_value, weighted_idle_value
 from schedlens.plans.power import power_spans
 from schedlens.plans.profiling import frame_jank
 from schedlens.operators.aggregates import weighted_totals
-from schedlens.sources.catalog import trace_catalog
+from schedlens.sources.catalog import TRACE_CATALOG_SQL, trace_catalog
 
 BASELINE_VARIANT = "cfs"
 
@@ -29,6 +31,102 @@ WEIGHTED_CUTS = (0.3, 0.8, 1.5)
 TIERED_CUTS = (0.5, 1.0, 1.5)
 
 
+# DuckDB SQL fragments for the per-trace inputs of the comparisons, all unrounded:
+# the classic weighted idle score, the counter-based tiered score, corrected mean
+# frequency and idle share, frames over budget, and the catalog.
+_COMPARE_INPUTS_SQL = f"""{BOUNDS_SQL}, {STATE_EVENTS_SQL}, {FREQ_SPANS_SQL}, {IDLE_SPANS_SQL},
+{COUNTER_SPANS_SQL},
+cat AS ({TRACE_CATALOG_SQL}),
+_wsp AS (SELECT trace_id, cpu, state, lead(ts) OVER (PARTITION BY trace_id, cpu ORDER BY ts, id) - ts AS d
+         FROM _se WHERE name = 'cpu_idle' AND state < 4000000000),
+_wagg AS (SELECT trace_id, count(DISTINCT cpu) AS n,
+                 sum(CASE WHEN state >= 2 THEN 3 WHEN state = 1 THEN 1 ELSE 0 END * d) / 1e9 AS wd
+          FROM _wsp WHERE d IS NOT NULL GROUP BY trace_id),
+_tk AS (SELECT *, CASE WHEN value >= 3 THEN 3 WHEN value = 2 THEN 2 WHEN value = 1 THEN 1 ELSE 0 END AS w
+        FROM cspan WHERE value >= 0),
+_tn AS (SELECT trace_id, count(DISTINCT cpu) AS n FROM cspan GROUP BY trace_id),
+_tw AS (SELECT trace_id, sum(w * dur) / 1e9 AS wd FROM _tk GROUP BY trace_id),
+tiered AS (SELECT _tn.trace_id, coalesce(_tw.wd, 0) / nullif(b.T * _tn.n, 0) AS score
+           FROM _tn JOIN bounds b USING (trace_id) LEFT JOIN _tw USING (trace_id)),
+_fa AS (SELECT trace_id, CAST(sum(CAST(f AS HUGEINT) * d) AS DOUBLE) / nullif(sum(d), 0) / 1000 AS mhz
+        FROM fspan GROUP BY trace_id),
+_ia AS (SELECT trace_id, coalesce(sum(d) FILTER (WHERE state >= 1 AND state < 4000000000), 0) AS sd
+        FROM ispan GROUP BY trace_id),
+_dr AS (SELECT trace_id, count(*) FILTER (WHERE dur > 33333333) AS drops
+        FROM (SELECT DISTINCT trace_id, frame_id, dur FROM frames WHERE dur IS NOT NULL) GROUP BY trace_id),
+m AS (SELECT b.trace_id, b.T AS duration_sec, _wagg.wd / nullif(b.T * _wagg.n, 0) AS score, _fa.mhz,
+             100 * coalesce(_ia.sd, 0) / 1e9 / nullif(b.T * coalesce(c.n, 0), 0) AS idle_pct,
+             coalesce(_dr.drops, 0) AS drops
+      FROM bounds b LEFT JOIN _wagg USING (trace_id) LEFT JOIN _fa USING (trace_id)
+      LEFT JOIN _ia USING (trace_id) LEFT JOIN _cpus c USING (trace_id) LEFT JOIN _dr USING (trace_id)),
+mc AS (SELECT m.*, cat.workload, cat.variant FROM m JOIN cat USING (trace_id)
+       WHERE cat.workload IS NOT NULL)"""
+
+# DuckDB SQL stating the grade of every trace's weighted and tiered idle score.
+SCORE_BAND_SQL = f"""WITH {_COMPARE_INPUTS_SQL},
+x AS (SELECT trace_id, 'weighted' AS scale, score FROM m
+      UNION ALL SELECT trace_id, 'tiered', score FROM tiered)
+SELECT trace_id, scale, score,
+       CASE WHEN score IS NULL THEN NULL
+            WHEN scale = 'weighted' THEN CASE WHEN score < 0.3 THEN 'Poor' WHEN score < 0.8 THEN 'Moderate'
+                                              WHEN score < 1.5 THEN 'Good' ELSE 'Excellent' END
+            ELSE CASE WHEN score < 0.5 THEN 'Poor' WHEN score < 1.0 THEN 'Moderate'
+                      WHEN score <= 1.5 THEN 'Good' ELSE 'Excellent' END END AS band
+FROM x"""
+
+# DuckDB SQL stating the mean, spread and count of repeated runs of the weighted score.
+AVERAGE_RUNS_SQL = f"""WITH {_COMPARE_INPUTS_SQL}
+SELECT workload, variant, count(score) AS runs, avg(score) AS mean, stddev_samp(score) AS stddev,
+       count(score) < 3 AS too_few
+FROM mc WHERE variant IS NOT NULL AND score IS NOT NULL GROUP BY workload, variant"""
+
+# DuckDB SQL stating each variant's change in mean weighted score against 'cfs'.
+RELATIVE_IMPROVEMENT_SQL = f"""WITH {_COMPARE_INPUTS_SQL},
+a AS (SELECT workload, variant, avg(score) AS value FROM mc
+      WHERE variant IS NOT NULL AND score IS NOT NULL GROUP BY workload, variant),
+base AS (SELECT workload, value AS baseline_value FROM a WHERE variant = 'cfs')
+SELECT a.workload, a.variant, a.value, base.baseline_value, a.value - base.baseline_value AS difference,
+       CASE WHEN base.baseline_value IS NULL OR base.baseline_value = 0 THEN NULL
+            ELSE 100 * (a.value - base.baseline_value) / base.baseline_value END AS improvement_pct
+FROM a LEFT JOIN base USING (workload)"""
+
+# DuckDB SQL stating the rank of variants by frequency then idle share, frame drops gating.
+RANK_VARIANTS_SQL = f"""WITH {_COMPARE_INPUTS_SQL},
+v AS (SELECT workload, variant, avg(mhz) AS mean_mhz, avg(idle_pct) AS mean_idle_pct,
+             avg(drops) AS mean_drops FROM mc GROUP BY workload, variant),
+base AS (SELECT workload, mean_drops AS base_drops FROM v WHERE variant = 'cfs'),
+e AS (SELECT v.*, coalesce(v.mean_drops <= base.base_drops, base.base_drops IS NULL) AS eligible
+      FROM v LEFT JOIN base USING (workload)),
+r AS (SELECT workload, variant, CAST(rank() OVER (PARTITION BY workload
+             ORDER BY mean_mhz ASC NULLS LAST, mean_idle_pct DESC NULLS LAST, variant) AS INTEGER) AS rank
+      FROM e WHERE eligible)
+SELECT e.workload, e.variant, e.mean_mhz, e.mean_idle_pct, e.mean_drops, e.eligible, r.rank,
+       coalesce(r.rank = 1, false) AS winner
+FROM e LEFT JOIN r USING (workload, variant)"""
+
+# DuckDB SQL stating the variants no other variant matches or beats on frequency and idle share.
+PARETO_VARIANTS_SQL = f"""WITH {_COMPARE_INPUTS_SQL},
+v AS (SELECT workload, variant, avg(mhz) AS mean_mhz, avg(idle_pct) AS mean_idle_pct FROM mc
+      GROUP BY workload, variant),
+k AS (SELECT * FROM v WHERE mean_mhz IS NOT NULL AND mean_idle_pct IS NOT NULL),
+s AS (SELECT * FROM k a WHERE NOT EXISTS (
+          SELECT 1 FROM k b WHERE b.workload = a.workload AND b.variant IS DISTINCT FROM a.variant
+            AND b.mean_mhz <= a.mean_mhz AND b.mean_idle_pct >= a.mean_idle_pct
+            AND (b.mean_mhz < a.mean_mhz OR b.mean_idle_pct > a.mean_idle_pct)))
+SELECT workload, variant, mean_mhz, mean_idle_pct, count(*) OVER (PARTITION BY workload) AS survivors,
+       count(*) OVER (PARTITION BY workload) = 1 AS clear_winner
+FROM s"""
+
+# DuckDB SQL stating runs whose duration is more than 10 % away from their workload's median.
+VALIDATE_RUNS_SQL = f"""WITH {_COMPARE_INPUTS_SQL},
+md AS (SELECT workload, median(duration_sec) AS median_sec FROM mc GROUP BY workload)
+SELECT mc.trace_id, mc.workload, mc.duration_sec, md.median_sec,
+       CASE WHEN md.median_sec = 0 THEN NULL ELSE abs(mc.duration_sec - md.median_sec) / md.median_sec END
+           AS deviation,
+       CASE WHEN md.median_sec = 0 THEN NULL
+            ELSE abs(mc.duration_sec - md.median_sec) / md.median_sec > 0.10 END AS flagged
+FROM mc JOIN md USING (workload)"""
+
 def band(score, scale: str = "weighted"):
     """Grade a score column; a value on a cut takes the higher band, except that
     the tiered scale's top cut (1.5) is still Good."""
