@@ -87,24 +87,24 @@ def chain_depths(linked: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``trace_id, id, depth, origin``: wake-ups on the chain ending at each wake-up.
 
     ``origin`` is the id of the chain's first wake-up.  ``linked`` needs
-    ``trace_id, id, parent``.  Each round joins the unfinished wake-ups to the
-    state of their current ancestor and checkpoints the new state.
+    ``trace_id, id, parent``.  Each round joins only the unfinished wake-ups to
+    the state of their current ancestor (finished ones pass through without a
+    shuffle) and checkpoints the new state.
     """
     state = linked.select("trace_id", "id", F.col("parent").alias("anc"),
                           F.lit(1).cast("long").alias("depth"), F.col("id").alias("origin"))
     state = state.checkpoint()
     for _ in range(max_rounds):
-        if state.filter(F.col("anc").isNotNull()).limit(1).count() == 0:
+        active = state.filter(F.col("anc").isNotNull())
+        if active.limit(1).count() == 0:
             break
         hop = state.select("trace_id", F.col("id").alias("anc"), F.col("anc").alias("_anc"),
                            F.col("depth").alias("_depth"), F.col("origin").alias("_origin"))
-        moved = state.join(hop, ["trace_id", "anc"], "left")
-        state = moved.select(
-            "trace_id", "id",
-            F.when(F.col("anc").isNull(), F.lit(None).cast("long")).otherwise(F.col("_anc")).alias("anc"),
+        moved = active.join(hop, ["trace_id", "anc"], "left").select(
+            "trace_id", "id", F.col("_anc").alias("anc"),
             (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-            F.coalesce("_origin", "origin").alias("origin"),
-        ).checkpoint()
+            F.coalesce("_origin", "origin").alias("origin"))
+        state = state.filter(F.col("anc").isNull()).unionByName(moved).checkpoint()
     else:
         raise RuntimeError("wake-up chains did not resolve; the parent links form a cycle")
     return state.drop("anc")
