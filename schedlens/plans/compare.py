@@ -127,6 +127,30 @@ SELECT mc.trace_id, mc.workload, mc.duration_sec, md.median_sec,
             ELSE abs(mc.duration_sec - md.median_sec) / md.median_sec > 0.10 END AS flagged
 FROM mc JOIN md USING (workload)"""
 
+# DuckDB SQL stating battery drain per trace and its per-workload correlation with the weighted score.
+BATTERY_CORRELATION_SQL = f"""WITH {_COMPARE_INPUTS_SQL},
+ch AS (SELECT DISTINCT c.trace_id, c.id, c.ts, c.value FROM counter c
+       JOIN counter_track t ON t.trace_id = c.trace_id AND t.id = c.track_id
+       WHERE t.name = 'batt.charge_uah'),
+fv AS (SELECT trace_id, value AS first_v, ts AS t0 FROM ch
+       QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY ts, id) = 1),
+lv AS (SELECT trace_id, value AS last_v, ts AS t1 FROM ch
+       QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY ts DESC, id DESC) = 1),
+cnt AS (SELECT trace_id, count(*) AS n FROM ch GROUP BY trace_id),
+dr AS (SELECT trace_id, CASE WHEN n < 2 OR t1 = t0 THEN NULL
+                            ELSE (first_v - last_v) / ((t1 - t0) / 3.6e12) END AS drain
+       FROM cnt JOIN fv USING (trace_id) JOIN lv USING (trace_id)),
+x AS (SELECT dr.trace_id, mc.workload, dr.drain AS drain_uah_per_hour, mc.score
+      FROM dr JOIN mc USING (trace_id)),
+cw AS (SELECT workload,
+              CASE WHEN count(*) < 2 OR stddev_samp(drain_uah_per_hour) = 0 OR stddev_samp(score) = 0
+                   THEN NULL
+                   ELSE covar_samp(drain_uah_per_hour, score)
+                        / (stddev_samp(drain_uah_per_hour) * stddev_samp(score)) END AS correlation
+       FROM x WHERE drain_uah_per_hour IS NOT NULL AND score IS NOT NULL GROUP BY workload)
+SELECT x.trace_id, x.workload, x.drain_uah_per_hour, x.score, cw.correlation
+FROM x LEFT JOIN cw USING (workload)"""
+
 def band(score, scale: str = "weighted"):
     """Grade a score column; a value on a cut takes the higher band, except that
     the tiered scale's top cut (1.5) is still Good."""
