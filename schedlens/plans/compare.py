@@ -127,8 +127,8 @@ SELECT mc.trace_id, mc.workload, mc.duration_sec, md.median_sec,
             ELSE abs(mc.duration_sec - md.median_sec) / md.median_sec > 0.10 END AS flagged
 FROM mc JOIN md USING (workload)"""
 
-# DuckDB SQL stating battery drain per trace and its per-workload correlation with the weighted score.
-BATTERY_CORRELATION_SQL = f"""WITH {_COMPARE_INPUTS_SQL},
+# DuckDB SQL for the battery drain of every trace with charge samples, in µAh per hour.
+_BATTERY_DRAIN_SQL = """
 ch AS (SELECT DISTINCT c.trace_id, c.id, c.ts, c.value FROM counter c
        JOIN counter_track t ON t.trace_id = c.trace_id AND t.id = c.track_id
        WHERE t.name = 'batt.charge_uah'),
@@ -139,7 +139,10 @@ lv AS (SELECT trace_id, value AS last_v, ts AS t1 FROM ch
 cnt AS (SELECT trace_id, count(*) AS n FROM ch GROUP BY trace_id),
 dr AS (SELECT trace_id, CASE WHEN n < 2 OR t1 = t0 THEN NULL
                             ELSE (first_v - last_v) / ((t1 - t0) / 3.6e12) END AS drain
-       FROM cnt JOIN fv USING (trace_id) JOIN lv USING (trace_id)),
+       FROM cnt JOIN fv USING (trace_id) JOIN lv USING (trace_id))"""
+
+# DuckDB SQL stating battery drain per trace and its per-workload correlation with the weighted score.
+BATTERY_CORRELATION_SQL = f"""WITH {_COMPARE_INPUTS_SQL}, {_BATTERY_DRAIN_SQL},
 x AS (SELECT dr.trace_id, mc.workload, dr.drain AS drain_uah_per_hour, mc.score
       FROM dr JOIN mc USING (trace_id)),
 cw AS (SELECT workload,
@@ -151,6 +154,39 @@ cw AS (SELECT workload,
 SELECT x.trace_id, x.workload, x.drain_uah_per_hour, x.score, cw.correlation
 FROM x LEFT JOIN cw USING (workload)"""
 
+# DuckDB SQL stating the end-to-end comparison: run averages and grade of the weighted
+# score, improvement over 'cfs', frequency, idle and drop means with the winner,
+# flagged runs and mean battery drain per workload and variant.
+SCHEDULER_COMPARISON_REPORT_SQL = f"""WITH {_COMPARE_INPUTS_SQL}, {_BATTERY_DRAIN_SQL},
+a AS (SELECT workload, variant, count(score) AS runs, avg(score) AS mean FROM mc
+      WHERE variant IS NOT NULL AND score IS NOT NULL GROUP BY workload, variant),
+base AS (SELECT workload, mean AS base_mean FROM a WHERE variant = 'cfs'),
+v AS (SELECT workload, variant, avg(mhz) AS mean_mhz, avg(idle_pct) AS mean_idle_pct,
+             avg(drops) AS mean_drops FROM mc GROUP BY workload, variant),
+vb AS (SELECT workload, mean_drops AS base_drops FROM v WHERE variant = 'cfs'),
+e AS (SELECT v.*, coalesce(v.mean_drops <= vb.base_drops, vb.base_drops IS NULL) AS eligible
+      FROM v LEFT JOIN vb USING (workload)),
+r AS (SELECT workload, variant, rank() OVER (PARTITION BY workload
+             ORDER BY mean_mhz ASC NULLS LAST, mean_idle_pct DESC NULLS LAST, variant) AS rk
+      FROM e WHERE eligible),
+md AS (SELECT workload, median(duration_sec) AS median_sec FROM mc GROUP BY workload),
+fl AS (SELECT mc.workload, mc.variant,
+              count(*) FILTER (WHERE md.median_sec <> 0
+                               AND abs(mc.duration_sec - md.median_sec) / md.median_sec > 0.10) AS flagged
+       FROM mc JOIN md USING (workload) GROUP BY mc.workload, mc.variant),
+dm AS (SELECT mc.workload, mc.variant, avg(dr.drain) AS mean_drain
+       FROM mc JOIN dr USING (trace_id) GROUP BY mc.workload, mc.variant)
+SELECT a.workload, a.variant, a.runs, a.runs < 3 AS too_few, a.mean AS mean_score,
+       CASE WHEN a.mean IS NULL THEN NULL WHEN a.mean < 0.3 THEN 'Poor' WHEN a.mean < 0.8 THEN 'Moderate'
+            WHEN a.mean < 1.5 THEN 'Good' ELSE 'Excellent' END AS band,
+       CASE WHEN base.base_mean IS NULL OR base.base_mean = 0 THEN NULL
+            ELSE 100 * (a.mean - base.base_mean) / base.base_mean END AS improvement_pct,
+       e.mean_mhz, e.mean_idle_pct, e.mean_drops, coalesce(r.rk = 1, false) AS winner,
+       coalesce(fl.flagged, 0) AS flagged_runs, dm.mean_drain
+FROM a LEFT JOIN base USING (workload) LEFT JOIN e USING (workload, variant)
+LEFT JOIN r USING (workload, variant) LEFT JOIN fl USING (workload, variant)
+LEFT JOIN dm USING (workload, variant)"""
+
 def band(score, scale: str = "weighted"):
     """Grade a score column; a value on a cut takes the higher band, except that
     the tiered scale's top cut (1.5) is still Good."""
