@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from schedlens.model import TraceTables
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS
 from schedlens.plans import frequency, idle, power, scheduling
+from schedlens.sources.catalog import TRACE_CATALOG_SQL
 from schedlens.sources.store import replace_by_key
 
 RESULT_COLUMNS = ("trace_id", "metric", "mode", "column_name", "value")
@@ -39,6 +40,65 @@ METRICS: dict[str, tuple[Metric, tuple[str, ...]]] = {
 }
 
 
+# DuckDB SQL of every metric query by (metric, mode), for the results-table SQL below.
+_METRIC_SQL = {
+    ("swapper_switch_count", "compat"): scheduling.SWAPPER_SWITCH_COUNT_SQL,
+    ("swapper_switch_count", "corrected"): scheduling.SWAPPER_SWITCH_COUNT_CORRECTED_SQL,
+    ("swapper_switch_rate", "compat"): scheduling.SWAPPER_SWITCH_RATE_SQL,
+    ("swapper_switch_rate_raw", "compat"): scheduling.SWAPPER_SWITCH_RATE_RAW_SQL,
+    ("avg_cpu_frequency", "compat"): frequency.AVG_CPU_FREQUENCY_SQL,
+    ("avg_cpu_frequency", "corrected"): frequency.AVG_CPU_FREQUENCY_CORRECTED_SQL,
+    ("idle_percentage", "compat"): idle.IDLE_PERCENTAGE_SQL,
+    ("idle_percentage", "corrected"): idle.IDLE_PERCENTAGE_CORRECTED_SQL,
+    ("weighted_idle_score", "compat"): idle.WEIGHTED_IDLE_SCORE_SQL,
+    ("weighted_idle_score", "corrected"): idle.WEIGHTED_IDLE_SCORE_CORRECTED_SQL,
+    ("deep_idle_score", "compat"): idle.DEEP_IDLE_SCORE_SQL,
+    ("deep_idle_score", "corrected"): idle.DEEP_IDLE_SCORE_CORRECTED_SQL,
+    ("deep_sleep_ratio", "compat"): idle.DEEP_SLEEP_RATIO_SQL,
+    ("deep_sleep_ratio", "corrected"): idle.DEEP_SLEEP_RATIO_CORRECTED_SQL,
+    ("tiered_idle_score", "compat"): idle.TIERED_IDLE_SCORE_SQL,
+    ("tiered_idle_score", "corrected"): idle.TIERED_IDLE_SCORE_CORRECTED_SQL,
+    ("effective_frequency", "compat"): power.EFFECTIVE_FREQUENCY_SQL,
+    ("effective_frequency", "corrected"): power.EFFECTIVE_FREQUENCY_CORRECTED_SQL,
+    ("power_efficiency_score", "compat"): power.POWER_EFFICIENCY_SCORE_SQL,
+    ("power_efficiency_score", "corrected"): power.POWER_EFFICIENCY_SCORE_CORRECTED_SQL,
+}
+
+
+def _long_sql(metric: str, mode: str, sql: str) -> str:
+    return (f"SELECT trace_id, '{metric}' AS metric, '{mode}' AS mode, column_name, value FROM "
+            f"(SELECT trace_id, COLUMNS(* EXCLUDE (trace_id))::DOUBLE FROM ({sql})) "
+            f"UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (trace_id))))")
+
+
+# DuckDB SQL stating the long results table: every metric column of every trace in both modes.
+SCORE_TRACES_SQL = "\nUNION ALL\n".join(_long_sql(m, mode, q) for (m, mode), q in _METRIC_SQL.items())
+
+# DuckDB SQL stating the compat and corrected values of every metric column side by side.
+MODE_DIVERGENCE_SQL = f"""WITH r AS ({SCORE_TRACES_SQL}),
+g AS (SELECT trace_id, metric, column_name,
+             max(value) FILTER (WHERE mode = 'compat') AS compat_value,
+             max(value) FILTER (WHERE mode = 'corrected') AS corrected_value,
+             count(*) FILTER (WHERE mode = 'compat') AS nc, count(*) FILTER (WHERE mode = 'corrected') AS nr
+      FROM r GROUP BY trace_id, metric, column_name)
+SELECT trace_id, metric, column_name, compat_value, corrected_value,
+       corrected_value - compat_value AS difference,
+       coalesce(corrected_value - compat_value <> 0, false)
+           OR ((compat_value IS NULL) <> (corrected_value IS NULL)) AS changed
+FROM g WHERE nc > 0 AND nr > 0"""
+
+# DuckDB SQL stating every metric column averaged over repeated runs per workload and variant.
+VARIANT_METRIC_SUMMARY_SQL = f"""WITH r AS ({SCORE_TRACES_SQL}), cat AS ({TRACE_CATALOG_SQL})
+SELECT cat.workload, cat.variant, r.metric, r.mode, r.column_name, count(r.value) AS runs,
+       avg(r.value) AS mean, stddev_samp(r.value) AS stddev, min(r.value) AS min, max(r.value) AS max
+FROM r JOIN cat USING (trace_id)
+WHERE cat.workload IS NOT NULL AND cat.variant IS NOT NULL
+GROUP BY cat.workload, cat.variant, r.metric, r.mode, r.column_name"""
+
+# DuckDB SQL stating the final incremental results: the results table for the listed traces.
+INCREMENTAL_TRACE_SCORING_SQL = f"""SELECT * FROM ({SCORE_TRACES_SQL})
+WHERE trace_id IN (SELECT trace_id FROM trace_files)"""
+
 def to_long(df: DataFrame, metric: str, mode: str) -> DataFrame:
     """Unpivot a one-row-per-trace metric into ``(trace_id, metric, mode, column_name, value)``."""
     cols = [c for c in df.columns if c != "trace_id"]
