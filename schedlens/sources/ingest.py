@@ -28,6 +28,24 @@ def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
+
+def _ingest_counts_sql(name: str) -> str:
+    required = " OR ".join(f"{c} IS NULL" for c in required_columns(name))
+    keys = ROW_KEYS.get(name)
+    kept = (f"SELECT trace_id, count(*) AS n FROM (SELECT DISTINCT {', '.join(keys)} FROM {name} "
+            f"WHERE NOT ({required})) GROUP BY trace_id") if keys else (
+            f"SELECT trace_id, count(*) AS n FROM {name} WHERE NOT ({required}) GROUP BY trace_id")
+    return (f"SELECT s.trace_id, '{name}' AS table_name, s.rows_in, coalesce(k.n, 0) AS rows_clean, "
+            f"s.rows_in - coalesce(k.n, 0) - s.rows_bad AS rows_repeated, s.rows_bad FROM "
+            f"(SELECT trace_id, count(*) AS rows_in, count(*) FILTER (WHERE {required}) AS rows_bad "
+            f"FROM {name} GROUP BY trace_id) s LEFT JOIN ({kept}) k "
+            f"ON k.trace_id IS NOT DISTINCT FROM s.trace_id")
+
+
+# DuckDB SQL stating the ingest counts of a Parquet export: per trace and table, input rows,
+# rows kept, copies dropped by the table's key columns and rows with a required column NULL.
+INGEST_COUNTS_SQL = "\nUNION ALL\n".join(_ingest_counts_sql(name) for name in INGESTED)
+
 def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a table with its declared types, every column nullable so that bad rows surface.
 
@@ -76,8 +94,8 @@ def ingest_trace_exports(spark: SparkSession, path: str, out: str, fmt: str = "p
         raw = validate(read_raw(spark, path, name, fmt), name)
         cols = [f.name for f in SCHEMAS[name].fields]
         good = raw.filter(F.col("_reason").isNull()).select(*cols)
-        keys = list(ROW_KEYS.get(name, cols))
-        clean = good.dropDuplicates(keys).join(dates, "trace_id", "left")
+        keys = list(ROW_KEYS.get(name, ()))
+        clean = (good.dropDuplicates(keys) if keys else good).join(dates, "trace_id", "left")
         replace_by_key(spark, clean, f"{out}/{name}", ("trace_id",), partition_by=("capture_date",))
         bad = raw.filter(F.col("_reason").isNotNull()).select(
             "trace_id", F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
