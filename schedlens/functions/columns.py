@@ -27,7 +27,7 @@ def ns_to_sec(ns) -> Column:
 
 
 def whole_seconds(sec) -> Column:
-    """Truncate seconds toward zero to a BIGINT (the reference's INTEGER cast)."""
+    """Truncate seconds toward zero to a BIGINT (as an INTEGER cast of the seconds does)."""
     return _c(sec).cast("long")
 
 

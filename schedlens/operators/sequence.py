@@ -18,7 +18,7 @@ buckets of ``bucket_ns`` nanoseconds and repairs the bucket edges:
 
 The result is exact for any ``bucket_ns``; buckets only change how the work is
 split.  ``bucket_ns=None`` uses one window per sequence, which is simpler and
-serves as the reference in tests.
+serves as the brute-force check in tests.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ idle state are turned into spans ``[ts, end_ts)`` with ``LEAD``, optionally
 with values carried from earlier events, and the spans are summed with their
 durations as weights.  Two span semantics exist:
 
-* ``compat`` follows the reference SQL: each CPU's last span is dropped and,
+* ``compat`` keeps the established definitions: each CPU's last span is dropped and,
   for the merged timeline, the other kind's value is looked up only one row back.
 * ``corrected`` carries the latest frequency and idle state forward in full and
   closes each CPU's last span at the trace end.
@@ -74,7 +74,7 @@ def idle_spans(t: TraceTables, mode: str = "corrected", keep: Column | None = No
                bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
     """Idle spans: each ``cpu_idle`` event to the next kept one on its CPU.
 
-    ``keep`` filters events **before** spans form, as the reference's idle
+    ``keep`` filters events **before** spans form, as the established idle
     percentage and weighted score do (so an exit is skipped and the span runs to
     the next idle entry).  ``corrected`` closes the last span at the trace end.
     """
@@ -86,7 +86,7 @@ def idle_spans(t: TraceTables, mode: str = "corrected", keep: Column | None = No
 
 
 def compat_power_spans(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
-    """Merged frequency and idle spans with the reference's one-row state carry.
+    """Merged frequency and idle spans with a one-row state carry (``compat``).
 
     Each event keeps its own value; the other kind's value is known only when
     the event directly before it on that CPU is of the other kind.  ``e`` (kHz)

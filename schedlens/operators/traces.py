@@ -183,8 +183,8 @@ def capture_profile(t: TraceTables, profile: str | None = "cpu",
     return ev, clipped
 
 
-# DuckDB SQL fragments (common table expressions) used by the reference SQL of
-# the metrics: trace bounds, de-duplicated events with their state argument,
+# DuckDB SQL fragments (common table expressions) used by the DuckDB statements of
+# the metrics that tests compare with: trace bounds, de-duplicated events with their state argument,
 # CPU counts, cpuidle counter spans and switch payloads.
 BOUNDS_SQL = """
 _ev AS (SELECT trace_id, min(ts) AS mn, max(ts) AS mx FROM ftrace_event GROUP BY trace_id),

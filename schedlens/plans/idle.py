@@ -1,8 +1,8 @@
 """Idle metrics: idle share, depth-weighted idle scores, deep sleep and idle periods.
 
 Higher is better for all of them: a scheduler that lets CPUs sleep longer and
-deeper uses less power.  ``compat`` reproduces the reference SQL, including its
-quirks (exit events removed before spans form, last spans dropped, time summed
+deeper uses less power.  ``compat`` keeps the metrics' established definitions,
+quirks included (exit events removed before spans form, last spans dropped, time summed
 over CPUs divided by the trace time alone); ``corrected`` computes the stated
 intent.  Every metric returns one row per trace of ``ftrace_event`` unless noted.
 """
