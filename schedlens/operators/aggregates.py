@@ -68,7 +68,7 @@ def kth_smallest(values: DataFrame, by: Sequence[str], value: str,
 
 def exact_percentiles(values: DataFrame, by: Sequence[str], value: str,
                       percentiles: Sequence[float], names: Sequence[str] | None = None,
-                      counts: DataFrame | None = None) -> DataFrame:
+                      counts: DataFrame | None = None, materialize: bool = False) -> DataFrame:
     """Exact percentiles with linear interpolation between ranks, per group.
 
     Matches ``percentile`` / ``quantile_cont``: for ``n`` values and percentile
@@ -77,9 +77,18 @@ def exact_percentiles(values: DataFrame, by: Sequence[str], value: str,
     ``value`` must be BIGINT.  ``counts`` (``by`` plus ``_n``) may be passed
     when the caller has them.  Returns ``by`` plus one DOUBLE column per
     percentile (``names`` or ``p<percent>``); groups without values give no row.
+
+    The select reads ``values`` once per radix pass.  When ``values`` is costly
+    to derive (spans built with windows, joined pairs), ``materialize`` writes
+    its ``by`` and ``value`` columns once to the checkpoint folder so that every
+    pass scans that narrow copy instead of deriving ``values`` again; ``counts``
+    are then taken from the copy.
     """
     by = list(by)
     names = list(names or [f"p{round(p * 100):g}" for p in percentiles])
+    if materialize:
+        values = values.select(*by, value).checkpoint()
+        counts = None
     if counts is None:
         counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     specs = []

@@ -419,8 +419,7 @@ def idle_period_stats(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS)
         F.avg(F.when(is_asleep("state"), F.col("dur"))).alias("_mean"),
         F.max(F.when(is_asleep("state"), F.col("dur"))).alias("_max"),
         F.count(F.when(is_exit("state"), 1)).alias("exits"))
-    counts = asleep.groupBy("trace_id").agg(F.count(F.lit(1)).alias("_n"))
-    median = exact_percentiles(asleep, ["trace_id"], "dur", [0.5], ["_median"], counts=counts)
+    median = exact_percentiles(asleep, ["trace_id"], "dur", [0.5], ["_median"], materialize=True)
     return (trace_bounds(t).join(stats, "trace_id", "left").join(median, "trace_id", "left")
             .select("trace_id", F.coalesce("idle_periods", F.lit(0)).cast("long").alias("idle_periods"),
                     (F.col("_mean") / NS_PER_SEC).alias("mean_sec"),

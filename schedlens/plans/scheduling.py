@@ -258,8 +258,7 @@ def wakeup_latency(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) ->
     by = ["trace_id", "tid"]
     stats = pairs.groupBy(*by).agg(F.count(F.lit(1)).alias("wakeups"), F.avg("latency_ns").alias("_mean"),
                                    F.max("latency_ns").alias("_max"))
-    p99 = exact_percentiles(pairs, by, "latency_ns", [0.99], ["_p99"],
-                            counts=stats.select(*by, F.col("wakeups").alias("_n")))
+    p99 = exact_percentiles(pairs, by, "latency_ns", [0.99], ["_p99"], materialize=True)
     return stats.join(p99, by, "left").select(
         *by, "wakeups", (F.col("_mean") / NS_PER_MS).alias("mean_ms"),
         (F.col("_p99") / NS_PER_MS).alias("p99_ms"), (F.col("_max") / NS_PER_MS).alias("max_ms"))

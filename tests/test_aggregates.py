@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import types as T
 
 from schedlens.operators.aggregates import exact_percentiles, weighted_totals
 
 
-def test_exact_percentiles_match_numpy(spark):
+@pytest.mark.parametrize("materialize", [False, True])
+def test_exact_percentiles_match_numpy(spark, materialize):
     rnd = random.Random(3)
     rows = [("hot", rnd.randrange(-10**12, 10**12)) for _ in range(3000)]
     rows += [("small", v) for v in (5, 5, 5, 9)]
@@ -18,7 +20,9 @@ def test_exact_percentiles_match_numpy(spark):
     rows += [("wide", v) for v in (-(2**62), 0, 2**62, 17, 17)]
     df = spark.createDataFrame(rows, "g string, v bigint")
     ps = (0.0, 0.5, 0.9, 0.99, 1.0)
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps).collect()}
+    # extra columns are dropped by the materialized copy and must not matter
+    df = df.withColumn("note", df.g)
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps, materialize=materialize).collect()}
     for g in ("hot", "small", "one", "wide"):
         ints = sorted(v for k, v in rows if k == g)
         for p, name in zip(ps, ("p0", "p50", "p90", "p99", "p100")):
