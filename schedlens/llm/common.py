@@ -69,3 +69,18 @@ def require(df: DataFrame, columns: Sequence[str]) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"missing columns {missing}; the table has {df.columns}")
+
+
+#: Largest table sent whole to every executor, in bytes.
+SMALL_TABLE = 96 << 20
+
+
+def join_measured(big: DataFrame, stored: DataFrame, keys: list[str], how: str, held: Column | None = None) -> DataFrame:
+    """Join with a table of :func:`keep`, sent to every executor only if it is small.
+
+    Its bytes are added up first: 16 a column, or ``held`` a row.  A larger table is joined
+    by shuffling both sides, which Spark splits where keys are skewed.
+    """
+    row = held if held is not None else F.lit(16 * len(stored.columns))
+    size = stored.agg(F.sum(row)).first()[0] or 0
+    return big.join(F.broadcast(stored) if size <= SMALL_TABLE else stored, keys, how)
