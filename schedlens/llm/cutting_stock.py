@@ -34,14 +34,15 @@ def _best_pattern(prices: np.ndarray, lengths: np.ndarray, size: int) -> tuple[f
     return float(worth[size]), pattern
 
 
-def _first_patterns(need: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pattern per length, filled longest first, each used until a length runs out.
+def _first_patterns(need: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A first basis, its inverse and how often each pattern is used.
 
-    A pattern holds no length that ran out before, so the patterns are independent and
-    form a first basis, already close to the optimum.
+    There is one pattern per length, filled longest first and used until a length runs out.
+    A pattern holds no length that ran out before, so the basis is triangular in that order
+    and substitution inverts it.
     """
     m = len(lengths)
-    left, open_, basis, used = need.copy(), np.ones(m, bool), np.zeros((m, m)), np.zeros(m)
+    left, open_, basis, used, order = need.copy(), np.ones(m, bool), np.zeros((m, m)), np.zeros(m), []
     for t in range(m):
         room = size
         for i in range(m - 1, -1, -1):
@@ -53,14 +54,21 @@ def _first_patterns(need: np.ndarray, lengths: np.ndarray, size: int) -> tuple[n
         used[t] = left[ends] / basis[ends, t]
         left = np.maximum(left - used[t] * basis[:, t], 0)
         open_[ends] = False
-    return basis, used
+        order.append(ends)
+    triangle, solved = basis[order], np.eye(m)
+    for i in range(m):
+        solved[i] = (solved[i] - (triangle[i, :i, None] * solved[:i]).sum(0)) / triangle[i, i]
+    inverse = np.empty_like(solved)
+    inverse[:, order] = solved
+    return basis, inverse, used
 
 
 def solve(demand: dict[int, int], size: int, gap: float = 0.002) -> list[tuple[dict[int, int], int]]:
     """``(pattern, bins)`` pairs that hold every piece; patterns map a length to its pieces.
 
     ``demand`` counts the pieces of each length, ``1 <= length <= size``.  The program stops
-    within ``gap`` of its optimum or of bins without any waste.  Work depends on the number of lengths, not of pieces.
+    within ``gap`` of its optimum or of bins without any waste.  Work depends on the number
+    of lengths, not of pieces.
     """
     demand = {int(k): int(v) for k, v in demand.items() if v > 0}
     if not demand:
@@ -71,16 +79,15 @@ def solve(demand: dict[int, int], size: int, gap: float = 0.002) -> list[tuple[d
     unit = int(np.gcd.reduce(lengths))  # lengths of one grid make the knapsack smaller
     least = float(np.dot(lengths, [demand[x] for x in lengths])) / size
     need = np.array([demand[x] for x in lengths], float)
-    basis, used = _first_patterns(need, lengths, size)
-    inverse = np.linalg.inv(basis)
-    for _ in range(40 * len(lengths) + 200):
+    basis, inverse, used = _first_patterns(need, lengths, size)
+    for _ in range(4 * len(lengths) + 200):
         if used.sum() <= least * (1 + gap):
             break
         prices = inverse.sum(0)
         worth, pattern = _best_pattern(prices, lengths // unit, size // unit)
         if worth <= 1 + gap:
             break
-        change = inverse @ pattern
+        change = (inverse * pattern).sum(1)
         ratio = np.where(change > 1e-9, used / np.where(change > 1e-9, change, 1), np.inf)
         out = int(ratio.argmin())
         step = ratio[out]
