@@ -177,7 +177,15 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
     """
     require(docs, [doc_id, text])
     x = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("raw"))
-    spans = keep(_merged(repeated_windows(x, width)), "spans")
+    # Whole texts seen before are settled at once; they hold most of what repeats.
+    digests = keep(x.select("id", F.unhex(F.sha2("raw", 256)).alias("sha"), F.octet_length("raw").alias("n"))
+                   .filter(F.col("n") >= width), "digests")
+    first = keep(digests.groupBy("sha").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("_n"))
+                 .filter("_n > 1").select("sha", "first"), "first-texts")
+    copies = keep(join_measured(digests, first, ["sha"], "inner").filter("id <> first").select("id", "n"), "copies")
+    others = join_measured(x, copies.select("id"), ["id"], "left_anti")
+    all_ = F.array(F.struct(F.lit(0).alias("a"), F.col("n").alias("b")))
+    spans = keep(_merged(repeated_windows(others, width)).unionByName(copies.select("id", all_.alias("spans"))), "spans")
 
     @F.pandas_udf("binary")
     def rest(raw: pd.Series, cuts: pd.Series) -> pd.Series:
