@@ -8,7 +8,9 @@ significant first, and a group of one leaves at once:
    all copies of the window share, and which some 30 neighbouring windows have in common;
 2. the second is the whole stretch of text under those neighbours.  A stretch seen before
    settles all its windows in one row;
-3. stretches that agree only in part are split by a longer string, then by the window itself.
+3. stretches that agree only in part are cut in four and split again, first by what all
+   windows of a quarter hold, then by the whole quarter;
+4. only windows of quarters where a copy begins or ends are compared one by one.
 
 The groups left after the last digit are exactly the repeated windows.
 """
@@ -99,9 +101,9 @@ def _first_digits(width: int):
 
 
 def _last_digits(width: int):
-    """For every open stretch and half of its windows: what all of them hold, and each window's hash."""
-    places = width - _GRAM + 1
-    half = places // 2
+    """For each quarter of an open stretch: what all its windows hold, the whole, and each window's hash."""
+    edges = np.linspace(0, width - _GRAM + 1, 5).astype(int).tolist()
+    columns = ["id", "core", "whole", "first", "last", "windows"]
 
     def rows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -112,16 +114,17 @@ def _last_digits(width: int):
                     lo, hi, at = r["lo"], r["hi"], r["at"]
                     start = max(0, at - width)
                     hashed = _Hashes(data[start:hi + width])
-                    for first, last, a, b in ((max(lo, at - half + 1), hi, at, at - half + 1 + width),
-                                              (lo, min(hi, at - half), at - half, at - places + 1 + width)):
+                    for near, far in zip(edges, edges[1:]):  # by distance from the window's start to ``at``
+                        first, last = max(lo, at - far + 1), min(hi, at - near)
                         if first <= last:
                             p = np.arange(first, last + 1) - start
-                            core = hashed(np.array([a - start]), np.array([b - start])).view(np.int64)[0]
-                            out.append((doc, core ^ (a == at), first, hashed(p, p + width).view(np.int64)))
+                            core, whole = hashed(np.array([at - near - start, p[0]]),
+                                                 np.array([at - far + 1 + width - start, p[-1] + width])).view(np.int64)
+                            out.append((doc, core ^ near, whole, first, last, hashed(p, p + width).view(np.int64)))
                 if len(out) > 20_000:
-                    yield pd.DataFrame(out, columns=["id", "core", "first", "windows"])
+                    yield pd.DataFrame(out, columns=columns)
                     out = []
-            yield pd.DataFrame(out, columns=["id", "core", "first", "windows"])
+            yield pd.DataFrame(out, columns=columns)
 
     return rows
 
@@ -139,10 +142,18 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     partly = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("gram")
     open_ = keep(firsts.join(partly, "gram", "left_semi").select("f.*").groupBy("id").agg(
         F.collect_list(F.struct("lo", "hi", "at")).alias("open")), "open-stretches")
-    halves = keep(join_measured(docs, open_, ["id"], "inner", 40 + 40 * F.size("open")).select("id", "raw", "open").mapInPandas(
-        _last_digits(width), "id long, core long, first int, windows array<long>"), "windows")
-    cores = halves.groupBy("core").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("core")
-    windows = join_measured(halves, keep(cores, "cores"), ["core"], "left_semi").select(
+    quarters = keep(join_measured(docs, open_, ["id"], "inner", 40 + 40 * F.size("open")).select(
+        "id", "raw", "open").mapInPandas(
+        _last_digits(width), "id long, core long, whole long, first int, last int, windows array<long>"), "quarters")
+    seen = keep(quarters.groupBy("core", "whole").agg(F.min(F.struct("id", "first")).alias("f"), F.count(F.lit(1)).alias("n"))
+                .filter("n > 1").select("core", "whole", "f"), "first-quarters")
+    mixed = keep(quarters.groupBy("core").agg(F.min("whole").alias("p"), F.max("whole").alias("q"))
+                 .filter("p <> q").select("core"), "mixed-quarters")
+    quarters = join_measured(quarters, seen, ["core", "whole"], "left")
+    copied = F.coalesce((F.col("id") != F.col("f.id")) | (F.col("first") != F.col("f.first")), F.lit(False))
+    again = again.unionByName(quarters.filter(copied).select(
+        "id", F.col("first").alias("a"), (F.col("last") + width).alias("b")))
+    windows = join_measured(quarters.filter(~copied), mixed, ["core"], "left_semi").select(
         "id", "first", F.posexplode("windows").alias("i", "w")).select("id", (F.col("first") + F.col("i")).alias("p"), "w")
     windows = keep(windows, "exploded-windows")
     earliest = windows.groupBy("w").agg(F.min(F.struct("id", "p")).alias("f"), F.count(F.lit(1)).alias("_n"))
