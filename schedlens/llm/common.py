@@ -72,7 +72,7 @@ def require(df: DataFrame, columns: Sequence[str]) -> None:
 
 
 #: Largest table sent whole to every executor, in bytes.
-SMALL_TABLE = 96 << 20
+SMALL_TABLE = 40 << 20
 
 
 def join_measured(big: DataFrame, stored: DataFrame, keys: list[str], how: str, held: Column | None = None) -> DataFrame:
