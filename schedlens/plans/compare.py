@@ -276,7 +276,7 @@ def with_catalog(measures: DataFrame, catalog: DataFrame) -> DataFrame:
 def average_runs(measures: DataFrame, catalog: DataFrame, metric: str = "score",
                  min_runs: int = 3) -> DataFrame:
     """Mean, sample spread and count of repeated runs per workload and variant."""
-    m = with_catalog(measures, catalog)
+    m = with_catalog(measures, catalog).filter(F.col(metric).isNotNull())
     runs = F.count(metric)
     return m.groupBy("workload", "variant").agg(
         runs.alias("runs"), F.avg(metric).alias("mean"), F.stddev_samp(metric).alias("stddev"),
@@ -333,12 +333,13 @@ def pareto_variants(measures: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     v = variant_means(measures, catalog).filter(
         F.col("mean_mhz").isNotNull() & F.col("mean_idle_pct").isNotNull())
-    per_mhz = v.groupBy("workload", "mean_mhz").agg(F.max("mean_idle_pct").alias("_same_max"))
-    w = Window.partitionBy("workload").orderBy("mean_mhz").rowsBetween(Window.unboundedPreceding, -1)
-    per_mhz = per_mhz.withColumn("_lower_max", F.max("_same_max").over(w))
-    dominated = ((F.col("_lower_max") >= F.col("mean_idle_pct"))
-                 | (F.col("_same_max") > F.col("mean_idle_pct")))
-    alive = v.join(per_mhz, ["workload", "mean_mhz"]).filter(~F.coalesce(dominated, F.lit(False)))
+    # All from one computation of the means: joining two could miss rows whose last bits differ.
+    v = v.withColumn("_step", F.dense_rank().over(Window.partitionBy("workload").orderBy("mean_mhz")))
+    steps = Window.partitionBy("workload").orderBy("_step")
+    lower = F.max("mean_idle_pct").over(steps.rangeBetween(Window.unboundedPreceding, -1))
+    same = F.max("mean_idle_pct").over(steps.rangeBetween(0, 0))
+    alive = v.withColumns({"_lower_max": lower, "_same_max": same}).filter(~F.coalesce(
+        (F.col("_lower_max") >= F.col("mean_idle_pct")) | (F.col("_same_max") > F.col("mean_idle_pct")), F.lit(False)))
     n = F.count(F.lit(1)).over(Window.partitionBy("workload"))
     return alive.select("workload", "variant", "mean_mhz", "mean_idle_pct", n.alias("survivors")).withColumn(
         "clear_winner", F.col("survivors") == 1)

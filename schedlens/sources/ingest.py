@@ -32,9 +32,8 @@ def _nullable(schema: T.StructType) -> T.StructType:
 def _ingest_counts_sql(name: str) -> str:
     required = " OR ".join(f"{c} IS NULL" for c in required_columns(name))
     keys = ROW_KEYS.get(name)
-    kept = (f"SELECT trace_id, count(*) AS n FROM (SELECT DISTINCT {', '.join(keys)} FROM {name} "
-            f"WHERE NOT ({required})) GROUP BY trace_id") if keys else (
-            f"SELECT trace_id, count(*) AS n FROM {name} WHERE NOT ({required}) GROUP BY trace_id")
+    kept = (f"SELECT trace_id, count(*) AS n FROM (SELECT DISTINCT {', '.join(keys or ['*'])} FROM {name} "
+            f"WHERE NOT ({required})) GROUP BY trace_id")
     return (f"SELECT s.trace_id, '{name}' AS table_name, s.rows_in, coalesce(k.n, 0) AS rows_clean, "
             f"s.rows_in - coalesce(k.n, 0) - s.rows_bad AS rows_repeated, s.rows_bad FROM "
             f"(SELECT trace_id, count(*) AS rows_in, count(*) FILTER (WHERE {required}) AS rows_bad "
@@ -91,19 +90,19 @@ def ingest_trace_exports(spark: SparkSession, path: str, out: str, fmt: str = "p
     dates = capture_dates(read_raw(spark, path, "trace_files", fmt))
     counts = []
     for name in tables:
-        raw = validate(read_raw(spark, path, name, fmt), name)
+        # Validated once: reading fewer columns of a text file later would hide their bad values.
+        raw = validate(read_raw(spark, path, name, fmt), name).checkpoint()
+        traces = raw.select("trace_id").distinct()
         cols = [f.name for f in SCHEMAS[name].fields]
         good = raw.filter(F.col("_reason").isNull()).select(*cols)
-        keys = list(ROW_KEYS.get(name, ()))
-        clean = (good.dropDuplicates(keys) if keys else good).join(dates, "trace_id", "left")
-        replace_by_key(spark, clean, f"{out}/{name}", ("trace_id",), partition_by=("capture_date",))
+        single = good.dropDuplicates(list(ROW_KEYS.get(name, ())) or None).checkpoint()
+        replace_by_key(spark, single.join(dates, "trace_id", "left"), f"{out}/{name}", ("trace_id",),
+                       partition_by=("capture_date",), replaced=traces)
         bad = raw.filter(F.col("_reason").isNotNull()).select(
             "trace_id", F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
             F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*cols))).alias("row"))
-        replace_by_key(spark, bad, f"{out}/quarantine_{name}", ("trace_id",))
-        written = (spark.read.parquet(f"{out}/{name}").join(raw.select("trace_id").distinct(), "trace_id",
-                                                           "left_semi")
-                   .groupBy("trace_id").agg(F.count(F.lit(1)).alias("rows_clean")))
+        replace_by_key(spark, bad, f"{out}/quarantine_{name}", ("trace_id",), replaced=traces)
+        written = single.groupBy("trace_id").agg(F.count(F.lit(1)).alias("rows_clean"))
         stats = raw.groupBy("trace_id").agg(F.count(F.lit(1)).alias("rows_in"),
                                             F.count("_reason").alias("rows_bad"))
         c = (stats.join(written, "trace_id", "left")

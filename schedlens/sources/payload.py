@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Pairs are separated by whitespace that is followed by a word and '='; values
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 PAIR_SPLIT = r"\s+(?=\w+=)"
 
 
+def _trimmed(text: Column) -> Column:
+    """Without white space of any kind at both ends; ``trim`` removes spaces only."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_event_args(events: DataFrame) -> DataFrame:
     """One row per ``(trace_id, id, key)`` of every event with payload text.
 
@@ -20,10 +25,10 @@ def parse_event_args(events: DataFrame) -> DataFrame:
     """
     pairs = (events.filter(F.col("args").isNotNull())
              .select("trace_id", "id", "name",
-                     F.posexplode(F.split(F.trim("args"), PAIR_SPLIT)).alias("_pos", "_pair"))
+                     F.posexplode(F.split(_trimmed(F.col("args")), PAIR_SPLIT)).alias("_pos", "_pair"))
              .filter(F.instr("_pair", "=") > 0))
     key = F.substring_index("_pair", "=", 1)
-    value = F.trim(F.expr("substring(_pair, instr(_pair, '=') + 1)"))
+    value = _trimmed(F.expr("substring(_pair, instr(_pair, '=') + 1)"))
     kv = pairs.select("trace_id", "id", "name", key.alias("key"), "_pos", value.alias("_v"))
     last = kv.groupBy("trace_id", "id", "key").agg(
         F.max(F.struct("_pos", "_v", "name")).alias("_r"))

@@ -11,8 +11,9 @@ provides one is available.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "trace_bucket"
@@ -48,23 +49,41 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(not n.startswith(("_", ".")) for n in names)
 
 
+def _same(left: str, right: str, columns: Sequence[str]) -> Column:
+    """Equality of all ``columns`` that also holds between NULLs."""
+    return reduce(lambda x, y: x & y, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns))
+
+
+def _partition_path(row: Row) -> str:
+    return "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in row.asDict().items())
+
+
 def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
-                   partition_by: Sequence[str] = ()) -> None:
+                   partition_by: Sequence[str] = (), replaced: DataFrame | None = None) -> None:
     """Write ``rows`` so that every key in them replaces that key's earlier rows.
 
     ``keys`` decide what is replaced: ``("trace_id",)`` replaces whole traces,
-    ``("trace_id", "metric", "mode")`` one metric of a trace.  Rows of other keys
-    are kept.  The merged partitions are checkpointed before the overwrite.
+    ``("trace_id", "metric", "mode")`` one metric of a trace.  ``replaced`` lists the keys
+    to replace where some of them have no new rows and should lose their old ones.  NULL
+    is a key like any other, and old rows go from whichever partition holds them.  Rows
+    of other keys are kept.  The merged partitions are checkpointed before the overwrite.
     """
-    parts = [*partition_by, BUCKET]
+    keys, parts = list(keys), [*partition_by, BUCKET]
     new = rows.withColumn(BUCKET, trace_bucket())
     if table_exists(spark, path):
         old = spark.read.parquet(path)
-        touched = new.select(*parts).distinct()
-        kept = (old.join(touched, parts, "left_semi")
-                .join(new.select(*keys).distinct(), list(keys), "left_anti"))
+        gone = (rows if replaced is None else replaced.select(*keys).union(rows.select(*keys))).select(*keys).distinct()
+        touched = (old.alias("o").join(gone.alias("g"), _same("o", "g", keys), "left_semi").select(*parts)
+                   .union(new.select(*parts)).distinct().checkpoint())
+        kept = (old.alias("o").join(touched.alias("t"), _same("o", "t", parts), "left_semi").alias("o")
+                .join(gone.alias("g"), _same("o", "g", keys), "left_anti"))
         new = kept.select(*new.columns).unionByName(new).checkpoint()
-    (new.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A partition that lost all its rows is not part of the overwrite; it gets an empty file.
+        left = touched.alias("t").join(new.select(*parts).distinct().alias("n"), _same("t", "n", parts), "left_anti")
+        for row in left.collect():
+            (new.drop(*parts).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/{_partition_path(row)}"))
+    # Rebalancing lets several tasks write a partition that is much larger than the others.
+    (new.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
 
@@ -75,4 +94,4 @@ def append_unseen(spark: SparkSession, rows: DataFrame, path: str, keys: Sequenc
         seen = (spark.read.parquet(path).join(new.select(BUCKET).distinct(), BUCKET, "left_semi")
                 .select(*keys))
         new = new.join(seen, list(keys), "left_anti")
-    new.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
+    new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
