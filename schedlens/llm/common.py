@@ -55,14 +55,20 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds))
 
 
+def replaced(text: Column, characters: str, by: str = "") -> Column:
+    """Replace single characters; several times faster than ``translate`` on long texts."""
+    for c in characters:
+        text = F.replace(text, F.lit(c), F.lit(by))
+    return text
+
+
 def without_white_space(text: Column) -> Column:
-    return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+    return replaced(F.coalesce(text, F.lit("")), WHITE_SPACE)
 
 
 def words_of(text: Column) -> Column:
     """The words of a text, in order, as an array; NULL text has none."""
-    plain = F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE[1:], " " * (len(WHITE_SPACE) - 1))
-    return F.array_remove(F.split(plain, " "), "")
+    return F.array_remove(F.split(replaced(F.coalesce(text, F.lit("")), WHITE_SPACE[1:], " "), " "), "")
 
 
 def require(df: DataFrame, columns: Sequence[str]) -> None:

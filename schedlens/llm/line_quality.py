@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedlens.llm.common import WHITE_SPACE, documents, require, without_white_space, words_of
+from schedlens.llm.common import WHITE_SPACE, documents, replaced, require, without_white_space, words_of
 
 SYMBOLS = "#*$%&|<>"
 #: What may close a line of prose, besides a letter after a long sentence.
@@ -38,12 +38,12 @@ FROM documents
 
 
 def _count(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    return F.length(text) - F.length(replaced(text, characters))
 
 
 def line_passes(line: Column, max_words_boilerplate: int = 20) -> Column:
     """Whether one line with at least a word is text worth keeping."""
-    letters = F.length(F.translate(line, WHITE_SPACE, ""))
+    letters = F.length(replaced(line, WHITE_SPACE))
     gaps = _count(line, " ") + 1
     ends_well = line.rlike(LINE_ENDS) | (gaps >= 12)
     navigation = (_count(line, SEPARATORS) >= 3) & (_count(line, SEPARATORS) * 8 >= gaps)
@@ -68,7 +68,7 @@ def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     require(docs, [doc_id, text])
     body = F.coalesce(F.col(text), F.lit(""))
     x = docs.select(F.col(doc_id).alias("doc_id"), body.alias("_t"), words_of(F.col(text)).alias("_w"),
-                    F.filter(F.split(body, "\n"), lambda s: F.length(F.translate(s, WHITE_SPACE, "")) > 0)
+                    F.filter(F.split(body, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]"))
                     .alias("_lines"))
     # One hash per window of three words; equal windows get equal hashes.
     window = F.transform(F.sequence(F.lit(1), F.size("_w") - 2), lambda i: F.xxhash64(
@@ -94,7 +94,7 @@ def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
                  (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
                  "n_repeat_words", F.size("_lines").cast("long").alias("n_lines"),
                  (F.size("_lines") - F.size("_good")).cast("long").alias("n_bad_lines"))
-    left = F.length(F.translate("cleaned_text", WHITE_SPACE, "")) / F.greatest("word_chars", F.lit(1))
+    left = F.length(replaced(F.col("cleaned_text"), WHITE_SPACE)) / F.greatest("word_chars", F.lit(1))
     x = x.withColumn("left_share", left.cast("double")).withColumn(
         "base_failed", (F.col("n_words") < min_words)
         | (F.col("n_repeat_words") > F.lit(max_repeated) * F.col("n_words")))
