@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedlens.llm.common import documents, keep, require
+from schedlens.llm.common import documents, join_measured, keep, require
 from schedlens.llm.components import connected_components
 
 #: Share of a set by which its first prefix is lengthened.
@@ -147,15 +147,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     smallest = F.ceil(F.col("n") * percent / 100)
     asked = F.greatest(F.lit(1), F.floor(smallest * EXTRA))
     chosen = grams.join(often, "g").groupBy("id", "n").agg(F.count(F.lit(1)).alias("_c")).filter(
-        F.col("_c") >= asked).select(F.col("id").alias("_id")).distinct()
+        F.col("_c") >= asked).select("id").distinct()
 
     @F.pandas_udf("array<long>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([ngram_set(t, words) for t in batch])
 
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("_t")).join(
-        keep(chosen, "candidates"), F.col("id") == F.col("_id"), "left_semi")
+    texts = join_measured(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("_t")),
+                          keep(chosen, "candidates"), ["id"], "left_semi")
     sets = keep(texts.select("id", whole("_t").alias("grams")).dropDuplicates(["id"]), "candidate-sets")
     parts = connected_components(_links(sets, percent))
     classes = distinct.select(*same, "id").join(parts, "id", "left").select(
