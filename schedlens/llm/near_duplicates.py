@@ -32,7 +32,7 @@ from schedlens.llm.components import connected_components
 #: Share of a set by which its first prefix is lengthened.
 EXTRA = 0.04
 #: Candidates per prefix entry from which a document's prefix is lengthened, once for each.
-COSTLY = (4, 16, 64)
+COSTLY = (16, 256)
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
