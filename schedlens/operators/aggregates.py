@@ -39,10 +39,10 @@ def kth_smallest(values: DataFrame, by: Sequence[str], value: str,
     ``targets`` has the ``by`` columns, a 1-based rank ``_k`` in ``1..n``, a
     target id ``_tid`` unique within the group, and any further columns, which
     are carried through.  A radix select: each pass histograms the next 16 bits
-    of the candidate values per target (at most 65,536 buckets, combined
-    map-side), picks the bucket holding the wanted rank from running counts and
-    keeps only values in that bucket for the next pass.  No group's values are
-    gathered in one task, so a trace holding a third of all rows is fine.
+    of the values per prefix found so far (combined map-side), joins these counts,
+    at most 65,536 a prefix, with the targets and picks the bucket holding the
+    wanted rank from running counts.  Values are counted before anything is joined,
+    so a trace holding a third of all rows is not gathered in one task.
     """
     by = list(by)
     tcols = [c for c in targets.columns if c not in by]
@@ -55,8 +55,8 @@ def kth_smallest(values: DataFrame, by: Sequence[str], value: str,
                     .join(state, by))
         else:
             coarse = F.shiftright(v, shift + 16).alias("_pfx")
-            cand = values.select(*by, coarse, bucket).join(state, by + ["_pfx"])
-            hist = cand.groupBy(*by, *tcols, "_rem", "_pfx", "_b").agg(F.count(F.lit(1)).alias("_c"))
+            hist = (values.groupBy(*by, coarse, bucket).agg(F.count(F.lit(1)).alias("_c"))
+                    .join(state, by + ["_pfx"]))
         w = Window.partitionBy(*by, "_tid").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
         hist = hist.withColumn("_cum", F.sum("_c").over(w))
         state = (hist.filter((F.col("_cum") - F.col("_c") < F.col("_rem"))

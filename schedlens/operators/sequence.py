@@ -39,6 +39,10 @@ def _order_struct(*cols: str, order: Sequence[str]) -> Column:
     return F.struct(*fields, *[F.col(c).alias(c) for c in cols])
 
 
+def _trace_ends(ends: DataFrame) -> DataFrame:
+    return ends.select("trace_id", F.col("end_ts").alias("_trace_end"))
+
+
 def drop_copies(df: DataFrame, window) -> DataFrame:
     """Drop rows equal to their predecessor in ``(ts, id)`` under ``window``.
 
@@ -54,7 +58,7 @@ def drop_copies(df: DataFrame, window) -> DataFrame:
 def sequence(df: DataFrame, keys: Sequence[str] = ("trace_id", "cpu"), *,
              lead: Sequence[str] = (), lag: Sequence[str] = (), fill: Sequence[str] = (),
              position: bool = False, bucket_ns: int | None = DEFAULT_BUCKET_NS,
-             dedup: bool = True) -> DataFrame:
+             dedup: bool = True, ends: DataFrame | None = None) -> DataFrame:
     """Add neighbour columns to every row of the sequences ``keys``, ordered by ``ts, id``.
 
     For ``c`` in ``lead`` adds ``next_c`` (the next row's value, NULL for the last
@@ -62,6 +66,8 @@ def sequence(df: DataFrame, keys: Sequence[str] = ("trace_id", "cpu"), *,
     ``last_c``, the latest non-NULL value at or before the row, and with
     ``position`` adds ``seq``, the 1-based position of the row in its sequence.
     With ``dedup`` rows repeating an earlier row's ``(ts, id)`` are dropped first.
+    ``ends`` (``trace_id, end_ts``) gives the ``next_ts`` of each sequence's last row.  It is
+    joined to the bucket summaries, never to the rows, so a long trace stays spread out.
     """
     keys, lead, lag, fill = list(keys), list(lead), list(lag), list(fill)
     base_cols = [c for c in df.columns]
@@ -92,13 +98,21 @@ def sequence(df: DataFrame, keys: Sequence[str] = ("trace_id", "cpu"), *,
         out += [F.col(f"_in_last_{c}").alias(f"last_{c}") for c in fill]
         if position:
             out.append(F.col("_in_seq").cast("long").alias("seq"))
-        return y.select(*out)
-
+        y = y.select(*out)
+        if ends is None:
+            return y
+        closed = F.coalesce("next_ts", "_trace_end").alias("next_ts")
+        return y.join(_trace_ends(ends), "trace_id", "left").select(
+            *[closed if c == "next_ts" else F.col(c) for c in y.columns])
+
+    # The edge rows hold every column, so that both readers of ``x`` need the same shuffle
+    # and Spark reads and moves the events once.
+    whole = _order_struct(*[c for c in base_cols if c not in keys], order=ORDER)
     aggs = [F.count(F.lit(1)).alias("_n")]
     if lead:
-        aggs.append(F.min(_order_struct(*lead, order=ORDER)).alias("_first"))
+        aggs.append(F.min(whole).alias("_first"))
     if lag:
-        aggs.append(F.max(_order_struct(*lag, order=ORDER)).alias("_last"))
+        aggs.append(F.max(whole).alias("_last"))
     for c in fill:
         tagged = F.when(F.col(c).isNotNull(), _order_struct(c, order=ORDER))
         aggs.append(F.max(tagged).alias(f"_fl_{c}"))
@@ -116,10 +130,15 @@ def sequence(df: DataFrame, keys: Sequence[str] = ("trace_id", "cpu"), *,
     if position:
         edges.append(F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     summary = summary.select(*edges)
+    if ends is not None:
+        summary = summary.join(_trace_ends(ends), "trace_id", "left")
 
     z = y.join(summary, part, "left")
     out = [F.col(c) for c in base_cols]
-    out += [F.when(F.col("_is_last"), F.col("_next_first")[c])
+    after = {c: F.col("_next_first")[c] for c in lead}
+    if ends is not None:
+        after["ts"] = F.coalesce(after["ts"], "_trace_end")
+    out += [F.when(F.col("_is_last"), after[c])
             .otherwise(F.col(f"_in_next_{c}")).alias(f"next_{c}") for c in lead]
     out += [F.when(F.col("_is_first"), F.col("_prev_last")[c])
             .otherwise(F.col(f"_in_prev_{c}")).alias(f"prev_{c}") for c in lag]

@@ -42,14 +42,10 @@ def to_spans(events: DataFrame, t: TraceTables | None = None, *,
     span); with ``t`` the last span of each sequence ends at the trace end.
     """
     s = sequence(events, keys, lead=("ts",), lag=lag, fill=fill, position=position,
-                 bucket_ns=bucket_ns)
+                 bucket_ns=bucket_ns, ends=None if t is None else trace_bounds(t))
     if t is None:
-        s = s.filter(F.col("next_ts").isNotNull()).withColumn("end_ts", F.col("next_ts"))
-    else:
-        ends = trace_bounds(t).select("trace_id", F.col("end_ts").alias("_trace_end"))
-        s = (s.join(ends, "trace_id", "left")
-             .withColumn("end_ts", F.coalesce("next_ts", "_trace_end")).drop("_trace_end"))
-    return s.drop("next_ts").withColumn("dur", F.col("end_ts") - F.col("ts"))
+        s = s.filter(F.col("next_ts").isNotNull())
+    return s.withColumnRenamed("next_ts", "end_ts").withColumn("dur", F.col("end_ts") - F.col("ts"))
 
 
 def frequency_events(t: TraceTables) -> DataFrame:

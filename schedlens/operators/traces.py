@@ -107,11 +107,9 @@ def sched_slices(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) -> D
     open none.  Derived threads have ``utid = tid``.
     """
     sw = event_payload(t, SWITCH_EVENT, int_keys=("next_pid",), str_keys=("prev_state",))
-    seq = sequence(sw, lead=("ts", "prev_state"), bucket_ns=bucket_ns)
-    ends = trace_bounds(t).select("trace_id", "end_ts")
-    return (seq.filter(F.col("next_pid").isNotNull()).join(ends, "trace_id", "left")
-            .select("trace_id", "id", "ts",
-                    (F.coalesce("next_ts", "end_ts") - F.col("ts")).alias("dur"),
+    seq = sequence(sw, lead=("ts", "prev_state"), bucket_ns=bucket_ns, ends=trace_bounds(t))
+    return (seq.filter(F.col("next_pid").isNotNull())
+            .select("trace_id", "id", "ts", (F.col("next_ts") - F.col("ts")).alias("dur"),
                     "cpu", F.col("next_pid").alias("utid"),
                     F.col("next_prev_state").alias("end_state")))
 
@@ -141,10 +139,9 @@ def counter_spans(t: TraceTables, track: str = "cpuidle",
     (4294967295 or -1) are written as -1.  Copies of a sample count once.
     """
     s = counter_samples(t, track).withColumn("value", exit_normalised(F.col("value").cast("long")))
-    seq = sequence(s, keys=("trace_id", "track_id"), lead=("ts",), bucket_ns=bucket_ns)
-    ends = trace_bounds(t).select("trace_id", "end_ts")
-    return seq.join(ends, "trace_id", "left").select(
-        "trace_id", "id", "ts", (F.coalesce("next_ts", "end_ts") - F.col("ts")).alias("dur"),
+    seq = sequence(s, keys=("trace_id", "track_id"), lead=("ts",), bucket_ns=bucket_ns, ends=trace_bounds(t))
+    return seq.select(
+        "trace_id", "id", "ts", (F.col("next_ts") - F.col("ts")).alias("dur"),
         "cpu", "track_id", "value")
 
 
@@ -172,10 +169,14 @@ def capture_profile(t: TraceTables, profile: str | None = "cpu",
         duration_ms = duration_ms or p_ms
     span_ns = int(duration_ms) * NS_PER_MS
     b = trace_bounds(t)
+    # Events meet the bounds by trace and time bucket, so a long trace is joined in many tasks.
+    first, last = (F.expr(f"({x}) div {DEFAULT_BUCKET_NS}") for x in ("start_ts", f"start_ts + {span_ns - 1}"))
+    held = b.select("trace_id", "start_ts", F.explode(F.sequence(first, last)).alias("_bucket"))
     ev = (t.table("ftrace_event").filter(F.col("name").isin(list(names)))
-          .join(b.select("trace_id", "start_ts"), "trace_id")
+          .withColumn("_bucket", F.expr(f"ts div {DEFAULT_BUCKET_NS}"))
+          .join(held, ["trace_id", "_bucket"])
           .filter((F.col("ts") >= F.col("start_ts")) & (F.col("ts") < F.col("start_ts") + span_ns))
-          .drop("start_ts"))
+          .drop("start_ts", "_bucket"))
     ev = unique_rows(ev).select("trace_id", "id", "ts", "cpu", "name", "arg_set_id", "args")
     clipped = b.select("trace_id", "start_ts",
                        F.least("end_ts", F.col("start_ts") + span_ns).alias("end_ts"))
@@ -183,6 +184,16 @@ def capture_profile(t: TraceTables, profile: str | None = "cpu",
     return ev, clipped
 
 
+def profiled(t: TraceTables, profile: str = "cpu") -> TraceTables:
+    """The tables as a capture profile would have recorded them.
+
+    Metrics over the result read the profile's events and take its clipped bounds as
+    the trace's, so traces of different lengths are compared over equal time.
+    """
+    events, bounds = capture_profile(t, profile)
+    return t.with_tables(ftrace_event=events, bounds=bounds)
+
+
 # DuckDB SQL fragments (common table expressions) used by the DuckDB statements of
 # the metrics that tests compare with: trace bounds, de-duplicated events with their state argument,
 # CPU counts, cpuidle counter spans and switch payloads.

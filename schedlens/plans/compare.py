@@ -300,27 +300,35 @@ def relative_improvement(averages: DataFrame, baseline: str = BASELINE_VARIANT,
 
 
 def variant_means(measures: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per workload and variant: mean frequency, idle share and frame drops over runs."""
+    """Per workload and variant: mean score, frequency, idle share and frame drops over runs.
+
+    Measures that were not computed are NULL.
+    """
     m = with_catalog(measures, catalog)
-    drops = F.avg("drops") if "drops" in m.columns else F.lit(None).cast("double")
-    return m.groupBy("workload", "variant").agg(
-        F.avg("mhz").alias("mean_mhz"), F.avg("idle_pct").alias("mean_idle_pct"),
-        drops.alias("mean_drops"))
+    means = [(F.avg(c) if c in m.columns else F.lit(None).cast("double")).alias(f"mean_{c}")
+             for c in ("score", "mhz", "idle_pct", "drops")]
+    return m.groupBy("workload", "variant").agg(*means)
 
 
 def rank_variants(measures: DataFrame, catalog: DataFrame,
-                  baseline: str = BASELINE_VARIANT) -> DataFrame:
+                  baseline: str = BASELINE_VARIANT, by: str = "frequency") -> DataFrame:
     """Rank variants by lower frequency, then higher idle share; more frame drops than
-    the baseline rules a variant out."""
+    the baseline rules a variant out.  ``by="score"`` ranks by higher mean idle score
+    and adds it as ``mean_score``."""
+    orders = {"frequency": [F.asc_nulls_last("mean_mhz"), F.desc_nulls_last("mean_idle_pct")],
+              "score": [F.desc_nulls_last("mean_score")]}
+    if by not in orders:
+        raise ValueError(f"by must be one of {tuple(orders)}, got {by!r}")
     v = variant_means(measures, catalog)
     base = v.filter(F.col("variant") == baseline).select("workload", F.col("mean_drops").alias("_base_drops"))
     v = v.join(base, "workload", "left").withColumn(
         "eligible", F.coalesce(F.col("mean_drops") <= F.col("_base_drops"), F.col("_base_drops").isNull()))
     w = Window.partitionBy("workload").orderBy(
-        F.desc("eligible"), F.asc_nulls_last("mean_mhz"), F.desc_nulls_last("mean_idle_pct"), "variant")
+        F.desc("eligible"), *orders[by], "variant")
     rank = F.when(F.col("eligible"), F.row_number().over(w)).cast("int")
     return v.withColumn("rank", rank).select(
-        "workload", "variant", "mean_mhz", "mean_idle_pct", "mean_drops", "eligible", "rank",
+        "workload", "variant", *(["mean_score"] if by == "score" else []),
+        "mean_mhz", "mean_idle_pct", "mean_drops", "eligible", "rank",
         F.coalesce(F.col("rank") == 1, F.lit(False)).alias("winner"))
 
 

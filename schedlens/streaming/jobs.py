@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from schedlens.functions.columns import payload_int
 from schedlens.model import NS_PER_SEC, SCHEMAS, SWITCH_EVENT, TABLES, TraceTables, required_columns
 from schedlens.plans.scoring import RESULT_COLUMNS, RESULT_KEY, score_traces
-from schedlens.sources.store import append_unseen, is_dir, replace_by_key, table_exists
+from schedlens.sources.store import BUCKET, append_unseen, is_dir, replace_by_key, table_exists, trace_bucket
 from schedlens.sources.tables import table_path
 
 EVENT_KEY = ("trace_id", "id")
@@ -78,21 +78,27 @@ def stream_event_ingest(spark: SparkSession, path: str, table: str, checkpoint:
 def live_switch_rate_windows(spark: SparkSession, path: str, table: str, checkpoint: str) -> DataFrame:
     """Per trace, CPU and one-second window: context switches and switches to the idle thread.
 
-    Copies of an event count once (streaming de-duplication on ``(trace_id, id)``);
-    window counts are emitted in update mode and upserted by window key, so a
-    late row updates its window instead of being dropped.
+    Every micro-batch appends the switches not seen before to a table beside the
+    result (``<table>_switches``) and recounts only the windows it touches, so copies
+    count once, late rows update their window, and the stream itself holds no state.
+    A batch replayed after a restart recounts the same windows.
     """
-    sw = (read_stream(spark, path, "ftrace_event").filter(F.col("name") == SWITCH_EVENT)
-          .dropDuplicates(list(EVENT_KEY)))
-    window_start = (F.col("ts") - F.pmod(F.col("ts"), F.lit(NS_PER_SEC))).alias("window_start")
-    counts = sw.groupBy("trace_id", "cpu", window_start).agg(
-        F.count(F.lit(1)).alias("switches"),
-        F.count(F.when(payload_int("args", "next_pid") == 0, 1)).alias("to_idle"))
+    seen = f"{table}_switches"
+    sw = read_stream(spark, path, "ftrace_event").filter(F.col("name") == SWITCH_EVENT).select(
+        *EVENT_KEY, "cpu", (F.col("ts") - F.pmod(F.col("ts"), F.lit(NS_PER_SEC))).alias("window_start"),
+        (payload_int("args", "next_pid") == 0).alias("idle"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(spark, batch, table, WINDOW_KEY)
+        append_unseen(spark, batch, seen, EVENT_KEY)
+        if not table_exists(spark, seen):
+            return
+        touched = batch.select(*WINDOW_KEY).distinct().withColumn(BUCKET, trace_bucket())
+        counts = (spark.read.parquet(seen).join(touched, [BUCKET, *WINDOW_KEY], "left_semi")
+                  .groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("switches"),
+                                            F.count(F.when(F.col("idle"), 1)).alias("to_idle")))
+        replace_by_key(spark, counts, table, WINDOW_KEY)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write)
+    _run(sw.writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return spark.read.parquet(table).select("trace_id", "cpu", "window_start", "switches", "to_idle")
 
