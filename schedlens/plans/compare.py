@@ -232,7 +232,8 @@ def trace_measures(t: TraceTables, want: tuple[str, ...] = MEASURES,
 
     ``score`` (compat weighted idle score), ``mhz`` (corrected average frequency),
     ``idle_pct`` (corrected idle percentage), ``power_mhz`` (corrected effective
-    frequency), ``drops`` (frames over budget, 0 without frames) and ``drain``
+    frequency), ``drops`` (frames over budget, 0 for a trace without frames; the
+    ``frames`` table itself must be loaded) and ``drain``
     (``drain_uah_per_hour`` and ``_has_charge``), all unrounded, plus
     ``duration_sec``.  Only the parts in ``want`` are computed.
     """
@@ -250,11 +251,8 @@ def trace_measures(t: TraceTables, want: tuple[str, ...] = MEASURES,
             "trace_id", (rounded_ratio("vd", "d") / 1000).alias("power_mhz"))
         out = out.join(eff, "trace_id", "left")
     if "drops" in want:
-        if t.frames is not None:
-            out = out.join(frame_jank(t).select("trace_id", F.col("frame_drops").alias("drops")),
-                           "trace_id", "left")
-        else:
-            out = out.withColumn("drops", F.lit(None).cast("long"))
+        out = out.join(frame_jank(t).select("trace_id", F.col("frame_drops").alias("drops")),
+                       "trace_id", "left")
         out = out.withColumn("drops", F.coalesce("drops", F.lit(0)).cast("long"))
     if "drain" in want:
         if t.counter is not None and t.counter_track is not None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,12 +60,14 @@ def register_views(t: TraceTables) -> list[str]:
 
 
 def run_sql(spark: SparkSession, t: TraceTables, sql_or_path: str) -> DataFrame:
-    """Run an analyst's Spark SQL, given as text or as a ``.sql`` file, over the trace views."""
+    """Run an analyst's Spark SQL over the trace views.
+
+    The query is given as text or as the path of a ``.sql`` file on any storage Spark reads.
+    """
     register_views(t)
-    text = sql_or_path
-    if sql_or_path.strip().endswith(".sql") and os.path.exists(sql_or_path):
-        with open(sql_or_path, encoding="utf-8") as fh:
-            text = fh.read()
+    text = sql_or_path.strip()
+    if text.endswith(".sql"):
+        text = spark.read.text(text, wholetext=True).first()[0]
     return spark.sql(text.strip().rstrip(";"))
 
 

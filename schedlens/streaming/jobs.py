@@ -15,7 +15,7 @@ from schedlens.functions.columns import payload_int
 from schedlens.model import NS_PER_SEC, SCHEMAS, SWITCH_EVENT, TABLES, TraceTables, required_columns
 from schedlens.plans.scoring import RESULT_COLUMNS, RESULT_KEY, score_traces
 from schedlens.sources.store import BUCKET, append_unseen, is_dir, replace_by_key, table_exists, trace_bucket
-from schedlens.sources.tables import table_path
+from schedlens.sources.tables import load_traces, table_path
 
 EVENT_KEY = ("trace_id", "id")
 WINDOW_KEY = ("trace_id", "cpu", "window_start")
@@ -113,12 +113,11 @@ def _only_traces(t: TraceTables, ids: DataFrame) -> TraceTables:
     return t.with_tables(**kept)
 
 
-def incremental_trace_scoring(spark: SparkSession, path: str, t: TraceTables, table: str,
-                              checkpoint: str) -> DataFrame:
+def incremental_trace_scoring(spark: SparkSession, path: str, table: str, checkpoint: str) -> DataFrame:
     """Score each trace once as it appears in the ``trace_files`` listing, upserting results.
 
     A micro-batch scores the listed traces that the results table does not hold
-    yet, reading their events from the full tables, and upserts the rows by
+    yet, reading their events from the tables as they stand then, and upserts the rows by
     ``(trace_id, metric, mode)``; a replayed batch rescored after a restart
     replaces its own rows and never duplicates them.
     """
@@ -131,7 +130,7 @@ def incremental_trace_scoring(spark: SparkSession, path: str, t: TraceTables, ta
         ids = ids.checkpoint()
         if ids.isEmpty():
             return
-        replace_by_key(spark, score_traces(_only_traces(t, ids)), table, RESULT_KEY)
+        replace_by_key(spark, score_traces(_only_traces(load_traces(spark, path), ids)), table, RESULT_KEY)
 
     _run(listing.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
