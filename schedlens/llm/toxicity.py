@@ -1,14 +1,14 @@
 """Toxic text by compression distance.
 
-Two zstandard dictionaries hold the same ordinary text; one also holds what is typical of
-toxic documents.  A window of text that compresses to fewer bytes with the second one
-shares strings with toxic text.  How many bytes a document's best windows save is turned
-into a probability by a logistic curve fitted on labelled documents.
+One zstandard dictionary is built from ordinary labelled texts, the other also from the
+passages that mark toxic ones.  Overlapping windows of a few words that compress to fewer
+bytes with the second share strings with toxic text, in any script and whatever the words
+mean alone.  How many bytes a document's windows save is turned into a probability by a
+logistic curve, fitted on labelled documents that the dictionaries did not see.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from schedlens.llm.common import documents, fold, labels, require
 
-_WORD = re.compile(r"[^\W\d_]+")
 #: Both dictionaries and every window end with this: a long match that costs the same either way.
 #: Without it a short window would be stored uncompressed, and matches near its end not sought.
 TAIL = b"\x01\x02\x03\x04\x05\x06\x07\x0e\x0f\x10\x11\x12\x13\x14\x15\x16\x17\x18\x19\x1a" * 2
@@ -29,8 +28,16 @@ TAIL = b"\x01\x02\x03\x04\x05\x06\x07\x0e\x0f\x10\x11\x12\x13\x14\x15\x16\x17\x1
 LEVEL = 6
 #: Savings in bytes from which on a window counts; the curve weighs each level.
 LEVELS = (2, 3, 4, 5, 6, 8)
-#: Windows whose savings a task remembers.
-REMEMBERED = 400_000
+#: Words in a window; the next window starts one word later.
+WORDS = 3
+#: Bytes after which a word is cut, so that text without spaces has windows of a few words too.
+LONGEST_WORD = 12
+#: Bytes of the shortest match.
+MATCH = 5
+#: Bytes of the strings that toxic passages are found by; the longer ones tell phrases of ordinary words.
+GRAMS = (6, 12, 18)
+#: Log-likelihood ratio from which on a string is typical of toxic texts.
+TYPICAL = 20.0
 
 
 @dataclass(frozen=True)
@@ -42,30 +49,59 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
-class _Distance(dict):
-    """Bytes that the toxic dictionary saves on a window, remembered by window."""
+def _plain(text: str | None) -> bytes:
+    """Lower case, with one space between words and at both ends."""
+    return f" {' '.join((text or '').lower().split())} ".encode("utf-8", "replace")
+
+
+def _grams(raw: bytes, n: int) -> np.ndarray:
+    """Every string of ``n`` bytes as a number, a hash for more than 8."""
+    b = np.frombuffer(raw, np.uint8).astype(np.uint64)
+    grams = np.zeros(max(0, len(b) - n + 1), np.uint64)
+    for i in range(n if len(grams) else 0):
+        grams = (grams << np.uint64(8) if n <= 8 else grams * np.uint64(0x100000001B3)) + b[i:i + len(grams)]
+    return grams
+
+
+def _slots(grams: np.ndarray, bits: int = 18) -> np.ndarray:
+    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
+
+
+class _Distance:
+    """Bytes that the toxic dictionary saves on the windows of a text."""
 
     def __init__(self, ordinary: bytes, toxic: bytes):
-        super().__init__()
         self.by = []
         for content in (ordinary, toxic):
-            held = zstandard.ZstdCompressionDict(content + TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            held.precompute_compress(level=LEVEL)
-            self.by.append(zstandard.ZstdCompressor(dict_data=held, write_content_size=False,
-                                                    write_dict_id=False).compress)
-
-    def __missing__(self, window: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        raw = f" {window} ".encode("utf-8", "replace") + TAIL
-        saved = self[window] = len(self.by[0](raw)) - len(self.by[1](raw))
-        return saved
+            content += b"\n" + TAIL  # no window has a line end, so none matches across it
+            held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            how = zstandard.ZstdCompressionParameters.from_level(
+                LEVEL, dict_size=len(content), source_size=100, min_match=MATCH,
+                write_content_size=False, write_dict_id=False)
+            held.precompute_compress(compression_params=how)
+            self.by.append(zstandard.ZstdCompressor(dict_data=held, compression_params=how).compress)
+        only = np.setdiff1d(_grams(toxic, MATCH), _grams(ordinary, MATCH))
+        self.held = np.zeros(1 << 18, bool)
+        self.held[_slots(only)] = True
 
     def savings(self, text: str | None) -> list[float]:
         """How many windows of a text save at least each of ``LEVELS``, and the number of windows."""
-        windows = _WORD.findall((text or "").lower())
-        saved = [x for x in map(self.__getitem__, windows) if x >= LEVELS[0]]
-        return [*(float(sum(x >= level for x in saved)) for level in LEVELS), float(len(windows))]
+        raw = _plain(text)
+        spaces = np.flatnonzero(np.frombuffer(raw, np.uint8) == 32)
+        parts = -(-np.diff(spaces) // LONGEST_WORD)
+        first = np.repeat(np.cumsum(parts) - parts, parts)
+        starts = np.repeat(spaces[:-1], parts) + LONGEST_WORD * (np.arange(len(first)) - first)
+        windows = max(1, len(starts) - WORDS + 1)
+        ends = np.r_[starts, np.full(WORDS, len(raw) - 1)][WORDS:WORDS + windows] + 1
+        # A window without any string that only the toxic dictionary holds cannot save bytes.
+        shared = np.r_[0, np.cumsum(self.held[_slots(_grams(raw, MATCH))])]
+        last = len(shared) - 1
+        some = shared[np.clip(ends - MATCH + 1, 0, last)] > shared[np.minimum(starts[:windows], last)]
+        saved = []
+        for i in np.flatnonzero(some):
+            window = raw[starts[i]:ends[i]] + TAIL
+            saved.append(len(self.by[0](window)) - len(self.by[1](window)))
+        return [*(float(sum(x >= level for x in saved)) for level in LEVELS), float(windows)]
 
 
 def _features(s: Sequence[Sequence[float]]) -> np.ndarray:
@@ -86,30 +122,108 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int = 50
     return w
 
 
-def train(toxic: Sequence[str], ordinary: Sequence[str], ordinary_bytes: int = 24_000,
-          toxic_bytes: int = 4_000) -> ToxicityModel:
-    """Fill the dictionaries from sampled texts of both kinds and fit the curve on the same sample.
+def _repeated(texts: Sequence[bytes], size: int, least: int = 3) -> np.ndarray:
+    """Strings of ``size`` bytes, sorted, with all that at least ``least`` texts hold.
+
+    Texts are counted by a hash first, so that memory does not hold every string of every text.
+    """
+    held = np.zeros(1 << 22, np.int32)
+    for t in texts:
+        held[np.unique(_slots(_grams(t, size), 22))] += 1
+    found = [np.zeros(0, np.uint64)]
+    for t in texts:
+        grams = np.unique(_grams(t, size))
+        found.append(grams[held[_slots(grams, 22)] >= least])
+    return np.unique(np.concatenate(found))
+
+
+def _counts(texts: Sequence[bytes], grams: np.ndarray, size: int, most: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """How many texts hold each of the sorted ``grams``, and how often, ``most`` times a text at most."""
+    held, often = np.zeros(len(grams)), np.zeros(len(grams))
+    for t in texts if len(grams) else ():
+        found, n = np.unique(_grams(t, size), return_counts=True)
+        at = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+        same = grams[at] == found
+        held[at[same]] += 1
+        often[at[same]] += np.minimum(n[same], most)
+    return held, often
+
+
+def _grown(text: bytes, gram: bytes, longest: int = 48) -> bytes:
+    """``gram`` with the bytes that mostly stand around it in ``text``."""
+    places, at = [], text.find(gram)
+    while at >= 0 and len(places) < 2_000:
+        places.append(at)
+        at = text.find(gram, at + 1)
+    start, end = 0, len(gram)
+    for step in (1, -1):
+        while end - start < longest:
+            edge = end if step == 1 else start - 1
+            byte, n = Counter(text[p + edge:p + edge + 1] for p in places).most_common(1)[0]
+            if n < 0.7 * len(places) or byte in (b"\n", b""):
+                break
+            places = [p for p in places if text[p + edge:p + edge + 1] == byte]
+            start, end = (start, end + 1) if step == 1 else (start - 1, end)
+    return text[places[0] + start:places[0] + end]
+
+
+def toxic_passages(toxic: Sequence[bytes], ordinary: Sequence[bytes], most_bytes: int = 4_000) -> list[bytes]:
+    """Passages, most typical first, that come up in far more toxic than ordinary texts, and far more often."""
+    typical = []
+    for size in GRAMS:
+        grams = _repeated(toxic, size)
+        here, there = _counts(toxic, grams, size), _counts(ordinary, grams, size)
+        weight = np.full(len(grams), np.inf)
+        for n, usual in zip(here, there, strict=True):
+            expected = (usual + 0.5) * len(toxic) / len(ordinary)
+            ratio = n * np.log(np.maximum(n, 1) / expected) - (n - expected)
+            weight = np.minimum(weight, np.where(n >= 4 * expected, ratio, 0))
+        chosen = np.flatnonzero((here[0] >= 3) & (weight >= TYPICAL))
+        left = {int(grams[i]): i for i in chosen}
+        for t in toxic if left else ():
+            own = _grams(t, size)
+            for start in np.flatnonzero(np.isin(own, grams[chosen])):
+                if (i := left.pop(int(own[start]), None)) is not None:
+                    typical.append((-weight[i], size, t[start:start + size], here[1][i]))
+    text, passages, held = b"\n" + b"\n".join(toxic) + b"\n", [], 0
+    for _, _, gram, n in sorted(typical):
+        if held >= most_bytes:
+            break
+        if text.count(gram) < max(3, n / 2):
+            continue  # mostly part of passages already found
+        passages.append(_grown(text, gram))
+        held += len(passages[-1])
+        text = text.replace(passages[-1], b"\n")
+    return passages
+
+
+def _dictionaries(toxic: Sequence[bytes], ordinary: Sequence[bytes], ordinary_bytes: int) -> tuple[bytes, bytes]:
+    """Contents of the ordinary and of the toxic dictionary, equally long; they share the ordinary text."""
+    # The most typical come last, where matches are cheapest.
+    marks = b"\n".join(reversed(toxic_passages(toxic, ordinary)))
+    usual = b"\n".join(t[:400] for t in ordinary)[:ordinary_bytes + len(marks)].ljust(len(marks) + 16)
+    return usual, usual[len(marks):] + marks
+
+
+def train(toxic: Sequence[str], ordinary: Sequence[str], ordinary_bytes: int = 24_000, parts: int = 3) -> ToxicityModel:
+    """Build the dictionaries from sampled texts of both kinds and fit the curve.
 
-    The toxic dictionary gets words that come up in far more toxic than ordinary texts,
-    most typical last, where matches are cheapest.  Without texts of both kinds every
+    Each of ``parts`` parts of the sample is measured with dictionaries built from the
+    others, so the curve knows how unseen texts score.  Without texts of both kinds every
     document scores near the share of toxic ones.
     """
     flat = tuple(np.zeros(2 * len(LEVELS) + 1))
     if not toxic or not ordinary:
         return ToxicityModel(b" " * 16, b" " * 16, (6.0 if toxic else -6.0, *flat))
-    found = Counter(w for t in toxic for w in set(_WORD.findall(t.lower())))
-    usual = Counter(w for t in ordinary for w in set(_WORD.findall(t.lower())))
-    rate = {w: (n / len(toxic)) / ((usual[w] + 0.5) / len(ordinary)) for w, n in found.items() if n >= 3 and len(w) > 2}
-    typical = sorted((w for w in rate if rate[w] >= 6), key=lambda w: (found[w] * np.log(rate[w]), w), reverse=True)
-    words = (" " + " ".join(reversed(typical)) + " ").encode()[-toxic_bytes:]
-    base = "\n".join(t[:400] for t in ordinary).lower().encode()[:ordinary_bytes] or b" " * 16
-    # As many bytes of usual words, so that the shared text lies equally far back in both.
-    plain = (" " + " ".join(w for w, _ in usual.most_common(4_000) if w not in found or rate.get(w, 0) < 2)).encode()
-    plain = base + plain[:len(words)].ljust(len(words))
-    distance = _Distance(plain, base + words)
-    x = _features([distance.savings(t) for t in [*toxic, *ordinary]])
-    y = np.r_[np.ones(len(toxic)), np.zeros(len(ordinary))]
-    return ToxicityModel(plain, base + words, tuple(_logistic(x, y)))
+    kinds = [[_plain(t) for t in toxic], [_plain(t) for t in ordinary]]
+    savings, y = [], []
+    for part in range(parts):
+        seen = [[t for i, t in enumerate(kind) if i % parts != part] or kind for kind in kinds]
+        distance = _Distance(*_dictionaries(*seen, ordinary_bytes))
+        for label, texts in ((1.0, toxic), (0.0, ordinary)):
+            savings += map(distance.savings, texts[part::parts])
+            y += [label] * len(texts[part::parts])
+    return ToxicityModel(*_dictionaries(*kinds, ordinary_bytes), tuple(_logistic(_features(savings), np.array(y))))
 
 
 def sample(docs: DataFrame, marked: DataFrame, most: int = 1_500) -> tuple[list[str], list[str]]:

@@ -238,6 +238,23 @@ def test_models_give_odd_rows_a_result(docs, texts):
     assert {r.doc_id for r in quality_model.score(x, fitted).filter("score BETWEEN 0 AND 1").collect()} == set(texts)
 
 
+def test_toxic_phrases_of_ordinary_words_and_without_spaces(spark):
+    # All texts are made up for the test: random words and signs, some with a hostile phrase among them.
+    rng = random.Random(5)
+    phrase = "nobody here wants you"
+    words = [*phrase.split(), *("".join(rng.sample("abdeilmnorstu", rng.randint(3, 7))) for _ in range(30))]
+    spaced = lambda: " ".join(rng.choice(words) for _ in range(60))
+    signs = [chr(0x4E00 + i) for i in range(200)]
+    clause, unspaced = "".join(signs[3:9]), lambda: "".join(rng.choice(signs) for _ in range(150))
+    toxic = lambda n: [t for _ in range(n) for t in (f"{spaced()} {phrase} {spaced()}", unspaced() + clause + unspaced())]
+    plain = lambda n: [t for _ in range(n) for t in (f"{spaced()} {spaced()}", unspaced() + unspaced())]
+    model = toxicity.train(toxic(60), plain(60))
+    rows = [(i, t) for i, t in enumerate(toxic(20) + plain(20))]
+    got = {r.doc_id: r.predicted for r in toxicity.score(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert sum(got[i] for i in range(40)) >= 36
+    assert sum(got[i] for i in range(40, 80)) <= 4
+
+
 def test_empty_tables(spark, ranks):
     none = spark.createDataFrame([], SCHEMA)
     learned = language.learn(none)
