@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from schedlens.llm.common import documents, require
 
 #: Normalised sentence (lower case, single spaces, no closing punctuation) -> identifier.
+#: A semicolon ends a sentence.
 SENTENCES = {
     "released under the mit license": "mit_ref",
     "licensed under the mit license": "mit_ref",
@@ -35,17 +36,19 @@ SENTENCES = {
     "this program is free software: you can redistribute it and/or modify it under the terms of the gnu general "
     "public license as published by the free software foundation, either version 3 of the license, or (at your "
     "option) any later version": "gpl3_grant",
-    "this program is free software; you can redistribute it and/or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation; either version 2 of the license, or (at your "
-    "option) any later version": "gpl2_grant",
-    "this program is distributed in the hope that it will be useful, but without any warranty; without even the "
-    "implied warranty of merchantability or fitness for a particular purpose": "gpl_warranty",
+    "you can redistribute it and/or modify it under the terms of the gnu general public license as published by the "
+    "free software foundation": "gpl_grant",
+    "either version 2 of the license, or (at your option) any later version": "gpl2_version",
+    "either version 3 of the license, or (at your option) any later version": "gpl3_version",
+    "this program is distributed in the hope that it will be useful, but without any warranty": "gpl_warranty",
     "redistribution and use in source and binary forms, with or without modification, are permitted provided that "
     "the following conditions are met": "bsd_grant",
     "redistributions of source code must retain the above copyright notice, this list of conditions and the "
     "following disclaimer": "bsd_source",
     "redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
     "following disclaimer in the documentation and/or other materials provided with the distribution": "bsd_binary",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission": "bsd_endorse",
     "this source code form is subject to the terms of the mozilla public license, v. 2.0": "mpl2_ref",
     "licensed under cc by 4.0": "cc_by_ref",
     "licensed under cc by-sa 4.0": "cc_by_sa_ref",
@@ -59,8 +62,11 @@ RULES = (
     ("MIT", ("mit_ref",)), ("MIT", ("mit_grant", "mit_notice")),
     ("Apache-2.0", ("apache2_ref",)), ("Apache-2.0", ("apache2_header", "apache2_comply")),
     ("GPL-3.0", ("gpl3_ref",)), ("GPL-3.0", ("gpl3_grant", "gpl_warranty")),
-    ("GPL-2.0", ("gpl2_ref",)), ("GPL-2.0", ("gpl2_grant", "gpl_warranty")),
-    ("BSD-2-Clause", ("bsd_grant", "bsd_source", "bsd_binary")), ("MPL-2.0", ("mpl2_ref",)),
+    ("GPL-3.0", ("gpl_grant", "gpl3_version", "gpl_warranty")),
+    ("GPL-2.0", ("gpl2_ref",)), ("GPL-2.0", ("gpl_grant", "gpl2_version", "gpl_warranty")),
+    ("BSD-3-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorse")),
+    # The same without the third clause before the next grant.
+    ("BSD-2-Clause", ("bsd_grant", "bsd_source", r"bsd_binary(?!( (?!bsd_grant)\S+)* bsd_endorse)")), ("MPL-2.0", ("mpl2_ref",)),
     ("CC-BY-4.0", ("cc_by_ref",)), ("CC-BY-SA-4.0", ("cc_by_sa_ref",)), ("CC-BY-NC-4.0", ("cc_by_nc_ref",)),
     ("Unlicense", ("unlicense_ref",)), ("all-rights-reserved", ("all_rights_reserved",)),
 )
@@ -71,12 +77,21 @@ ANCHORS = ("licens", "permission", "copyright", "redistribut", "warranty", "publ
 def _normalised(sentence: Column) -> Column:
     one_line = F.regexp_replace(F.lower(sentence), r"\s+", " ")
     # Comment marks and list numbers before it, closing punctuation after it.
-    return F.regexp_replace(one_line, r"^[\s/*#;\-]*(?:\(?[0-9a-z][.)] )?|[\s.:;,*/]+$", "")
+    bare = F.regexp_replace(one_line, r"^[\s/*#;\-]*(?:\(?[0-9a-z][.)] )?|[\s.:;,*/]+$", "")
+    # The third BSD clause mostly names the holder.
+    return F.regexp_replace(bare, r"^neither the name of .{1,200}? nor the names of (?:its|their|any) contributors",
+                            "neither the name of the copyright holder nor the names of its contributors")
+
+
+def _uncommented(text: Column) -> Column:
+    """Without the comment marks at both ends of every line."""
+    return F.regexp_replace(text, r"(?m)^[ \t]*(?:<!--|[/*#;%!>|\-]+)[ \t]*|[ \t]*(?:\*+/|-->|[ \t][*#|]+)[ \t\r]*$", "")
 
 
 def _sentences(text: Column) -> Column:
     """Sentences by closing mark, of single lines where every line closes, else of paragraphs."""
-    return F.split(text, r"(?<=[.:;])\s+(?=[\p{Lu}(\"])|\n\s*\n")
+    item = r"(?:\(?(?:[0-9]{1,2}|[a-z])[.)]|[*•\-])\s+"
+    return F.split(text, rf"(?<=[.:;])\s+(?=(?:{item})?[\p{{Lu}}(\"])|(?<=;)\s+|\n\s*\n")
 
 
 def recognise_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -94,7 +109,7 @@ def recognise_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     for a in ANCHORS:
         anchored = anchored | low.contains(a)
     known = F.create_map(*[F.lit(x) for kv in SENTENCES.items() for x in kv])
-    x = docs.select(F.col(doc_id).alias("doc_id"), F.when(anchored, F.col(text)).alias("_t"))
+    x = docs.select(F.col(doc_id).alias("doc_id"), F.when(anchored, _uncommented(F.col(text))).alias("_t"))
 
     def ids(units: Column) -> Column:
         held = F.filter(units, lambda s: _any(F.lower(s)))

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import duckdb
@@ -149,6 +150,46 @@ def test_licence_rules(spark):
                    7: (["CC-BY-NC-4.0", "all-rights-reserved"], False)}
 
 
+NOTICES = {
+    "MIT": ["""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:""", """The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software."""],
+    "Apache-2.0": ["""Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at""", "http://www.apache.org/licenses/LICENSE-2.0"],
+    "GPL-2.0": ["""This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option)
+any later version.""", """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License."""],
+    "BSD-2-Clause": ["""Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:""", """1. Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.""", """2. Redistributions in binary form must reproduce the
+above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution."""],
+}
+NOTICES["GPL-3.0"] = [p.replace("software; you", "software: you").replace("Foundation; either version 2", "Foundation, either version 3")
+                      for p in NOTICES["GPL-2.0"]]
+NOTICES["BSD-3-Clause"] = [*NOTICES["BSD-2-Clause"], """3. Neither the name of Example Inc. nor the names of its contributors may
+be used to endorse or promote products derived from this software without specific prior written permission."""]
+
+
+def test_licence_notices_in_any_layout(spark):
+    rows = []
+    for name, paragraphs in NOTICES.items():
+        rows.append((name, "one line", " ".join(" ".join(paragraphs).split())))
+        for width in (50, 72):
+            lines = [textwrap.wrap(" ".join(p.split()), width) for p in paragraphs]
+            rows.append((name, f"close {width}", "\n".join(x for p in lines for x in p)))
+            apart = [x for p in lines for x in [*p, ""]]
+            rows.append((name, f"wrapped {width}", "\n".join(apart)))
+            rows += [(name, f"{mark} {width}", "\n".join(f"{mark} {x}".rstrip() for x in apart)) for mark in ("#", "//", " *", "--")]
+            rows.append((name, f"block {width}", "/*\n" + "\n".join(f" * {x}" for x in apart) + "\n */\nint x;"))
+    docs = spark.createDataFrame([(f"{n}, {how}", t) for n, how, t in rows], "doc_id string, text string")
+    got = {r.doc_id: r.licences for r in licences.recognise_licences(docs).collect()}
+    assert got == {f"{n}, {how}": [n] for n, how, _ in rows}
+
+
 def test_packing_round_trip(docs, texts, ranks):
     rows = packing.pack_documents(docs, ranks, size=64).collect()
     by_doc, by_sequence = collections.defaultdict(list), collections.defaultdict(list)
