@@ -1,6 +1,6 @@
 """Line-first cleaning: drop the bad lines of a document, then documents that lost too much.
 
-Each line with a word is judged by itself: does it end like a sentence, is it a row
+Each line with a word is judged: does it end like a sentence or run on in the next line, is it a row
 of links or table cells, is it site boilerplate, is it symbol noise.  Failing lines are
 removed.  A document is kept when enough of its text is left and its word counts pass
 the base rules.  Everything is a row-local column expression: no shuffle, no Python.
@@ -16,6 +16,8 @@ from schedlens.llm.common import WHITE_SPACE, documents, replaced, require, with
 SYMBOLS = "#*$%&|<>"
 #: What may close a line of prose, besides a letter after a long sentence.
 LINE_ENDS = r"[.!?:;,\"'”’»…)\]。！？]\s*$"
+#: Characters from which on a line may be part of wrapped prose; menu entries are shorter.
+WRAPPED_LINE = 30
 #: Cell and link separators of menus, breadcrumbs and tables.
 SEPARATORS = "|»›•·"
 #: Phrases of site furniture, lower case; they condemn short lines only.
@@ -41,11 +43,18 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(replaced(text, characters))
 
 
-def line_passes(line: Column, max_words_boilerplate: int = 20) -> Column:
+def _runs_on(lines: Column, i: Column) -> Column:
+    """Whether line ``i`` of a paragraph is wrapped: its sentence goes on in the next line."""
+    following = F.get(lines, i + 1)
+    return (F.length(F.get(lines, i)) >= WRAPPED_LINE) & following.isNotNull() & (
+        following.rlike(r"^\s*\p{Ll}") | F.element_at(lines, -1).rlike(LINE_ENDS))
+
+
+def line_passes(line: Column, runs_on: Column, max_words_boilerplate: int = 20) -> Column:
     """Whether one line with at least a word is text worth keeping."""
     letters = F.length(replaced(line, WHITE_SPACE))
     gaps = _count(line, " ") + 1
-    ends_well = line.rlike(LINE_ENDS) | (gaps >= 12)
+    ends_well = line.rlike(LINE_ENDS) | (gaps >= 12) | runs_on
     navigation = (_count(line, SEPARATORS) >= 3) & (_count(line, SEPARATORS) * 8 >= gaps)
     noisy = (_count(line, SYMBOLS) * 10 > letters) | (_count(line, "!?") * 3 > gaps + 3)
     low = F.lower(line)
@@ -68,8 +77,9 @@ def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     require(docs, [doc_id, text])
     body = F.coalesce(F.col(text), F.lit(""))
     x = docs.select(F.col(doc_id).alias("doc_id"), body.alias("_t"), words_of(F.col(text)).alias("_w"),
-                    F.filter(F.split(body, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]"))
-                    .alias("_lines"))
+                    F.transform(F.split(body, r"\n[\x20\x09-\x0D]*\n"), lambda p: F.filter(
+                        F.split(p, "\n"), lambda s: s.rlike(r"[^\x20\x09-\x0D]"))).alias("_paragraphs"))
+    x = x.withColumn("_lines", F.flatten("_paragraphs"))
     # One hash per window of three words; equal windows get equal hashes.
     window = F.transform(F.sequence(F.lit(1), F.size("_w") - 2), lambda i: F.xxhash64(
         F.element_at("_w", i), F.element_at("_w", i + 1), F.element_at("_w", i + 2)))
@@ -86,7 +96,8 @@ def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     covered = F.flatten(F.transform(twice, lambda e: F.array(e["i"], e["i"] + 1, e["i"] + 2)))
     x = x.withColumn("n_repeat_words", F.when(F.col("_s").isNull(), F.lit(0))
                      .otherwise(F.size(F.array_distinct(covered))).cast("long"))
-    x = x.withColumn("_good", F.filter("_lines", line_passes))
+    x = x.withColumn("_good", F.flatten(F.transform("_paragraphs", lambda lines: F.filter(
+        lines, lambda s, i: line_passes(s, _runs_on(lines, i))))))
     all_chars = without_white_space(F.col("_t"))
     x = x.select("doc_id", F.array_join("_good", "\n").alias("cleaned_text"), "n_words",
                  F.length(all_chars).cast("long").alias("word_chars"),

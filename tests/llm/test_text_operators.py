@@ -150,6 +150,19 @@ def test_licence_rules(spark):
                    7: (["CC-BY-NC-4.0", "all-rights-reserved"], False)}
 
 
+def test_wrapped_prose_is_kept(spark):
+    rng = random.Random(6)
+    name = lambda: "".join(rng.choice("abcdefghilmnoprstu") for _ in range(rng.randint(3, 9)))
+    sentence = lambda: " ".join([name().title(), *(name() for _ in range(14)), name().title(), name()]) + "."
+    paragraphs = [" ".join(sentence() for _ in range(4)) for _ in range(5)]
+    rows = [(width, "\n\n".join(textwrap.fill(p, width) for p in paragraphs)) for width in (60, 72)]
+    menu = "Home\nAbout us\nOpening hours\nContact"
+    rows.append((0, f"{menu}\n\n{rows[0][1]}"))
+    got = {r.doc_id: r for r in line_quality.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(r.kept for r in got.values())
+    assert [got[i].n_bad_lines for i in (60, 72, 0)] == [0, 0, 4]
+
+
 NOTICES = {
     "MIT": ["""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
