@@ -27,6 +27,8 @@ END = 0
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: Pieces below this length are planned by their exact length.
+SHORT = 64
 #: Pieces of one length that one task ranks.
 RANKED = 50_000
 
@@ -83,13 +85,14 @@ def _places(plan: list[tuple[dict[int, int], int]]) -> list[tuple[int, int, int,
 def pack(pieces: DataFrame, size: int = 1024, step: int = 4) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of :func:`cut`.
 
-    Lengths are planned in classes of ``step`` ids, so at most ``size / step`` counts reach
+    Lengths from ``SHORT`` on are planned in classes of ``step`` ids, so a few hundred counts reach
     the driver and the plan holds a few thousand rows at any input size.  Every piece gets
     one place; pieces of a sequence follow each other without gaps.  ``pieces`` should be
     a stored table: it is read several times.
     """
     spark = pieces.sparkSession
-    x = pieces.withColumn("_class", (F.ceil(F.col("length") / step) * step).cast("int"))
+    x = pieces.withColumn("_class", F.when(F.col("length") < SHORT, F.col("length")).otherwise(
+        F.ceil(F.col("length") / step) * step).cast("int"))
     counts = {r["_class"]: r["count"] for r in x.groupBy("_class").count().collect()}
     classes = {min(k, size): 0 for k in counts}
     for k, n in counts.items():

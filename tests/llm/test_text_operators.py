@@ -224,6 +224,13 @@ def test_packing_round_trip(docs, texts, ranks):
         assert at <= 64
 
 
+def test_short_pieces_fill_their_sequences(spark):
+    for length, held in ((1, 1024), (5, 204), (63, 16)):
+        pieces = spark.range(2 * held).selectExpr("id AS doc_id", "0L AS start", f"{length}L AS length", "id AS ids_crc32",
+                                                  f"{length}L AS doc_tokens")
+        assert [r["count"] for r in packing.pack(pieces).groupBy("sequence_id").count().collect()] == [held, held]
+
+
 def test_token_ids_match_the_tokenizer_file(texts, ranks):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(os.path.join(os.path.dirname(ranks), "byte_bpe_50k.json"))
