@@ -9,6 +9,7 @@ logistic curve, fitted on labelled documents that the dictionaries did not see.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -201,7 +202,12 @@ def _dictionaries(toxic: Sequence[bytes], ordinary: Sequence[bytes], ordinary_by
     """Contents of the ordinary and of the toxic dictionary, equally long; they share the ordinary text."""
     # The most typical come last, where matches are cheapest.
     marks = b"\n".join(reversed(toxic_passages(toxic, ordinary)))
-    usual = b"\n".join(t[:400] for t in ordinary)[:ordinary_bytes + len(marks)].ljust(len(marks) + 16)
+    size = max(16, (ordinary_bytes + len(marks)) // len(ordinary))
+    pieces = []
+    for t in sorted(ordinary, key=lambda t: (zlib.crc32(t), t)):
+        start = zlib.crc32(t[::-1]) % max(1, len(t) - size + 1)
+        pieces.append(t[start:start + size])
+    usual = b"".join(pieces).ljust(len(marks) + 16)
     return usual, usual[len(marks):] + marks
 
 

@@ -316,6 +316,12 @@ def test_toxic_phrases_of_ordinary_words_and_without_spaces(spark):
     assert sum(got[i] for i in range(40, 80)) <= 4
 
 
+def test_ordinary_dictionary_covers_the_whole_sample():
+    ordinary = ["the same opening " * 40 + f"later{i:03} " * 300 for i in range(200)]
+    held = toxicity.train(["you scum"] * 5, ordinary).ordinary.decode()
+    assert sum(f"later{i:03}" in held for i in range(200)) >= 120
+
+
 def test_empty_tables(spark, ranks):
     none = spark.createDataFrame([], SCHEMA)
     learned = language.learn(none)
