@@ -62,6 +62,16 @@ def _marked_terms(shards: int):
     return marked
 
 
+def distinct_terms(docs: DataFrame) -> int:
+    """About how many terms all languages have, from those whose checksum is a multiple of 256."""
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = {(lang, h) for lang, text in zip(batch["lang"], batch["text"])
+                     for h in map(zlib.crc32, set(terms_of(text))) if not h & 255}
+            yield pd.DataFrame(found, columns=["lang", "h"])
+    return 256 * docs.select("lang", "text").mapInPandas(chosen, "lang string, h long").distinct().count()
+
+
 def _shard_counts(part: DataFrame, min_docs: int) -> DataFrame:
     """``lang, source, term, n`` for one shard, by way of its document vectors."""
     spark = part.sparkSession
@@ -89,10 +99,7 @@ def term_counts(docs: DataFrame, min_docs: int = 3) -> DataFrame:
     ``docs`` has ``lang, source, text`` without NULLs.
     """
     spark = docs.sparkSession
-    lines = docs.select(F.explode(_marked_terms(1)("text", "lang")).alias("terms"))
-    distinct = lines.select(F.explode(F.split("terms", "\n")).alias("term")).agg(
-        F.approx_count_distinct("term")).first()[0]
-    shards = max(1, math.ceil(distinct / TERMS_PER_SHARD))
+    shards = max(1, math.ceil(distinct_terms(docs) / TERMS_PER_SHARD))
     folder = shared_dir(spark, "terms")
     (docs.select("lang", "source", F.posexplode(_marked_terms(shards)("text", "lang")).alias("shard", "terms"))
      .write.partitionBy("shard").parquet(folder))
@@ -118,6 +125,12 @@ def _gap(p: str, q: str) -> str:
     return f"((({p}) - ({q})) * (({p}) - ({q}))) div ({q})"
 
 
+def _exact_sum(value: str) -> Column:
+    """Sum of whole numbers below 10^19, added up in two halves so that no sum overflows."""
+    high, low = (F.sum(F.expr(f"({value}) {op} 1000000000")) for op in ("div", "%"))
+    return high.cast("decimal(28,0)") * F.lit(1000000000).cast("decimal(10,0)") + low
+
+
 def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> DataFrame:
     """``lang, source, part, item, value, rank``: how each source differs, and in which terms.
 
@@ -153,10 +166,14 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     theirs = (each.select("lang", F.col("item").alias("source"), F.col("one").alias("item"), "p", "m", F.col("q0").alias("p0"))
               .groupBy("lang", "source", "item").agg(F.sum(F.expr(f"m * ({_gap('p0', 'p')})")).alias("v")))
     # Terms that both have were counted once in each of those sums, as if the other lacked them.
-    right = shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("absent").alias("q0"))
-    both = shares.join(right, ["lang", "term"]).filter("source <> item").groupBy("lang", "source", "item").agg(
-        F.sum(F.expr(f"CAST({_gap('p', 'q')} - {_gap('p', 'q0')} - {_gap('absent', 'q')} + {_gap('absent', 'q0')}"
-                     " AS DECIMAL(20,0))")).alias("v"))
+    left = shares.select("lang", "term", F.col("source").alias("a"), "p", F.col("absent").alias("p0"))
+    right = shares.select("lang", "term", F.col("source").alias("b"), F.col("p").alias("q"), F.col("absent").alias("q0"))
+    met = left.join(right, ["lang", "term"]).filter("a < b").groupBy("lang", "a", "b").agg(
+        _exact_sum(f"{_gap('p', 'q')} - {_gap('p', 'q0')} - {_gap('p0', 'q')} + {_gap('p0', 'q0')}").alias("ab"),
+        _exact_sum(f"{_gap('q', 'p')} - {_gap('q', 'p0')} - {_gap('q0', 'p')} + {_gap('q0', 'p0')}").alias("ba"))
+    both = met.select("lang", F.inline(F.array(
+        F.struct(F.col("a").alias("source"), F.col("b").alias("item"), F.col("ab").alias("v")),
+        F.struct(F.col("b").alias("source"), F.col("a").alias("item"), F.col("ba").alias("v")))))
     bare = groups.select("lang", "source", "terms", "own", "absent").join(
         groups.select("lang", F.col("source").alias("item"), F.col("own").alias("own_too"), F.col("absent").alias("q0")),
         "lang").filter("source <> item").select("lang", "source", "item", F.coalesce(
