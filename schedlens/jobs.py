@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from schedlens.plans import (compare, frequency, idle, power, profiling, scheduling, scoring,
-                             wakechains)
+from schedlens.plans import (causes, compare, criticalpath, frequency, idle, power, profiling, scheduling, scoring,
+                             tuning, wakechains)
 from schedlens.sources.tables import load_traces, run_sql, shared_dir, write_result
 
 # Bucket width used to exercise cross-bucket state carry on long traces: 50 ms.
@@ -206,6 +206,26 @@ def switch_count_crosscheck(spark: SparkSession, path: str) -> DataFrame:
     return scheduling.switch_count_crosscheck(_t(spark, path))
 
 
+def cpu_wait_blame(spark: SparkSession, path: str) -> DataFrame:
+    return causes.cpu_wait_blame(_t(spark, path))
+
+
+def thread_cpu_cycles(spark: SparkSession, path: str) -> DataFrame:
+    return causes.thread_cpu_cycles(_t(spark, path))
+
+
+def sleep_interruptions(spark: SparkSession, path: str) -> DataFrame:
+    return causes.sleep_interruptions(_t(spark, path))
+
+
+def critical_path_of_slow_frames(spark: SparkSession, path: str) -> DataFrame:
+    return criticalpath.critical_path_of_slow_frames(_t(spark, path))
+
+
+def cpu_capacity_weighted_frequency(spark: SparkSession, path: str) -> DataFrame:
+    return power.capacity_weighted_frequency(_t(spark, path))
+
+
 # Catalog, payloads, capture profiles and ad-hoc SQL.
 
 def build_trace_catalog(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -252,6 +272,13 @@ def run_adhoc_sql(spark: SparkSession, path: str,
     return run_sql(spark, _t(spark, path), sql)
 
 
+def run_query_folder(spark: SparkSession, path: str, folder: str | None = None, out: str | None = None) -> DataFrame:
+    """Run every saved SQL file of ``folder`` and store the results; without one, a new folder of samples."""
+    from schedlens.sources import queries
+    folder = folder or queries.write_sample_queries(spark, shared_dir(spark, "queries"))
+    return queries.run_query_folder(spark, _t(spark, path), folder, out or shared_dir(spark, "query_results"))
+
+
 # Cross-run comparison.
 
 def _compare(spark: SparkSession, path: str, want: tuple[str, ...]):
@@ -301,6 +328,23 @@ def scheduler_comparison_report(spark: SparkSession, path: str, out: str | None
     return spark.read.parquet(out)
 
 
+def equal_length_scheduler_ranking(spark: SparkSession, path: str, profile: str = "cpu",
+                                   out: str | None = None) -> DataFrame:
+    """Cut every trace to a capture profile, write its bounds and scores, and rank the schedulers."""
+    t = _t(spark, path)
+    out = out or shared_dir(spark, f"equal_length_{profile}")
+    write_result(tuning.equal_length_scores(t, profile), out)
+    return tuning.equal_length_ranking(spark.read.parquet(out), tuning.known_variants(t), profile)
+
+
+def verify_tuning_win(spark: SparkSession, path: str) -> DataFrame:
+    return tuning.verify_tuning_win(_t(spark, path))
+
+
+def profile_shift_by_variant(spark: SparkSession, path: str) -> DataFrame:
+    return tuning.profile_shift_by_variant(_t(spark, path))
+
+
 # Result tables.
 
 def score_traces_to_table(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -59,6 +59,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "samples": _schema(
         ("trace_id", S, False), ("ts", L, False), ("cpu", I, False), ("tid", L, False),
         ("symbol", S, True), ("callchain", T.ArrayType(S, True), False), ("weight", L, False)),
+    "waker": _schema(
+        ("trace_id", S, False), ("id", L, False), ("waker_tid", L, True),
+        ("in_interrupt", T.BooleanType(), False)),
+    "frame_thread": _schema(
+        ("trace_id", S, False), ("frame_id", L, False), ("tid", L, False)),
+    "cpu_info": _schema(
+        ("trace_id", S, False), ("cpu", I, False), ("cluster", S, False), ("capacity", L, True),
+        ("min_khz", L, False), ("max_khz", L, False)),
 }
 
 # Columns that identify one logical row; rows equal in them are copies.
@@ -70,6 +78,9 @@ ROW_KEYS: dict[str, tuple[str, ...]] = {
     "counter_track": ("trace_id", "id"),
     "counter": ("trace_id", "id"),
     "frames": ("trace_id", "frame_id"),
+    "waker": ("trace_id", "id"),
+    "frame_thread": ("trace_id", "frame_id"),
+    "cpu_info": ("trace_id", "cpu"),
 }
 
 TABLES = tuple(SCHEMAS)
@@ -98,6 +109,9 @@ class TraceTables:
     counter: DataFrame | None = None
     frames: DataFrame | None = None
     samples: DataFrame | None = None
+    waker: DataFrame | None = None
+    frame_thread: DataFrame | None = None
+    cpu_info: DataFrame | None = None
     trace_files: DataFrame | None = None
     bounds: DataFrame | None = None
 

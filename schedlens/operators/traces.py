@@ -169,29 +169,49 @@ def capture_profile(t: TraceTables, profile: str | None = "cpu",
         duration_ms = duration_ms or p_ms
     span_ns = int(duration_ms) * NS_PER_MS
     b = trace_bounds(t)
-    # Events meet the bounds by trace and time bucket, so a long trace is joined in many tasks.
-    first, last = (F.expr(f"({x}) div {DEFAULT_BUCKET_NS}") for x in ("start_ts", f"start_ts + {span_ns - 1}"))
-    held = b.select("trace_id", "start_ts", F.explode(F.sequence(first, last)).alias("_bucket"))
-    ev = (t.table("ftrace_event").filter(F.col("name").isin(list(names)))
-          .withColumn("_bucket", F.expr(f"ts div {DEFAULT_BUCKET_NS}"))
-          .join(held, ["trace_id", "_bucket"])
-          .filter((F.col("ts") >= F.col("start_ts")) & (F.col("ts") < F.col("start_ts") + span_ns))
-          .drop("start_ts", "_bucket"))
-    ev = unique_rows(ev).select("trace_id", "id", "ts", "cpu", "name", "arg_set_id", "args")
+    kept = t.table("ftrace_event").filter(F.col("name").isin(list(names)))
+    ev = unique_rows(started_within(kept, b.withColumn("end_ts", F.col("start_ts") + span_ns)))
     clipped = b.select("trace_id", "start_ts",
                        F.least("end_ts", F.col("start_ts") + span_ns).alias("end_ts"))
     clipped = clipped.withColumn("duration_sec", elapsed_seconds("start_ts", "end_ts"))
-    return ev, clipped
+    return ev.select("trace_id", "id", "ts", "cpu", "name", "arg_set_id", "args"), clipped
+
+
+def started_within(rows: DataFrame, bounds: DataFrame, keep_end: bool = False) -> DataFrame:
+    """``rows`` with ``start_ts <= ts < end_ts`` of their trace in ``bounds``.
+
+    Rows meet the bounds by trace and time bucket, so a long trace is joined in many tasks.
+    ``keep_end`` keeps the bound as a column ``_cut``.
+    """
+    first, last = (F.expr(f"{x} div {DEFAULT_BUCKET_NS}") for x in ("start_ts", "(end_ts - 1)"))
+    held = bounds.filter("end_ts > start_ts").select(
+        "trace_id", F.col("start_ts").alias("_from"), F.col("end_ts").alias("_cut"),
+        F.explode(F.sequence(first, last)).alias("_bucket"))
+    inside = (rows.withColumn("_bucket", F.expr(f"ts div {DEFAULT_BUCKET_NS}")).join(held, ["trace_id", "_bucket"])
+              .filter((F.col("ts") >= F.col("_from")) & (F.col("ts") < F.col("_cut"))))
+    return inside.drop("_from", "_bucket") if keep_end else inside.select(*rows.columns)
 
 
 def profiled(t: TraceTables, profile: str = "cpu") -> TraceTables:
     """The tables as a capture profile would have recorded them.
 
-    Metrics over the result read the profile's events and take its clipped bounds as
-    the trace's, so traces of different lengths are compared over equal time.
+    Every metric over the result sees the profile's events and takes its clipped bounds as
+    the trace's, so traces of different lengths are compared over equal time.  Slices,
+    counter samples, profiler samples and frames that start later are left out.  A slice
+    that goes on past the cut ends there; a frame that does has no duration, like any frame
+    in flight when a recording stops.
     """
     events, bounds = capture_profile(t, profile)
-    return t.with_tables(ftrace_event=events, bounds=bounds)
+    cut = {name: started_within(getattr(t, name), bounds)
+           for name in ("counter", "samples") if getattr(t, name) is not None}
+    past = F.col("ts") + F.col("dur") > F.col("_cut")
+    if t.sched_slice is not None:
+        dur = F.when(past, F.col("_cut") - F.col("ts")).otherwise(F.col("dur"))
+        cut["sched_slice"] = started_within(t.sched_slice, bounds, keep_end=True).withColumn("dur", dur).drop("_cut")
+    if t.frames is not None:
+        cut["frames"] = started_within(t.frames, bounds, keep_end=True).withColumn(
+            "dur", F.when(~past, F.col("dur"))).drop("_cut")
+    return t.with_tables(ftrace_event=events, bounds=bounds, **cut)
 
 
 # DuckDB SQL fragments (common table expressions) used by the DuckDB statements of

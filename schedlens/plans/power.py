@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schedlens.functions.columns import khz_to_mhz, ns_to_sec, rounded_ratio
-from schedlens.model import TraceTables
+from schedlens.model import FREQ_EVENT, IDLE_EVENT, TraceTables
 from schedlens.operators.aggregates import weighted_totals
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS
 from schedlens.operators.timeline import (COMPAT_POWER_SQL, FREQ_SPANS_SQL, IDLE_SPANS_SQL, TIMELINE_SQL,
                                           check_mode,
-                                          compat_power_spans, frequency_events, state_timeline)
-from schedlens.operators.traces import BOUNDS_SQL, STATE_EVENTS_SQL, event_cpus, trace_bounds
+                                          compat_power_spans, frequency_events, frequency_spans, state_timeline)
+from schedlens.operators.traces import BOUNDS_SQL, STATE_EVENTS_SQL, event_cpus, trace_bounds, unique_rows
 from schedlens.plans.frequency import active_frequency, frequency_totals
 from schedlens.plans.idle import idle_fraction
 
@@ -108,6 +108,24 @@ SELECT idl.trace_id, idl.idle_pct, act.active_mhz,
             ELSE 'worst' END AS quadrant
 FROM idl LEFT JOIN act USING (trace_id)"""
 
+
+# DuckDB SQL stating mean frequency weighted by each CPU's capacity, and the capacity in use.
+CAPACITY_WEIGHTED_FREQUENCY_SQL = f"""WITH {BOUNDS_SQL}, {STATE_EVENTS_SQL}, {FREQ_SPANS_SQL}, {TIMELINE_SQL},
+ec AS (SELECT DISTINCT trace_id, cpu FROM ftrace_event WHERE name IN ('cpu_frequency', 'cpu_idle')),
+ci AS (SELECT ec.trace_id, ec.cpu, i.capacity::DOUBLE AS c, i.max_khz, coalesce(i.capacity > 0 AND i.max_khz > 0, false) AS used
+       FROM ec LEFT JOIN cpu_info i USING (trace_id, cpu)),
+n AS (SELECT trace_id, count(*) FILTER (WHERE used) AS cpu_count, count(*) FILTER (WHERE NOT used) AS cpus_left_out
+      FROM ci GROUP BY trace_id),
+fa AS (SELECT trace_id, sum(c * f * d) / nullif(sum(c * d), 0) / 1000 AS m FROM fspan JOIN ci USING (trace_id, cpu)
+       WHERE used GROUP BY trace_id),
+ta AS (SELECT trace_id, sum(c * e * d) / nullif(sum(c * d), 0) / 1000 AS m,
+              100 * sum(c * e / max_khz * d) / nullif(sum(c * d), 0) AS u FROM tspan JOIN ci USING (trace_id, cpu)
+       WHERE used GROUP BY trace_id)
+SELECT b.trace_id, fa.m AS weighted_mhz, ta.m AS weighted_effective_mhz, ta.u AS capacity_used_pct,
+       coalesce(n.cpu_count, 0) AS cpu_count, coalesce(n.cpus_left_out, 0) AS cpus_left_out
+FROM bounds b LEFT JOIN n USING (trace_id) LEFT JOIN fa USING (trace_id) LEFT JOIN ta USING (trace_id)"""
+
+
 def power_spans(t: TraceTables, mode: str = "compat",
                 bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
     """Spans with effective frequency ``e`` (kHz): one-row carry in ``compat``, full carry otherwise."""
@@ -202,3 +220,33 @@ def cpu_state_timeline(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS
     """Per-CPU timeline for export: position, span bounds and the state in force."""
     return state_timeline(t, bucket_ns).select(
         "trace_id", "cpu", "seq", "start_ts", "end_ts", "freq_khz", "idle_state", "effective_khz")
+
+
+def capacity_weighted_frequency(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
+    """Mean frequency with each CPU weighted by its computing capacity, and the capacity in use.
+
+    On phones with unequal CPUs a small core at full speed does little.  CPUs without a known
+    capacity and highest frequency are only counted.  Sums over time are exact per CPU; the
+    weights are applied to those few rows.
+    """
+    cpus = t.table("ftrace_event").filter(F.col("name").isin(FREQ_EVENT, IDLE_EVENT)).select("trace_id", "cpu").distinct()
+    info = unique_rows(t.table("cpu_info"), ("trace_id", "cpu")).filter("capacity > 0 AND max_khz > 0").select(
+        "trace_id", "cpu", F.col("capacity").cast("double").alias("c"), "max_khz")
+    keys = ["trace_id", "cpu"]
+    freq = weighted_totals(frequency_spans(t, "corrected", bucket_ns), keys, "freq").select(
+        *keys, F.col("vd").alias("fd"), F.col("d").alias("f_ns"))
+    eff = weighted_totals(state_timeline(t, bucket_ns), keys, "effective_khz").select(
+        *keys, F.col("vd").alias("ed"), F.col("d").alias("e_ns"))
+    x = cpus.join(info, keys, "left").join(freq, keys, "left").join(eff, keys, "left")
+
+    def mean(value: F.Column, ns: str) -> F.Column:
+        return F.try_divide(F.sum(F.col("c") * value), F.sum(F.col("c") * F.col(ns)))
+
+    sums = x.groupBy("trace_id").agg(
+        (mean(F.col("fd"), "f_ns") / 1000).alias("weighted_mhz"),
+        (mean(F.col("ed"), "e_ns") / 1000).alias("weighted_effective_mhz"),
+        (mean(F.col("ed") / F.col("max_khz"), "e_ns") * 100).alias("capacity_used_pct"),
+        F.count("c").alias("cpu_count"), F.count(F.when(F.col("c").isNull(), 1)).alias("cpus_left_out"))
+    counted = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("cpu_count", "cpus_left_out")]
+    return t.table("ftrace_event").select("trace_id").distinct().join(sums, "trace_id", "left").select(
+        "trace_id", "weighted_mhz", "weighted_effective_mhz", "capacity_used_pct", *counted)

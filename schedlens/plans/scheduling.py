@@ -240,15 +240,27 @@ def cpu_migrations(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) ->
         F.count(F.when(F.col("prev_cpu") != F.col("cpu"), 1)).alias("migrations"))
 
 
-def wakeup_pairs(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
-    """``trace_id, tid, latency_ns`` for every waking directly followed by its thread's switch-in."""
+def served_wakeups(t: TraceTables, runs: DataFrame, bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
+    """Every waking directly followed by its thread's switch-in, with the columns of both.
+
+    ``runs`` has the switch-ins: ``trace_id, id, ts, tid`` and more.  The result has the waking's
+    ``trace_id, id, ts, tid`` and every other column ``c`` of the switch-in as ``next_c``.
+    """
+    more = [c for c in runs.columns if c not in ("trace_id", "id", "tid")]
     wk = event_payload(t, WAKING_EVENT, int_keys=("pid",)).select(
-        "trace_id", "id", "ts", F.col("pid").alias("tid"), F.lit("wake").alias("kind"))
-    sw = event_payload(t, SWITCH_EVENT, int_keys=("next_pid",)).select(
-        "trace_id", "id", "ts", F.col("next_pid").alias("tid"), F.lit("run").alias("kind"))
-    ev = wk.unionByName(sw).filter(F.col("tid").isNotNull() & (F.col("tid") != 0))
-    seq = sequence(ev, keys=("trace_id", "tid"), lead=("kind", "ts"), bucket_ns=bucket_ns)
+        "trace_id", "id", "ts", F.col("pid").alias("tid"), F.lit("wake").alias("kind"),
+        *[F.lit(None).cast(runs.schema[c].dataType).alias(c) for c in more if c != "ts"])
+    ev = wk.unionByName(runs.withColumn("kind", F.lit("run"))).filter(F.col("tid").isNotNull() & (F.col("tid") != 0))
+    seq = sequence(ev, keys=("trace_id", "tid"), lead=("kind", *more), bucket_ns=bucket_ns)
     return seq.filter((F.col("kind") == "wake") & (F.col("next_kind") == "run")).select(
+        "trace_id", "id", "ts", "tid", *[f"next_{c}" for c in more])
+
+
+def wakeup_pairs(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
+    """``trace_id, tid, latency_ns`` for every waking directly followed by its thread's switch-in."""
+    runs = event_payload(t, SWITCH_EVENT, int_keys=("next_pid",)).select(
+        "trace_id", "id", "ts", F.col("next_pid").alias("tid"))
+    return served_wakeups(t, runs, bucket_ns).select(
         "trace_id", "tid", (F.col("next_ts") - F.col("ts")).alias("latency_ns"))
 
 

@@ -6,9 +6,11 @@ import re
 
 import pytest
 from golden import golden_trace
+from pyspark.sql import functions as F
 
+from schedlens.model import SCHEMAS
 from schedlens.operators.traces import profiled
-from schedlens.plans import compare, frequency, idle, power, scheduling
+from schedlens.plans import causes, compare, frequency, idle, power, scheduling
 
 TABLES = ("ftrace_event", "args", "sched_slice", "thread", "thread_group", "counter_track", "counter")
 
@@ -50,6 +52,10 @@ PLAIN = [
     (scheduling.context_switch_stats, [(14, 7, 1, 6)]),
     (scheduling.thread_run_stats, [(101, 2260.0, 3), (102, 4160.0, 3), (201, 1370.0, 2)]),
     (scheduling.cpu_migrations, [(101, 3, 0), (102, 3, 1), (201, 2, 1)]),
+    (causes.sleep_interruptions, [(102, 3, 1, 3000.0), (201, 1, 1, 2000.0)]),
+    (causes.cpu_wait_blame, [(101, 0, 1, 15.0, 15.0), (101, 102, 1, 10.0, 10.0), (102, 0, 2, 35.0, 20.0), (201, 0, 1, 30.0, 30.0)]),
+    (causes.thread_cpu_cycles, [(101, 2260e6, 0, 2587.445, 2587445 / 2260), (102, 4160e6, 0, 3368.885, 3368885 / 4160),
+                                (201, 1370e6, 390e6, 1767.43, 1803.5)]),
     (scheduling.wakeup_latency, [(101, 2, 12.5, 14.95, 15.0), (102, 2, 17.5, 19.95, 20.0), (201, 1, 30.0, 30.0, 30.0)]),
 ]
 
@@ -78,6 +84,22 @@ def test_metrics_over_a_capture_profile_use_its_bounds(trace):
     assert tuple(row)[1:] == pytest.approx((round(mean), 300, 1804, 18.0, 10.0))
 
 
+def test_nothing_after_the_cut_reaches_a_metric_over_a_profile(spark, trace):
+    late = {"ftrace_event": "ts >= 9000000000", "counter": "ts >= 9000000000", "sched_slice": "ts >= 8000000000"}
+    later = trace.with_tables(**{n: trace.table(n).unionByName(
+        trace.table(n).filter(rule).withColumns({"ts": F.col("ts") + 2_500_000_000, "id": F.col("id") + 1000}))
+        for n, rule in late.items()})
+    frames = spark.createDataFrame([("golden", 1, 9_990_000_000, 5_000_000), ("golden", 2, 9_998_000_000, 50_000_000),
+                                    ("golden", 3, 10_100_000_000, 50_000_000)], SCHEMAS["frames"])
+    cut, whole = profiled(later.with_tables(frames=frames)), profiled(trace)
+    assert sorted(tuple(r)[1:] for r in cut.frames.collect()) == [(1, 9_990_000_000, 5_000_000), (2, 9_998_000_000, None)]
+    assert cut.sched_slice.agg(F.max(F.col("ts") + F.col("dur"))).first()[0] == 10_000_000_000
+    assert tuple(idle.deep_sleep_ratio(cut).first())[1:] == (60.0, 6.0, 10.0)
+    for metric in (idle.deep_sleep_ratio, idle.tiered_idle_score, scheduling.swapper_switch_count,
+                   scheduling.thread_run_stats, causes.cpu_wait_blame):
+        assert sorted(map(tuple, metric(cut).collect())) == sorted(map(tuple, metric(whole).collect())), metric.__name__
+
+
 def test_events_are_read_once_and_never_hashed_by_trace_alone(spark, trace):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
