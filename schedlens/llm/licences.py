@@ -49,6 +49,25 @@ SENTENCES = {
     "following disclaimer in the documentation and/or other materials provided with the distribution": "bsd_binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd_endorse",
+    "all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement": "bsd_advertise",
+    "you can redistribute it and/or modify it under the terms of the gnu lesser general public license as published by "
+    "the free software foundation": "lgpl_grant",
+    "either version 2.1 of the license, or (at your option) any later version": "lgpl21_version",
+    "this library is free software: you can redistribute it and/or modify it under the terms of the gnu lesser general "
+    "public license as published by the free software foundation, either version 3 of the license, or (at your "
+    "option) any later version": "lgpl3_grant",
+    "this program is free software: you can redistribute it and/or modify it under the terms of the gnu lesser general "
+    "public license as published by the free software foundation, either version 3 of the license, or (at your "
+    "option) any later version": "lgpl3_grant",
+    "this library is distributed in the hope that it will be useful, but without any warranty": "gpl_warranty",
+    "this program is free software: you can redistribute it and/or modify it under the terms of the gnu affero general "
+    "public license as published by the free software foundation, either version 3 of the license, or (at your "
+    "option) any later version": "agpl3_grant",
+    "permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies": "isc_grant",
+    "permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies": "isc_grant",
     "this source code form is subject to the terms of the mozilla public license, v. 2.0": "mpl2_ref",
     "licensed under cc by 4.0": "cc_by_ref",
     "licensed under cc by-sa 4.0": "cc_by_sa_ref",
@@ -57,21 +76,28 @@ SENTENCES = {
     "this is free and unencumbered software released into the public domain": "unlicense_ref",
     "all rights reserved": "all_rights_reserved",
 }
-#: Licence -> identifiers that must occur in this order.
+#: Licence -> identifiers that must occur in this order; others may lie between.
 RULES = (
-    ("MIT", ("mit_ref",)), ("MIT", ("mit_grant", "mit_notice")),
+    ("MIT", ("mit_ref",)), ("MIT", ("mit_grant", "mit_notice")), ("ISC", ("isc_grant",)),
     ("Apache-2.0", ("apache2_ref",)), ("Apache-2.0", ("apache2_header", "apache2_comply")),
     ("GPL-3.0", ("gpl3_ref",)), ("GPL-3.0", ("gpl3_grant", "gpl_warranty")),
     ("GPL-3.0", ("gpl_grant", "gpl3_version", "gpl_warranty")),
     ("GPL-2.0", ("gpl2_ref",)), ("GPL-2.0", ("gpl_grant", "gpl2_version", "gpl_warranty")),
-    ("BSD-3-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorse")),
-    # The same without the third clause before the next grant.
-    ("BSD-2-Clause", ("bsd_grant", "bsd_source", r"bsd_binary(?!( (?!bsd_grant)\S+)* bsd_endorse)")), ("MPL-2.0", ("mpl2_ref",)),
+    ("LGPL-2.1", ("lgpl_grant", "lgpl21_version", "gpl_warranty")), ("LGPL-3.0", ("lgpl3_grant", "gpl_warranty")),
+    ("AGPL-3.0", ("agpl3_grant", "gpl_warranty")), ("MPL-2.0", ("mpl2_ref",)),
     ("CC-BY-4.0", ("cc_by_ref",)), ("CC-BY-SA-4.0", ("cc_by_sa_ref",)), ("CC-BY-NC-4.0", ("cc_by_nc_ref",)),
-    ("Unlicense", ("unlicense_ref",)), ("all-rights-reserved", ("all_rights_reserved",)),
+    ("Unlicense", ("unlicense_ref",)),
 )
+#: The BSD licences begin alike; what comes next of these, before another grant, tells them apart.
+BSD_START = ("bsd_grant", "bsd_source", "bsd_binary")
+BSD_NEXT = {"BSD-2-Clause": None, "BSD-3-Clause": "bsd_endorse", "BSD-4-Clause": "bsd_advertise"}
+#: Reported only where no licence is found: most licence notices hold this sentence too.
+RESERVED = ("all-rights-reserved", "all_rights_reserved")
+#: One letter for every identifier, so that a document's identifiers are matched as a word.
+LETTERS = {name: chr(0x100 + i) for i, name in enumerate(dict.fromkeys(SENTENCES.values()))}
 #: Every known sentence holds one of these, so a text without any has no licence sentence.
-ANCHORS = ("licens", "permission", "copyright", "redistribut", "warranty", "public domain", "rights reserved")
+ANCHORS = ("licens", "permission", "copyright", "redistribut", "warranty", "public domain", "rights reserved",
+           "advertising materials")
 
 
 def _normalised(sentence: Column) -> Column:
@@ -94,6 +120,23 @@ def _sentences(text: Column) -> Column:
     return F.split(text, rf"(?<=[.:;])\s+(?=(?:{item})?[\p{{Lu}}(\"])|(?<=;)\s+|\n\s*\n")
 
 
+def _in_order(rule: tuple[str, ...]) -> str:
+    """Pattern for identifiers in order.  It never goes back, so its time grows with the text only."""
+    return "^" + "".join(f"[^{LETTERS[name]}]*+{LETTERS[name]}" for name in rule)
+
+
+def _patterns() -> dict[str, list[str]]:
+    found: dict[str, list[str]] = {}
+    for licence, rule in RULES:
+        found.setdefault(licence, []).append(_in_order(rule))
+    grant, source, binary = (LETTERS[name] for name in BSD_START)
+    tells = "".join(LETTERS[name] for name in BSD_NEXT.values() if name)
+    for licence, name in BSD_NEXT.items():
+        then = LETTERS[name] if name else f"(?:{grant}|$)"
+        found[licence] = [f"{grant}[^{grant}{source}]*+{source}[^{grant}{binary}]*+{binary}[^{grant}{tells}]*+{then}"]
+    return found
+
+
 def recognise_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Licences of every document; one result row per input row.
 
@@ -124,14 +167,22 @@ def recognise_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     x = x.withColumn("_lines", F.when(F.col("_t").isNotNull(), ids(F.flatten(
         F.transform(F.split("_t", "\n"), _sentences)))))
     x = x.withColumn("_wrapped", F.when(F.col("_t").isNotNull(), ids(_sentences(F.col("_t")))))
-    names: dict[str, Column] = {}
-    for licence, rule in RULES:
-        pattern = r"(^| )" + r"( \S+)* ".join(rule) + r"( |$)"
-        hit = F.array_join("_lines", " ").rlike(pattern) | F.array_join("_wrapped", " ").rlike(pattern)
-        names[licence] = names[licence] | hit if licence in names else hit
-    licences = F.array_sort(F.array_compact(F.array(*[F.when(hit, F.lit(n)) for n, hit in names.items()])))
+    letters = F.create_map(*[F.lit(x) for kv in LETTERS.items() for x in kv])
+    x = x.withColumns({f"{c}_word": F.array_join(F.transform(c, lambda s: F.try_element_at(letters, s)), "")
+                       for c in ("_lines", "_wrapped")})
+
+    def hit(patterns: list[str]) -> Column:
+        found = F.lit(False)
+        for p in patterns:
+            found = found | F.col("_lines_word").rlike(p) | F.col("_wrapped_word").rlike(p)
+        return found
+
+    licences = F.array_sort(F.array_compact(F.array(*[F.when(hit(p), F.lit(n)) for n, p in _patterns().items()])))
+    reserved = F.array_contains("_lines", RESERVED[1]) | F.array_contains("_wrapped", RESERVED[1])
     none = F.array().cast("array<string>")
     x = x.withColumn("licences", F.when(F.col("_t").isNotNull(), licences).otherwise(none))
+    x = x.withColumn("licences", F.when((F.size("licences") == 0) & reserved, F.array(F.lit(RESERVED[0])))
+                     .otherwise(F.col("licences")))
     longer = F.when(F.size("_lines") >= F.size("_wrapped"), F.col("_lines")).otherwise(F.col("_wrapped"))
     return x.select("doc_id", F.coalesce(longer, none).alias("sentence_ids"), "licences",
                     (F.col("_t").isNotNull() & (F.size("licences") == 0)).alias("unknown_terms"))

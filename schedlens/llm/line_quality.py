@@ -15,7 +15,7 @@ from schedlens.llm.common import WHITE_SPACE, documents, replaced, require, with
 
 SYMBOLS = "#*$%&|<>"
 #: What may close a line of prose, besides a letter after a long sentence.
-LINE_ENDS = r"[.!?:;,\"'”’»…)\]。！？]\s*$"
+LINE_ENDS = r"[.!?:;,\"'”’»…)\]。！？।॥؟۔؛،]\s*$"
 #: Characters from which on a line may be part of wrapped prose; menu entries are shorter.
 WRAPPED_LINE = 30
 #: Cell and link separators of menus, breadcrumbs and tables.
@@ -47,7 +47,7 @@ def _runs_on(lines: Column, i: Column) -> Column:
     """Whether line ``i`` of a paragraph is wrapped: its sentence goes on in the next line."""
     following = F.get(lines, i + 1)
     return (F.length(F.get(lines, i)) >= WRAPPED_LINE) & following.isNotNull() & (
-        following.rlike(r"^\s*\p{Ll}") | F.element_at(lines, -1).rlike(LINE_ENDS))
+        following.rlike(r"^\s*[\p{Ll}\p{Lo}]") | F.element_at(lines, -1).rlike(LINE_ENDS))
 
 
 def line_passes(line: Column, runs_on: Column, max_words_boilerplate: int = 20) -> Column:
@@ -70,8 +70,8 @@ def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
 
     Returns ``doc_id``, ``cleaned_text`` (the lines that passed, or were blank between
     them), the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
-    ``n_repeat_words`` and ``n_lines``, ``n_bad_lines``, ``left_share``, ``base_failed``
-    and ``kept``.  NULL and empty texts have no words and fail.  Other columns of
+    ``n_repeat_words``, the verdicts ``base_failed`` and ``kept``, and ``n_lines``,
+    ``n_bad_lines``, ``left_share``.  NULL and empty texts have no words and fail.  Other columns of
     ``docs`` are not read, so their names cannot clash.
     """
     require(docs, [doc_id, text])
@@ -109,7 +109,9 @@ def clean_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min
     x = x.withColumn("left_share", left.cast("double")).withColumn(
         "base_failed", (F.col("n_words") < min_words)
         | (F.col("n_repeat_words") > F.lit(max_repeated) * F.col("n_words")))
-    return x.withColumn("kept", ~F.col("base_failed") & (F.col("left_share") >= min_left))
+    kept = ~F.col("base_failed") & (F.col("left_share") >= min_left)
+    return x.select("doc_id", "cleaned_text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed", kept.alias("kept"), "n_lines", "n_bad_lines", "left_share")
 
 
 def line_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -143,11 +143,12 @@ def test_licence_rules(spark):
     mit = [k for k, v in licences.SENTENCES.items() if v in ("mit_grant", "mit_notice")]
     rows = [(1, "Some text\nReleased under the MIT License."), (2, f"/* {mit[0]}:\n\n{mit[1]}. */"), (3, f"{mit[1]}.\n\n{mit[0]}:"),
             (4, "You need a license to fish."), (5, None), (6, ""),
-            (7, "Licensed under CC BY-NC 4.0.\nAll rights reserved.\nLicensed under CC BY-NC 4.0.")]
+            (7, "Licensed under CC BY-NC 4.0.\nAll rights reserved.\nLicensed under CC BY-NC 4.0."),
+            (8, "Copyright 2020 Example Inc.\nAll rights reserved.")]
     got = {r.doc_id: (r.licences, r.unknown_terms) for r in licences.recognise_licences(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: (["MIT"], False), 2: (["MIT"], False), 3: ([], True), 4: ([], True), 5: ([], False), 6: ([], False),
-                   7: (["CC-BY-NC-4.0", "all-rights-reserved"], False)}
+                   7: (["CC-BY-NC-4.0"], False), 8: (["all-rights-reserved"], False)}
 
 
 def test_wrapped_prose_is_kept(spark):
@@ -185,6 +186,15 @@ NOTICES["GPL-3.0"] = [p.replace("software; you", "software: you").replace("Found
                       for p in NOTICES["GPL-2.0"]]
 NOTICES["BSD-3-Clause"] = [*NOTICES["BSD-2-Clause"], """3. Neither the name of Example Inc. nor the names of its contributors may
 be used to endorse or promote products derived from this software without specific prior written permission."""]
+NOTICES["BSD-4-Clause"] = [*NOTICES["BSD-2-Clause"], """3. All advertising materials mentioning features or use of this software
+must display the following acknowledgement: This product includes software developed by Example Inc.""",
+                           NOTICES["BSD-3-Clause"][-1].replace("3.", "4.")]
+NOTICES["LGPL-2.1"] = [p.replace("program", "library").replace("GNU\nGeneral", "GNU\nLesser General").replace("version 2 ", "version 2.1 ")
+                       for p in NOTICES["GPL-2.0"]]
+NOTICES["LGPL-3.0"] = [p.replace("GNU\nGeneral", "GNU\nLesser General") for p in NOTICES["GPL-3.0"]]
+NOTICES["AGPL-3.0"] = [p.replace("GNU\nGeneral", "GNU\nAffero General") for p in NOTICES["GPL-3.0"]]
+NOTICES["ISC"] = ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""]
 
 
 def test_licence_notices_in_any_layout(spark):
@@ -203,6 +213,29 @@ def test_licence_notices_in_any_layout(spark):
     assert got == {f"{n}, {how}": [n] for n, how, _ in rows}
 
 
+def test_licence_texts_of_any_length(spark):
+    known = "Licensed under CC BY 4.0.\n"
+    grant = " ".join(NOTICES["MIT"][0].split())
+    several = "\n\n".join("\n\n".join(NOTICES[n]) for n in ("BSD-4-Clause", "BSD-2-Clause", "BSD-3-Clause"))
+    rows = [(1, f"{grant}\n\n" + known * 100_000), (2, known * 100_000 + "\n\n".join(NOTICES["BSD-3-Clause"])),
+            (3, "Copyright 2020 Example Inc. All rights reserved.\n\n" + several), (4, f"{grant}\n\n" * 3000)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, licences string")
+    got = {r.doc_id: r.licences for r in licences.recognise_licences(docs).collect()}
+    assert got == {1: ["CC-BY-4.0"], 2: ["BSD-3-Clause", "CC-BY-4.0"],
+                   3: ["BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"], 4: []}
+
+
+def test_lines_of_clean_prose_in_other_scripts_are_kept(spark):
+    """Short sentences, made up for the test, one a line or wrapped, in scripts without capitals."""
+    texts = {"hi": "आज सुबह बारिश {} बार हुई और सड़कें भीग गईं।", "ar": "هل ذهب الأولاد إلى المدرسة {} مرة هذا الصباح؟",
+             "ur": "آج صبح بارش {} بار ہوئی اور سڑکیں بھیگ گئیں۔", "en": "It rained {} times this morning and roads got wet."}
+    rows = [(lang, "\n".join(t.format(i) for i in range(20))) for lang, t in texts.items()]
+    rows += [(f"{lang} wrapped", textwrap.fill(t.replace("\n", " "), 50)) for lang, t in rows]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    got = {r.doc_id: (r.kept, r.n_bad_lines) for r in line_quality.clean_lines(docs, max_repeated=1.0).collect()}
+    assert got == {name: (True, 0) for name, _ in rows}
+
+
 def test_packing_round_trip(docs, texts, ranks):
     rows = packing.pack_documents(docs, ranks, size=64).collect()
     by_doc, by_sequence = collections.defaultdict(list), collections.defaultdict(list)
