@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,25 +15,54 @@ from schedlens.sources.tables import shared_dir
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+#: Folders written by :func:`keep` and :func:`place` in this process.
+_made: set[str] = set()
+
+
+def keep(df: DataFrame, name: str, batch_bytes: int | None = None) -> DataFrame:
     """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
 
     Cuts the lineage, so a lost executor costs a re-read and never a recomputation of
-    the steps before.  Where no checkpoint folder is set, a local session gets a
-    temporary one; a cluster must name one.
+    the steps before.  ``batch_bytes`` bounds the batches that Python functions get meanwhile.
     """
     spark = df.sparkSession
-    if not spark.conf.get("spark.checkpoint.dir", None) and is_single_machine(spark):
-        path = f"{tempfile.mkdtemp(prefix='schedlens-')}/{name}-{uuid.uuid4().hex[:12]}"
-    else:
-        path = shared_dir(spark, name)
-    df.write.parquet(path)
+    path = shared_dir(spark, name)
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(size)
+    if batch_bytes:
+        spark.conf.set(size, str(batch_bytes))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(size, before)
+    _made.add(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+def forget(*tables: DataFrame) -> None:
+    """Delete tables that :func:`keep` wrote in this process and nothing reads any more."""
+    for df in tables:
+        spark = df.sparkSession
+        for file in df.inputFiles()[:1]:
+            for path in [p for p in _made if f"/{p.split('://', 1)[-1].strip('/')}/" in unquote(file)]:
+                folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+                _made.discard(path)
+
+
+def place(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like :func:`keep`, with the rows dealt out by ``key``: a join on it moves only the other side.
+
+    Join with ``other.hint("shuffle_hash")``, so that the rows are not sorted either.
+    """
+    spark = df.sparkSession
+    ways = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table, path = f"{name}_{uuid.uuid4().hex}", shared_dir(spark, name)
+    df.repartition(ways, key).write.bucketBy(ways, key).option("path", path).saveAsTable(table)
+    _made.add(path)
+    placed = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only the catalog's entry goes; the files stay
+    return placed
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:

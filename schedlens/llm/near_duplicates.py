@@ -33,6 +33,8 @@ from schedlens.llm.components import connected_components
 EXTRA = 0.04
 #: Candidates per prefix entry from which a document's prefix is lengthened, once for each.
 COSTLY = (16, 256)
+#: Text that a Python worker holds at once; its n-grams take several times as much.
+BATCH_BYTES = 4 << 20
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -138,7 +140,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     texts are equal.  Other columns are not read.
     """
     require(docs, [doc_id, text])
-    rows = keep(_summaries(docs, doc_id, text, words, percent), "ngram-summaries")
+    rows = keep(_summaries(docs, doc_id, text, words, percent), "ngram-summaries", BATCH_BYTES)
     same = ["n", "one", "two"]
     distinct = keep(rows.filter("n > 0").groupBy(*same).agg(
         F.min("doc_id").alias("id"), F.first("prefix").alias("prefix")), "distinct-sets")
@@ -156,7 +158,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
     texts = join_measured(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("_t")),
                           keep(chosen, "candidates"), ["id"], "left_semi")
-    sets = keep(texts.select("id", whole("_t").alias("grams")).dropDuplicates(["id"]), "candidate-sets")
+    sets = keep(texts.select("id", whole("_t").alias("grams")).dropDuplicates(["id"]), "candidate-sets", BATCH_BYTES)
     parts = connected_components(_links(sets, percent))
     classes = distinct.select(*same, "id").join(parts, "id", "left").select(
         *same, F.coalesce("component", "id").alias("component_id"))

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedlens.llm.common import documents, join_measured, keep, require
+from schedlens.llm.common import documents, forget, join_measured, keep, place, require
 
 _GRAM = 32
 #: Windows hashed at once; longer texts are read in such pieces.
@@ -130,7 +130,10 @@ def _last_digits(width: int):
 
 
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
-    """``id, a, b``: byte ranges made of windows that started earlier (``docs``: ``id, raw``)."""
+    """``id, a, b``: byte ranges made of windows that started earlier.
+
+    ``docs`` (``id, raw``) come from a table placed by ``id``, so its texts never move again.
+    """
     stretches = docs.filter(F.octet_length("raw") >= width).mapInPandas(
         _first_digits(width), "id long, gram long, whole long, lo int, hi int, at int")
     twice = keep(stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("gram"), "grams")
@@ -138,28 +141,33 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     firsts = keep(rows.groupBy("gram", "whole").agg(F.min(F.struct("id", "lo", "hi", "at")).alias("f"),
                                                     F.count(F.lit(1)).alias("n")), "first-stretches")
     again = join_measured(rows, firsts.filter("n > 1").select("gram", "whole", "f"), ["gram", "whole"], "inner")
-    again = again.filter("id <> f.id OR lo <> f.lo").select("id", F.col("lo").alias("a"), (F.col("hi") + width).alias("b"))
+    again = keep(again.filter("id <> f.id OR lo <> f.lo").select(
+        "id", F.col("lo").alias("a"), (F.col("hi") + width).alias("b")), "repeated-stretches")
     partly = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("gram")
     open_ = keep(firsts.join(partly, "gram", "left_semi").select("f.*").groupBy("id").agg(
         F.collect_list(F.struct("lo", "hi", "at")).alias("open")), "open-stretches")
-    quarters = keep(join_measured(docs, open_, ["id"], "inner", 40 + 40 * F.size("open")).select(
-        "id", "raw", "open").mapInPandas(
+    forget(twice, rows, firsts)
+    quarters = keep(docs.join(open_.hint("shuffle_hash"), ["id"], "inner").select("id", "raw", "open").mapInPandas(
         _last_digits(width), "id long, core long, whole long, first int, last int, windows array<long>"), "quarters")
     seen = keep(quarters.groupBy("core", "whole").agg(F.min(F.struct("id", "first")).alias("f"), F.count(F.lit(1)).alias("n"))
                 .filter("n > 1").select("core", "whole", "f"), "first-quarters")
     mixed = keep(quarters.groupBy("core").agg(F.min("whole").alias("p"), F.max("whole").alias("q"))
                  .filter("p <> q").select("core"), "mixed-quarters")
-    quarters = join_measured(quarters, seen, ["core", "whole"], "left")
+    joined = join_measured(quarters, seen, ["core", "whole"], "left")
     copied = F.coalesce((F.col("id") != F.col("f.id")) | (F.col("first") != F.col("f.first")), F.lit(False))
-    again = again.unionByName(quarters.filter(copied).select(
-        "id", F.col("first").alias("a"), (F.col("last") + width).alias("b")))
-    windows = join_measured(quarters.filter(~copied), mixed, ["core"], "left_semi").select(
-        "id", "first", F.posexplode("windows").alias("i", "w")).select("id", (F.col("first") + F.col("i")).alias("p"), "w")
+    quarters_again = keep(joined.filter(copied).select(
+        "id", F.col("first").alias("a"), (F.col("last") + width).alias("b")), "repeated-quarters")
+    windows = join_measured(joined.filter(~copied), mixed, ["core"], "left_semi").select(
+        "id", "core", "first", F.posexplode("windows").alias("i", "w")).select(
+        "id", "core", (F.col("first") + F.col("i")).alias("p"), "w")
     windows = keep(windows, "exploded-windows")
-    earliest = windows.groupBy("w").agg(F.min(F.struct("id", "p")).alias("f"), F.count(F.lit(1)).alias("_n"))
-    late = join_measured(windows, keep(earliest.filter("_n > 1").select("w", "f"), "repeated-windows"), ["w"], "inner")
+    forget(open_, quarters, seen, mixed)
+    # Two hashes of each window, its own and that of its quarter's core, must both agree.
+    key = ["core", "w"]
+    earliest = windows.groupBy(*key).agg(F.min(F.struct("id", "p")).alias("f"), F.count(F.lit(1)).alias("_n"))
+    late = join_measured(windows, keep(earliest.filter("_n > 1").select(*key, "f"), "repeated-windows"), key, "inner")
     late = late.filter("id <> f.id OR p <> f.p").select("id", F.col("p").alias("a"), (F.col("p") + width).alias("b"))
-    return again.unionByName(late)
+    return again.unionByName(quarters_again).unionByName(late)
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
@@ -188,13 +196,14 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
     """
     require(docs, [doc_id, text])
     x = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("raw"))
+    x = place(x, "id", "texts")
     # Whole texts seen before are settled at once; they hold most of what repeats.
     digests = keep(x.select("id", F.unhex(F.sha2("raw", 256)).alias("sha"), F.octet_length("raw").alias("n"))
                    .filter(F.col("n") >= width), "digests")
     first = keep(digests.groupBy("sha").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("_n"))
                  .filter("_n > 1").select("sha", "first"), "first-texts")
     copies = keep(join_measured(digests, first, ["sha"], "inner").filter("id <> first").select("id", "n"), "copies")
-    others = join_measured(x, copies.select("id"), ["id"], "left_anti")
+    others = x.join(copies.select("id").hint("shuffle_hash"), ["id"], "left_anti")
     all_ = F.array(F.struct(F.lit(0).alias("a"), F.col("n").alias("b")))
     spans = keep(_merged(repeated_windows(others, width)).unionByName(copies.select("id", all_.alias("spans"))), "spans")
 
@@ -212,7 +221,7 @@ def remove_repeats(docs: DataFrame, width: int = 100, doc_id: str = "doc_id", te
             out.append(b"".join([*kept, data[at:]]))
         return pd.Series(out, dtype=object)
 
-    x = join_measured(x, spans, ["id"], "left", 40 + 24 * F.size("spans"))
+    x = x.join(spans.hint("shuffle_hash"), ["id"], "left")
     cut = rest(F.when(F.col("spans").isNotNull(), F.col("raw")), F.col("spans"))
     x = x.withColumn("kept_bytes", F.coalesce(cut, F.col("raw")))
     n = F.octet_length("raw").cast("long")
