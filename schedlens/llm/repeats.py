@@ -129,6 +129,11 @@ def _last_digits(width: int):
     return rows
 
 
+def _looked_up(rows: DataFrame, found: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join with a table that grows with the texts: both sides are dealt by key, neither is sorted."""
+    return rows.join(found.hint("shuffle_hash"), keys, how)
+
+
 def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """``id, a, b``: byte ranges made of windows that started earlier.
 
@@ -137,10 +142,10 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     stretches = docs.filter(F.octet_length("raw") >= width).mapInPandas(
         _first_digits(width), "id long, gram long, whole long, lo int, hi int, at int")
     twice = keep(stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("gram"), "grams")
-    rows = keep(join_measured(stretches, twice, ["gram"], "left_semi"), "stretches")
+    rows = keep(_looked_up(stretches, twice, ["gram"], "left_semi"), "stretches")
     firsts = keep(rows.groupBy("gram", "whole").agg(F.min(F.struct("id", "lo", "hi", "at")).alias("f"),
                                                     F.count(F.lit(1)).alias("n")), "first-stretches")
-    again = join_measured(rows, firsts.filter("n > 1").select("gram", "whole", "f"), ["gram", "whole"], "inner")
+    again = _looked_up(rows, firsts.filter("n > 1").select("gram", "whole", "f"), ["gram", "whole"], "inner")
     again = keep(again.filter("id <> f.id OR lo <> f.lo").select(
         "id", F.col("lo").alias("a"), (F.col("hi") + width).alias("b")), "repeated-stretches")
     partly = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("gram")
@@ -153,11 +158,11 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                 .filter("n > 1").select("core", "whole", "f"), "first-quarters")
     mixed = keep(quarters.groupBy("core").agg(F.min("whole").alias("p"), F.max("whole").alias("q"))
                  .filter("p <> q").select("core"), "mixed-quarters")
-    joined = join_measured(quarters, seen, ["core", "whole"], "left")
+    joined = _looked_up(quarters, seen, ["core", "whole"], "left")
     copied = F.coalesce((F.col("id") != F.col("f.id")) | (F.col("first") != F.col("f.first")), F.lit(False))
     quarters_again = keep(joined.filter(copied).select(
         "id", F.col("first").alias("a"), (F.col("last") + width).alias("b")), "repeated-quarters")
-    windows = join_measured(joined.filter(~copied), mixed, ["core"], "left_semi").select(
+    windows = _looked_up(joined.filter(~copied), mixed, ["core"], "left_semi").select(
         "id", "core", "first", F.posexplode("windows").alias("i", "w")).select(
         "id", "core", (F.col("first") + F.col("i")).alias("p"), "w")
     windows = keep(windows, "exploded-windows")
@@ -165,7 +170,7 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     # Two hashes of each window, its own and that of its quarter's core, must both agree.
     key = ["core", "w"]
     earliest = windows.groupBy(*key).agg(F.min(F.struct("id", "p")).alias("f"), F.count(F.lit(1)).alias("_n"))
-    late = join_measured(windows, keep(earliest.filter("_n > 1").select(*key, "f"), "repeated-windows"), key, "inner")
+    late = _looked_up(windows, keep(earliest.filter("_n > 1").select(*key, "f"), "repeated-windows"), key, "inner")
     late = late.filter("id <> f.id OR p <> f.p").select("id", F.col("p").alias("a"), (F.col("p") + width).alias("b"))
     return again.unionByName(quarters_again).unionByName(late)
 
