@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from schedlens.operators.traces import with_shared_events
 from schedlens.plans import (causes, compare, criticalpath, frequency, idle, power, profiling, scheduling, scoring,
                              tuning, wakechains)
 from schedlens.sources.tables import load_traces, run_sql, shared_dir, write_result
@@ -321,8 +322,9 @@ def battery_drain_model(spark: SparkSession, path: str) -> DataFrame:
 
 def scheduler_comparison_report(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Catalog, score every trace once (checkpointed), then write the comparison report."""
-    measures, catalog = _compare(spark, path, compare.MEASURES)
-    measures, catalog = measures.checkpoint(), catalog.checkpoint()
+    t = with_shared_events(_t(spark, path))
+    measures = compare.trace_measures(t, ("score", "mhz", "idle_pct", "drops", "drain")).checkpoint()
+    catalog = compare.catalog_of(t).checkpoint()
     out = out or shared_dir(spark, "scheduler_report")
     write_result(compare.scheduler_comparison_report(measures, catalog), out)
     return spark.read.parquet(out)

@@ -52,27 +52,36 @@ def trace_bounds(t: TraceTables) -> DataFrame:
 STATE_JOIN_SALTS = 16
 
 
-def event_states(t: TraceTables, names: Sequence[str], salts: int = STATE_JOIN_SALTS) -> DataFrame:
+def event_states(t: TraceTables, names: Sequence[str], salts: int = STATE_JOIN_SALTS, how: str = "inner") -> DataFrame:
     """Events named ``names`` with the integer ``state`` argument of their argument set.
 
-    An inner equi-join on ``(trace_id, arg_set_id)``: events without a ``state``
-    argument are skipped, and many events may share one argument set.  Each
+    An equi-join on ``(trace_id, arg_set_id)``: events without a ``state`` argument are
+    skipped unless ``how`` is ``left``, and many events may share one argument set.  Each
     event takes a salt from a hash of its id (the same on every retry) and each
     ``state`` row is copied once per salt; the few distinct state payloads make
     the copies cheap while a hot argument set is split ``salts`` ways.
     """
+    if t.state_events is not None:
+        return t.state_events.filter(F.col("name").isin(list(names)) & F.col("state").isNotNull())
     ev = (t.table("ftrace_event").filter(F.col("name").isin(list(names)))
           .select("trace_id", "id", "ts", "cpu", "name", "arg_set_id",
                   F.pmod(F.xxhash64("trace_id", "id"), F.lit(salts)).cast("int").alias("_salt")))
     st = (t.table("args").filter((F.col("key") == "state") & F.col("int_value").isNotNull())
           .select("trace_id", "arg_set_id", F.col("int_value").alias("state"),
                   F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")))
-    return ev.join(st, ["trace_id", "arg_set_id", "_salt"]).drop("_salt")
+    return ev.join(st, ["trace_id", "arg_set_id", "_salt"], how).drop("_salt")
+
+
+def with_shared_events(t: TraceTables) -> TraceTables:
+    """``t`` with its bounds and its frequency and idle events stored once, for many metrics to read."""
+    bounds = trace_bounds(t).checkpoint()
+    return t.with_tables(bounds=bounds, state_events=event_states(t, [FREQ_EVENT, IDLE_EVENT], how="left").checkpoint())
 
 
 def event_cpus(t: TraceTables, names: Sequence[str] = (FREQ_EVENT, IDLE_EVENT)) -> DataFrame:
-    """``trace_id, cpu_count``: distinct CPUs with any event named ``names``."""
-    return (t.table("ftrace_event").filter(F.col("name").isin(list(names)))
+    """``trace_id, cpu_count``: distinct CPUs with any frequency or idle event named in ``names``."""
+    events = t.table("ftrace_event") if t.state_events is None else t.state_events
+    return (events.filter(F.col("name").isin(list(names)))
             .groupBy("trace_id").agg(F.count_distinct("cpu").alias("cpu_count")))
 
 
@@ -211,7 +220,7 @@ def profiled(t: TraceTables, profile: str = "cpu") -> TraceTables:
     if t.frames is not None:
         cut["frames"] = started_within(t.frames, bounds, keep_end=True).withColumn(
             "dur", F.when(~past, F.col("dur"))).drop("_cut")
-    return t.with_tables(ftrace_event=events, bounds=bounds, **cut)
+    return t.with_tables(ftrace_event=events, bounds=bounds, state_events=None, **cut)
 
 
 # DuckDB SQL fragments (common table expressions) used by the DuckDB statements of

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from schedlens.model import TraceTables
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS
+from schedlens.operators.traces import with_shared_events
 from schedlens.plans import frequency, idle, power, scheduling
 from schedlens.sources.catalog import TRACE_CATALOG_SQL
 from schedlens.sources.store import replace_by_key
@@ -110,7 +111,11 @@ def to_long(df: DataFrame, metric: str, mode: str) -> DataFrame:
 
 def score_traces(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS,
                  metrics: dict[str, tuple[Metric, tuple[str, ...]]] | None = None) -> DataFrame:
-    """Every metric column of every trace in both modes, as long rows."""
+    """Every metric column of every trace in both modes, as long rows.
+
+    The events that most metrics are made of are joined with their states and stored once.
+    """
+    t = with_shared_events(t)
     parts = [to_long(fn(t, mode, bucket_ns), name, mode)
              for name, (fn, modes) in (metrics or METRICS).items() for mode in modes]
     out = parts[0]
