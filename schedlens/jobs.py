@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schedlens.operators.traces import with_shared_events
 from schedlens.plans import (causes, compare, criticalpath, frequency, idle, power, profiling, scheduling, scoring,
-                             tuning, wakechains)
+                             switching, tuning, wakechains)
 from schedlens.sources.tables import load_traces, run_sql, shared_dir, write_result
 
 # Bucket width used to exercise cross-bucket state carry on long traces: 50 ms.
@@ -219,6 +219,18 @@ def sleep_interruptions(spark: SparkSession, path: str) -> DataFrame:
     return causes.sleep_interruptions(_t(spark, path))
 
 
+def audit_capture_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return switching.audit_capture_gaps(_t(spark, path))
+
+
+def preemption_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return switching.preemption_pairs(_t(spark, path))
+
+
+def size_thread_slices(spark: SparkSession, path: str) -> DataFrame:
+    return switching.size_thread_slices(_t(spark, path))
+
+
 def critical_path_of_slow_frames(spark: SparkSession, path: str) -> DataFrame:
     return criticalpath.critical_path_of_slow_frames(_t(spark, path))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from schedlens.model import SCHEMAS
 from schedlens.operators.traces import profiled
-from schedlens.plans import causes, compare, frequency, idle, power, scheduling
+from schedlens.plans import causes, compare, frequency, idle, power, scheduling, switching
 
 TABLES = ("ftrace_event", "args", "sched_slice", "thread", "thread_group", "counter_track", "counter")
 
@@ -56,6 +56,8 @@ PLAIN = [
     (causes.cpu_wait_blame, [(101, 0, 1, 15.0, 15.0), (101, 102, 1, 10.0, 10.0), (102, 0, 2, 35.0, 20.0), (201, 0, 1, 30.0, 30.0)]),
     (causes.thread_cpu_cycles, [(101, 2260e6, 0, 2587.445, 2587445 / 2260), (102, 4160e6, 0, 3368.885, 3368885 / 4160),
                                 (201, 1370e6, 390e6, 1767.43, 1803.5)]),
+    (switching.preemption_pairs, [(102, 101, 1, 0, 1, 1190.0)]),
+    (switching.size_thread_slices, [(101, 3, 0, 986.0, 990.0), (102, 1, 1, 3170.0, 3170.0), (201, 2, 0, 974.1, 980.0)]),
     (scheduling.wakeup_latency, [(101, 2, 12.5, 14.95, 15.0), (102, 2, 17.5, 19.95, 20.0), (201, 1, 30.0, 30.0, 30.0)]),
 ]
 
@@ -84,6 +86,14 @@ def test_metrics_over_a_capture_profile_use_its_bounds(trace):
     assert tuple(row)[1:] == pytest.approx((round(mean), 300, 1804, 18.0, 10.0))
 
 
+def test_a_lost_switch_is_one_gap(trace):
+    whole = switching.audit_capture_gaps(trace).filter("cpu = 0").first()
+    assert (whole.switches, whole.gaps, whole.first_gap_ts, whole.silent_end_ms) == (9, 0, None, 500.0)
+    cut = trace.with_tables(ftrace_event=trace.ftrace_event.filter("NOT (name = 'sched_switch' AND ts = 4200000000)"))
+    lossy = switching.audit_capture_gaps(cut).filter("cpu = 0").first()
+    assert (lossy.switches, lossy.gaps, lossy.gap_ms, lossy.first_gap_ts) == (8, 1, 1980.0, 3_010_000_000)
+
+
 def test_nothing_after_the_cut_reaches_a_metric_over_a_profile(spark, trace):
     late = {"ftrace_event": "ts >= 9000000000", "counter": "ts >= 9000000000", "sched_slice": "ts >= 8000000000"}
     later = trace.with_tables(**{n: trace.table(n).unionByName(
