@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from schedlens.operators.traces import with_shared_events
-from schedlens.plans import (causes, compare, criticalpath, frequency, idle, power, profiling, scheduling, scoring,
-                             switching, tuning, wakechains)
+from schedlens.plans import (causes, compare, controls, criticalpath, dependencies, frequency, idle, power, profiling,
+                             scheduling, scoring, switching, tuning, wakechains)
 from schedlens.sources.tables import load_traces, run_sql, shared_dir, write_result
 
 # Bucket width used to exercise cross-bucket state carry on long traces: 50 ms.
@@ -359,6 +359,14 @@ def profile_shift_by_variant(spark: SparkSession, path: str) -> DataFrame:
     return tuning.profile_shift_by_variant(_t(spark, path))
 
 
+def check_run_controls(spark: SparkSession, path: str) -> DataFrame:
+    return controls.check_run_controls(_t(spark, path))
+
+
+def realtime_dependencies(spark: SparkSession, path: str) -> DataFrame:
+    return dependencies.realtime_dependencies(_t(spark, path))
+
+
 # Result tables.
 
 def score_traces_to_table(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
@@ -375,6 +383,11 @@ def variant_metric_summary(spark: SparkSession, path: str) -> DataFrame:
                                           compare.catalog_of(t))
 
 
+def metric_changes(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return scoring.metric_changes(scoring.score_traces(t).checkpoint(), compare.catalog_of(t))
+
+
 # Streaming and ingestion.
 
 def stream_event_ingest(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:

@@ -128,7 +128,7 @@ SELECT mc.trace_id, mc.workload, mc.duration_sec, md.median_sec,
 FROM mc JOIN md USING (workload)"""
 
 # DuckDB SQL for the battery drain of every trace with charge samples, in µAh per hour.
-_BATTERY_DRAIN_SQL = """
+BATTERY_DRAIN_SQL = """
 ch AS (SELECT DISTINCT c.trace_id, c.id, c.ts, c.value FROM counter c
        JOIN counter_track t ON t.trace_id = c.trace_id AND t.id = c.track_id
        WHERE t.name = 'batt.charge_uah'),
@@ -142,7 +142,7 @@ dr AS (SELECT trace_id, CASE WHEN n < 2 OR t1 = t0 THEN NULL
        FROM cnt JOIN fv USING (trace_id) JOIN lv USING (trace_id))"""
 
 # DuckDB SQL stating battery drain per trace and its per-workload correlation with the weighted score.
-BATTERY_CORRELATION_SQL = f"""WITH {_COMPARE_INPUTS_SQL}, {_BATTERY_DRAIN_SQL},
+BATTERY_CORRELATION_SQL = f"""WITH {_COMPARE_INPUTS_SQL}, {BATTERY_DRAIN_SQL},
 x AS (SELECT dr.trace_id, mc.workload, dr.drain AS drain_uah_per_hour, mc.score
       FROM dr JOIN mc USING (trace_id)),
 cw AS (SELECT workload,
@@ -157,7 +157,7 @@ FROM x LEFT JOIN cw USING (workload)"""
 # DuckDB SQL stating the end-to-end comparison: run averages and grade of the weighted
 # score, improvement over 'cfs', frequency, idle and drop means with the winner,
 # flagged runs and mean battery drain per workload and variant.
-SCHEDULER_COMPARISON_REPORT_SQL = f"""WITH {_COMPARE_INPUTS_SQL}, {_BATTERY_DRAIN_SQL},
+SCHEDULER_COMPARISON_REPORT_SQL = f"""WITH {_COMPARE_INPUTS_SQL}, {BATTERY_DRAIN_SQL},
 a AS (SELECT workload, variant, count(score) AS runs, avg(score) AS mean FROM mc
       WHERE variant IS NOT NULL AND score IS NOT NULL GROUP BY workload, variant),
 base AS (SELECT workload, mean AS base_mean FROM a WHERE variant = 'cfs'),

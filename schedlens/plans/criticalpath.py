@@ -9,6 +9,8 @@ thread.  The steps of all frames are then listed by doubling: each round adds th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +25,17 @@ _FIRST = 1 << 61
 OVERLAP_BUCKET_NS = 10_000_000
 
 
-def wakings(t: TraceTables) -> DataFrame:
+def wakings(t: TraceTables, also: Sequence[str] = ()) -> DataFrame:
     """``trace_id, id, ts, tid, waker``: each waking, the woken thread and the thread that woke it.
 
-    ``waker`` is NULL where an interrupt or the idle thread did, or nobody is known.
+    ``waker`` is NULL where an interrupt or the idle thread did, or nobody is known.  ``also``
+    names further integer arguments of the waking to return.
     """
-    wk = unique_rows(event_payload(t, WAKING_EVENT, int_keys=("pid",))).filter("pid IS NOT NULL")
+    wk = unique_rows(event_payload(t, WAKING_EVENT, int_keys=("pid", *also))).filter("pid IS NOT NULL")
     by = unique_rows(t.table("waker")).filter("NOT in_interrupt AND waker_tid <> 0").select(
         "trace_id", "id", F.col("waker_tid").alias("waker"))
-    return wk.join(by, ["trace_id", "id"], "left").select("trace_id", "id", "ts", F.col("pid").alias("tid"), "waker")
+    return wk.join(by, ["trace_id", "id"], "left").select(
+        "trace_id", "id", "ts", F.col("pid").alias("tid"), "waker", *also)
 
 
 def slow_frames(t: TraceTables, budget_ns: int = FRAME_BUDGET_NS) -> DataFrame:

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from schedlens.functions.statistics import welch_p_value
 from schedlens.model import TraceTables
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS
 from schedlens.operators.traces import with_shared_events
 from schedlens.plans import frequency, idle, power, scheduling
+from schedlens.plans.compare import BASELINE_VARIANT
 from schedlens.sources.catalog import TRACE_CATALOG_SQL
 from schedlens.sources.store import replace_by_key
 
@@ -96,6 +98,24 @@ FROM r JOIN cat USING (trace_id)
 WHERE cat.workload IS NOT NULL AND cat.variant IS NOT NULL
 GROUP BY cat.workload, cat.variant, r.metric, r.mode, r.column_name"""
 
+# DuckDB SQL stating each metric's difference from 'cfs' and its p-value.  The tail of Student's
+# distribution is the integral of a power of the sine, taken by Simpson's rule.
+METRIC_CHANGES_SQL = f"""WITH s AS (SELECT *, CASE WHEN min < max THEN stddev ** 2 ELSE 0 END / nullif(runs, 0) AS err
+           FROM ({VARIANT_METRIC_SUMMARY_SQL})),
+j AS (SELECT v.*, b.runs AS baseline_runs, b.mean AS baseline_mean, b.err AS base_err,
+             CASE WHEN v.runs > 1 AND b.runs > 1 AND v.err + b.err > 0 THEN v.err + b.err END AS e
+      FROM s v JOIN s b USING (workload, metric, mode, column_name) WHERE v.variant <> 'cfs' AND b.variant = 'cfs'),
+d AS (SELECT *, 1 / ((err / e) ** 2 / (runs - 1) + (base_err / e) ** 2 / (baseline_runs - 1)) AS df,
+             abs(mean - baseline_mean) / sqrt(e) AS t FROM j),
+a AS (SELECT *, atan2(sqrt(df), t) AS phi FROM d),
+i AS (SELECT workload, variant, metric, mode, column_name,
+             sum(CASE WHEN k IN (0, 2000) THEN 1 WHEN k % 2 = 1 THEN 4 ELSE 2 END / 6000.0
+                 * 4 * phi * (k / 2000.0) ** 3 * sin(phi * (k / 2000.0) ** 4) ** (df - 1)) AS area
+      FROM a, range(2001) g(k) WHERE e IS NOT NULL GROUP BY ALL)
+SELECT a.workload, a.variant, a.metric, a.mode, a.column_name, runs, baseline_runs, mean, baseline_mean,
+       CASE WHEN area IS NOT NULL THEN least(1, 2 * area * exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(pi())) END AS p_value
+FROM a LEFT JOIN i USING (workload, variant, metric, mode, column_name)"""
+
 # DuckDB SQL stating the final incremental results: the results table for the listed traces.
 INCREMENTAL_TRACE_SCORING_SQL = f"""SELECT * FROM ({SCORE_TRACES_SQL})
 WHERE trace_id IN (SELECT trace_id FROM trace_files)"""
@@ -162,3 +182,21 @@ def variant_metric_summary(results: DataFrame, catalog: DataFrame) -> DataFrame:
     return results.join(cat, "trace_id").groupBy("workload", "variant", "metric", "mode", "column_name").agg(
         F.count("value").alias("runs"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"), F.max("value").alias("max"))
+
+
+def metric_changes(results: DataFrame, catalog: DataFrame, baseline: str = BASELINE_VARIANT) -> DataFrame:
+    """Whether each metric's difference from the baseline scheduler exceeds the noise between runs.
+
+    ``p_value`` is that of Welch's t-test.  It is NULL where a side has fewer than two values or
+    neither side varies.
+    """
+    # Rounding can give equal values a variance, so it counts only where the values differ.
+    spread = F.when(F.col("min") < F.col("max"), F.col("stddev") * F.col("stddev")).otherwise(0.0)
+    s = variant_metric_summary(results, catalog).withColumn("_var", spread)
+    usual = F.max(F.when(F.col("variant") == baseline, F.struct("runs", "mean", "_var"))).over(
+        Window.partitionBy("workload", "metric", "mode", "column_name"))
+    s = s.withColumn("_base", usual).filter((F.col("variant") != baseline) & F.col("_base").isNotNull())
+    return s.select("workload", "variant", "metric", "mode", "column_name", "runs",
+                    F.col("_base.runs").alias("baseline_runs"), "mean", F.col("_base.mean").alias("baseline_mean"),
+                    welch_p_value(F.col("mean"), F.col("_var"), F.col("runs"),
+                                  F.col("_base.mean"), F.col("_base._var"), F.col("_base.runs")).alias("p_value"))
