@@ -80,13 +80,14 @@ def _pieces(raw: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _first_digits(width: int):
+    """Each stretch's digits, its start ``lo`` and, in one number, how far ``hi`` and ``at`` lie behind it."""
     def rows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             held, size = [], 0
             for doc, raw in zip(part["id"], part["raw"]):
                 for start, piece in _pieces(np.frombuffer(raw or b"", np.uint8), width):
                     gram, whole, lo, hi, at = _stretches(piece, width)
-                    held.append((np.full(len(lo), doc), gram, whole, lo + start, hi + start, at + start))
+                    held.append((np.full(len(lo), doc), gram, whole, lo + start, (hi - lo) * width + at - lo))
                     size += len(lo)
                 if size > 200_000:
                     yield _frame(held)
@@ -95,7 +96,7 @@ def _first_digits(width: int):
                 yield _frame(held)
 
     def _frame(held: list) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(("id", "gram", "whole", "lo", "hi", "at"), map(np.concatenate, zip(*held)))))
+        return pd.DataFrame(dict(zip(("id", "gram", "whole", "lo", "shape"), map(np.concatenate, zip(*held)))))
 
     return rows
 
@@ -113,14 +114,17 @@ def _last_digits(width: int):
                 for r in open_:
                     lo, hi, at = r["lo"], r["hi"], r["at"]
                     start = max(0, at - width)
-                    hashed = _Hashes(data[start:hi + width])
+                    hashed, p = _Hashes(data[start:hi + width]), np.arange(lo - start, hi + 1 - start)
+                    windows, held, begins, ends = hashed(p, p + width).view(np.int64), [], [], []
                     for near, far in zip(edges, edges[1:]):  # by distance from the window's start to ``at``
                         first, last = max(lo, at - far + 1), min(hi, at - near)
                         if first <= last:
-                            p = np.arange(first, last + 1) - start
-                            core, whole = hashed(np.array([at - near - start, p[0]]),
-                                                 np.array([at - far + 1 + width - start, p[-1] + width])).view(np.int64)
-                            out.append((doc, core ^ near, whole, first, last, hashed(p, p + width).view(np.int64)))
+                            held.append((near, first, last))
+                            begins += [at - near - start, first - start]
+                            ends += [at - far + 1 + width - start, last + width - start]
+                    both = hashed(np.array(begins), np.array(ends)).view(np.int64).tolist()
+                    out += [(doc, core ^ near, whole, first, last, windows[first - lo:last - lo + 1])
+                            for (near, first, last), core, whole in zip(held, both[::2], both[1::2])]
                 if len(out) > 20_000:
                     yield pd.DataFrame(out, columns=columns)
                     out = []
@@ -140,17 +144,18 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     ``docs`` (``id, raw``) come from a table placed by ``id``, so its texts never move again.
     """
     stretches = docs.filter(F.octet_length("raw") >= width).mapInPandas(
-        _first_digits(width), "id long, gram long, whole long, lo int, hi int, at int")
+        _first_digits(width), "id long, gram long, whole long, lo int, shape long")
+    hi, at = (F.expr(f"CAST(lo + shape {op} {width} AS INT)") for op in ("div", "%"))
     twice = keep(stretches.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("gram"), "grams")
     rows = keep(_looked_up(stretches, twice, ["gram"], "left_semi"), "stretches")
-    firsts = keep(rows.groupBy("gram", "whole").agg(F.min(F.struct("id", "lo", "hi", "at")).alias("f"),
+    firsts = keep(rows.groupBy("gram", "whole").agg(F.min(F.struct("id", "lo", "shape")).alias("f"),
                                                     F.count(F.lit(1)).alias("n")), "first-stretches")
     again = _looked_up(rows, firsts.filter("n > 1").select("gram", "whole", "f"), ["gram", "whole"], "inner")
     again = keep(again.filter("id <> f.id OR lo <> f.lo").select(
-        "id", F.col("lo").alias("a"), (F.col("hi") + width).alias("b")), "repeated-stretches")
+        "id", F.col("lo").alias("a"), (hi + width).alias("b")), "repeated-stretches")
     partly = firsts.groupBy("gram").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("gram")
     open_ = keep(firsts.join(partly, "gram", "left_semi").select("f.*").groupBy("id").agg(
-        F.collect_list(F.struct("lo", "hi", "at")).alias("open")), "open-stretches")
+        F.collect_list(F.struct("lo", hi.alias("hi"), at.alias("at"))).alias("open")), "open-stretches")
     forget(twice, rows, firsts)
     quarters = keep(docs.join(open_.hint("shuffle_hash"), ["id"], "inner").select("id", "raw", "open").mapInPandas(
         _last_digits(width), "id long, core long, whole long, first int, last int, windows array<long>"), "quarters")
