@@ -2,7 +2,7 @@
 
 Every table is read with its declared schema (never inferred).  A row is bad
 when a required column is NULL or, for CSV and JSON lines, when a value does
-not parse as its type; bad rows go to a quarantine table with a reason.  Copies
+not parse as its type; bad rows go to the table's quarantine with a reason.  Copies
 (rows equal in the table's key columns, or exact repeats where a table has no
 key) are kept once.  Clean tables are partitioned by capture date and a hash
 bucket of ``trace_id`` and written with a replace-by-trace merge, so rerunning
@@ -78,11 +78,18 @@ def capture_dates(trace_files: DataFrame) -> DataFrame:
             .groupBy("trace_id").agg(F.to_date(F.max("pulled_at")).alias("capture_date")))
 
 
+def with_capture_date(rows: DataFrame, dates: DataFrame, salts: int = 16) -> DataFrame:
+    """Add each row's capture date; the rows of a very long trace are dealt to ``salts`` tasks."""
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int"))
+    dates = dates.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return rows.join(dates, ["trace_id", "_salt"], "left").drop("_salt")
+
+
 def ingest_trace_exports(spark: SparkSession, path: str, out: str, fmt: str = "parquet",
                          tables: tuple[str, ...] = INGESTED) -> DataFrame:
     """Validate and write every table of the export at ``path`` under ``out``.
 
-    Writes ``out/<table>`` (clean rows), ``out/quarantine`` (bad rows as JSON
+    Writes ``out/<table>`` (clean rows), ``out/quarantine_<table>`` (bad rows as JSON
     text with table name and reason) and ``out/ingest_counts``, and returns the
     counts: one row per ``(trace_id, table_name)`` with
     ``rows_in = rows_clean + rows_repeated + rows_bad``.
@@ -96,7 +103,7 @@ def ingest_trace_exports(spark: SparkSession, path: str, out: str, fmt: str = "p
         cols = [f.name for f in SCHEMAS[name].fields]
         good = raw.filter(F.col("_reason").isNull()).select(*cols)
         single = good.dropDuplicates(list(ROW_KEYS.get(name, ())) or None).checkpoint()
-        replace_by_key(spark, single.join(dates, "trace_id", "left"), f"{out}/{name}", ("trace_id",),
+        replace_by_key(spark, with_capture_date(single, dates), f"{out}/{name}", ("trace_id",),
                        partition_by=("capture_date",), replaced=traces)
         bad = raw.filter(F.col("_reason").isNotNull()).select(
             "trace_id", F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),

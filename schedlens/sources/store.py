@@ -1,11 +1,12 @@
 """Idempotent table writes: replace rows by key and append only unseen rows.
 
 Tables are Parquet folders partitioned by a hash bucket of ``trace_id`` (and
-optionally more columns).  A write touches only the buckets that hold the
-incoming keys; Spark's dynamic partition overwrite commits whole partitions at
-job end, so a stopped job leaves the previous table and a rerun gives the same
-table.  These stand in for a transactional MERGE where no table format that
-provides one is available.
+optionally more columns); tables of events split each bucket by time as well.  A
+write reads and touches only the buckets that hold the incoming keys.  Spark's dynamic
+partition overwrite commits whole partitions at job end, and old partitions are
+emptied only after that: a stopped job loses no row, and a rerun gives the same table.
+These stand in for a transactional MERGE where no table format that provides one is
+available.
 """
 
 from __future__ import annotations
@@ -16,12 +17,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from schedlens.model import NS_PER_SEC
+
 BUCKET = "trace_bucket"
 BUCKETS = 64
+#: Minutes of trace time take turns in this many parts of a bucket.
+TIME_PARTS = 64
+
 
+def trace_bucket(time: str | None = None) -> Column:
+    """A row's bucket, from its ``trace_id`` and, where ``time`` names a column of nanoseconds, its minute."""
+    bucket = F.pmod(F.xxhash64("trace_id"), F.lit(BUCKETS))
+    if time is not None:
+        minute = F.call_function("div", F.col(time), F.lit(60 * NS_PER_SEC))
+        bucket = bucket * TIME_PARTS + F.pmod(minute, F.lit(TIME_PARTS))
+    return bucket.cast("int")
 
-def trace_bucket(col: str = "trace_id", buckets: int = BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+def read_buckets(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """The stored rows in the buckets of ``rows``; no other folder is read.
+
+    At most ``BUCKETS * TIME_PARTS`` bucket numbers reach Spark's driver.
+    """
+    held = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+    return spark.read.parquet(path).filter(F.col(BUCKET).isin(held))
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -59,39 +78,48 @@ def _partition_path(row: Row) -> str:
 
 
 def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
-                   partition_by: Sequence[str] = (), replaced: DataFrame | None = None) -> None:
+                   partition_by: Sequence[str] = (), replaced: DataFrame | None = None,
+                   time: str | None = None) -> None:
     """Write ``rows`` so that every key in them replaces that key's earlier rows.
 
     ``keys`` decide what is replaced: ``("trace_id",)`` replaces whole traces,
-    ``("trace_id", "metric", "mode")`` one metric of a trace.  ``replaced`` lists the keys
+    ``("trace_id", "metric", "mode")`` one metric of a trace.  They include ``trace_id``, and
+    ``time`` where that splits the buckets.  ``replaced`` lists the keys
     to replace where some of them have no new rows and should lose their old ones.  NULL
     is a key like any other, and old rows go from whichever partition holds them.  Rows
     of other keys are kept.  The merged partitions are checkpointed before the overwrite.
+    A job stopped between the overwrite and the emptying of old partitions can leave a
+    moved key's old rows beside the new ones, until it is run again.
     """
     keys, parts = list(keys), [*partition_by, BUCKET]
-    new = rows.withColumn(BUCKET, trace_bucket())
+    new, left = rows.withColumn(BUCKET, trace_bucket(time)), []
     if table_exists(spark, path):
-        old = spark.read.parquet(path)
         gone = (rows if replaced is None else replaced.select(*keys).union(rows.select(*keys))).select(*keys).distinct()
+        old = read_buckets(spark, path, gone.withColumn(BUCKET, trace_bucket(time)))
         touched = (old.alias("o").join(gone.alias("g"), _same("o", "g", keys), "left_semi").select(*parts)
                    .union(new.select(*parts)).distinct().checkpoint())
         kept = (old.alias("o").join(touched.alias("t"), _same("o", "t", parts), "left_semi").alias("o")
                 .join(gone.alias("g"), _same("o", "g", keys), "left_anti"))
         new = kept.select(*new.columns).unionByName(new).checkpoint()
-        # A partition that lost all its rows is not part of the overwrite; it gets an empty file.
-        left = touched.alias("t").join(new.select(*parts).distinct().alias("n"), _same("t", "n", parts), "left_anti")
-        for row in left.collect():
-            (new.drop(*parts).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/{_partition_path(row)}"))
+        left = touched.alias("t").join(new.select(*parts).distinct().alias("n"), _same("t", "n", parts),
+                                       "left_anti").collect()
     # Rebalancing lets several tasks write a partition that is much larger than the others.
     (new.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
+    # A partition that lost all its rows is not part of the overwrite; it gets an empty file.
+    for row in left:
+        new.drop(*parts).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/{_partition_path(row)}")
+
 
+def append_unseen(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
+                  time: str | None = None) -> None:
+    """Append the rows whose ``keys`` are not yet in the table (one copy of each).
 
-def append_unseen(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows whose ``keys`` are not yet in the table (one copy of each)."""
-    new = rows.dropDuplicates(list(keys)).withColumn(BUCKET, trace_bucket())
+    With ``time``, only the minutes that ``rows`` fall into are searched; copies of a row
+    must then agree in that column.
+    """
+    new = rows.dropDuplicates(list(keys)).withColumn(BUCKET, trace_bucket(time))
     if table_exists(spark, path):
-        seen = (spark.read.parquet(path).join(new.select(BUCKET).distinct(), BUCKET, "left_semi")
-                .select(*keys))
+        seen = read_buckets(spark, path, rows.withColumn(BUCKET, trace_bucket(time))).select(*keys)
         new = new.join(seen, list(keys), "left_anti")
     new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from schedlens.functions.columns import payload_int
 from schedlens.model import NS_PER_SEC, SCHEMAS, SWITCH_EVENT, TABLES, TraceTables, required_columns
 from schedlens.plans.scoring import RESULT_COLUMNS, RESULT_KEY, score_traces
-from schedlens.sources.store import BUCKET, append_unseen, is_dir, replace_by_key, table_exists, trace_bucket
+from schedlens.sources.store import (BUCKET, append_unseen, is_dir, read_buckets, replace_by_key, table_exists,
+                                     trace_bucket)
 from schedlens.sources.tables import load_traces, table_path
 
 EVENT_KEY = ("trace_id", "id")
@@ -58,7 +59,8 @@ def stream_event_ingest(spark: SparkSession, path: str, table: str, checkpoint:
 
     Rows with a NULL required column are not written.  Every micro-batch
     appends only events whose ``(trace_id, id)`` the table does not hold yet, so
-    a batch replayed after a restart writes nothing twice.
+    a batch replayed after a restart writes nothing twice.  It looks for them only in
+    the minutes of trace time that its own events fall into.
     """
     required = required_columns("ftrace_event")
     ok = F.lit(True)
@@ -67,7 +69,7 @@ def stream_event_ingest(spark: SparkSession, path: str, table: str, checkpoint:
     events = read_stream(spark, path, "ftrace_event").filter(ok)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(spark, batch, table, EVENT_KEY)
+        append_unseen(spark, batch, table, EVENT_KEY, time="ts")
 
     _run(events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -89,14 +91,14 @@ def live_switch_rate_windows(spark: SparkSession, path: str, table: str, checkpo
         (payload_int("args", "next_pid") == 0).alias("idle"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(spark, batch, seen, EVENT_KEY)
+        append_unseen(spark, batch, seen, EVENT_KEY, time="window_start")
         if not table_exists(spark, seen):
             return
-        touched = batch.select(*WINDOW_KEY).distinct().withColumn(BUCKET, trace_bucket())
-        counts = (spark.read.parquet(seen).join(touched, [BUCKET, *WINDOW_KEY], "left_semi")
+        touched = batch.select(*WINDOW_KEY).distinct().withColumn(BUCKET, trace_bucket("window_start"))
+        counts = (read_buckets(spark, seen, touched).join(touched, [BUCKET, *WINDOW_KEY], "left_semi")
                   .groupBy(*WINDOW_KEY).agg(F.count(F.lit(1)).alias("switches"),
                                             F.count(F.when(F.col("idle"), 1)).alias("to_idle")))
-        replace_by_key(spark, counts, table, WINDOW_KEY)
+        replace_by_key(spark, counts, table, WINDOW_KEY, time="window_start")
 
     _run(sw.writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

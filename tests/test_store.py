@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from schedlens.sources.store import replace_by_key
+import pytest
+
+from schedlens.sources import store
+from schedlens.sources.store import BUCKET, append_unseen, read_buckets, replace_by_key, trace_bucket
 
 SCHEMA = "trace_id string, day string, v int"
 
@@ -31,3 +34,36 @@ def test_replace_by_key_over_reruns(spark, scratch_dir):
     assert _table(spark, path) == sorted([*want, (None, None, 1), (None, None, 2)], key=str)
     write([], replaced=["t1", None])  # nothing new for these: their rows go, also the last of a partition
     assert _table(spark, path) == sorted([r for r in want if r[0] != "t1"], key=str)
+
+
+def test_appending_events_reads_only_their_minutes(spark, scratch_dir):
+    path, minute = f"{scratch_dir}/events", 60 * 1_000_000_000
+
+    def events(minutes):
+        return spark.createDataFrame([("t", i, i * minute + 5) for i in minutes], "trace_id string, id long, ts long")
+
+    append_unseen(spark, events(range(-3, 20)), path, ("trace_id", "id"), time="ts")
+    late = events([4, 5, 20])
+    held = read_buckets(spark, path, late.withColumn(BUCKET, trace_bucket("ts")))
+    assert {r.id for r in held.collect()} == {4, 5}
+    append_unseen(spark, late, path, ("trace_id", "id"), time="ts")
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == list(range(-3, 21))
+
+
+def test_a_stop_before_old_partitions_are_emptied_loses_no_row(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/t"
+
+    def write(day):
+        replace_by_key(spark, spark.createDataFrame([("a", day, 1)], SCHEMA), path, ("trace_id",), ("day",))
+
+    def stop(row):
+        raise InterruptedError
+
+    write("2026-01-01")
+    with monkeypatch.context() as m:
+        m.setattr(store, "_partition_path", stop)
+        with pytest.raises(InterruptedError):
+            write("2026-01-02")
+    assert ("a", "2026-01-02", 1) in _table(spark, path)
+    write("2026-01-02")
+    assert _table(spark, path) == [("a", "2026-01-02", 1)]
