@@ -98,7 +98,8 @@ class TraceTables:
     ``bounds`` optionally overrides the trace bounds (``trace_id, start_ts,
     end_ts``); capture profiles set it so that later metrics use clipped bounds.
     ``state_events`` optionally holds the frequency and idle events with their state, so
-    that several metrics read them from one stored table.
+    that several metrics read them from one stored table; ``idle_counters`` likewise holds
+    the spans of the ``cpuidle`` counters.
     Any table may be ``None`` when a job does not need it.
     """
 
@@ -117,6 +118,7 @@ class TraceTables:
     trace_files: DataFrame | None = None
     bounds: DataFrame | None = None
     state_events: DataFrame | None = None
+    idle_counters: DataFrame | None = None
 
     def with_tables(self, **tables: DataFrame | None) -> "TraceTables":
         return replace(self, **tables)

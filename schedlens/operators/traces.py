@@ -73,9 +73,15 @@ def event_states(t: TraceTables, names: Sequence[str], salts: int = STATE_JOIN_S
 
 
 def with_shared_events(t: TraceTables) -> TraceTables:
-    """``t`` with its bounds and its frequency and idle events stored once, for many metrics to read."""
-    bounds = trace_bounds(t).checkpoint()
-    return t.with_tables(bounds=bounds, state_events=event_states(t, [FREQ_EVENT, IDLE_EVENT], how="left").checkpoint())
+    """``t`` with its bounds, its frequency and idle events and its idle counters' spans stored once.
+
+    Many metrics can then read them.
+    """
+    t = t.with_tables(bounds=trace_bounds(t).checkpoint(),
+                      state_events=event_states(t, [FREQ_EVENT, IDLE_EVENT], how="left").checkpoint())
+    if t.counter is None or t.counter_track is None:
+        return t
+    return t.with_tables(idle_counters=counter_spans(t, IDLE_COUNTER).checkpoint())
 
 
 def event_cpus(t: TraceTables, names: Sequence[str] = (FREQ_EVENT, IDLE_EVENT)) -> DataFrame:
@@ -132,6 +138,10 @@ def threads(t: TraceTables) -> DataFrame:
             .select("trace_id", F.col("tid").alias("utid"), "tid", F.col("r.next_comm").alias("name")))
 
 
+#: Counter track that holds each CPU's idle state.
+IDLE_COUNTER = "cpuidle"
+
+
 def counter_samples(t: TraceTables, track: str) -> DataFrame:
     """Samples of the counter tracks called ``track``, with the track's CPU."""
     tracks = (t.table("counter_track").filter(F.col("name") == track)
@@ -140,13 +150,15 @@ def counter_samples(t: TraceTables, track: str) -> DataFrame:
         "trace_id", "id", "ts", "track_id", "cpu", "value")
 
 
-def counter_spans(t: TraceTables, track: str = "cpuidle",
+def counter_spans(t: TraceTables, track: str = IDLE_COUNTER,
                   bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
     """Counter samples as spans: a value holds until the next sample of its track.
 
     ``dur`` runs to the next sample, the last one to the trace end.  Idle exits
     (4294967295 or -1) are written as -1.  Copies of a sample count once.
     """
+    if t.idle_counters is not None and track == IDLE_COUNTER:
+        return t.idle_counters
     s = counter_samples(t, track).withColumn("value", exit_normalised(F.col("value").cast("long")))
     seq = sequence(s, keys=("trace_id", "track_id"), lead=("ts",), bucket_ns=bucket_ns, ends=trace_bounds(t))
     return seq.select(
@@ -220,7 +232,7 @@ def profiled(t: TraceTables, profile: str = "cpu") -> TraceTables:
     if t.frames is not None:
         cut["frames"] = started_within(t.frames, bounds, keep_end=True).withColumn(
             "dur", F.when(~past, F.col("dur"))).drop("_cut")
-    return t.with_tables(ftrace_event=events, bounds=bounds, state_events=None, **cut)
+    return t.with_tables(ftrace_event=events, bounds=bounds, state_events=None, idle_counters=None, **cut)
 
 
 # DuckDB SQL fragments (common table expressions) used by the DuckDB statements of
