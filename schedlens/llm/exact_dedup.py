@@ -94,11 +94,18 @@ def build_snapshot(digests: DataFrame, expected_rows: int | None = None) -> Snap
 
 
 def match_batch(snapshot: Snapshot, digests: DataFrame) -> DataFrame:
-    """Groups after adding a batch: ``sha, n_bytes, best, size`` for every text of either side."""
+    """Groups after adding a batch: ``sha, n_bytes, best, size`` for every text of either side.
+
+    ``digests`` should be a stored table: it is counted first, so that a batch much larger
+    than the snapshot probes each filter in several tasks.
+    """
     batch = _grouped(digests)
+    ways = max(1, -(-digests.count() // (snapshot.buckets * BUCKET_ROWS)))
     probes = batch.select("sha", _bucket(F.col("sha"), snapshot.buckets).alias("bucket"),
+                          F.pmod(F.xxhash64("sha"), F.lit(ways)).cast("int").alias("way"),
                           _key(F.col("sha")).alias("key"))
-    positive = (probes.groupBy("bucket").cogroup(snapshot.filters.groupBy("bucket"))
+    filters = snapshot.filters.withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    positive = (probes.groupBy("bucket", "way").cogroup(filters.groupBy("bucket", "way"))
                 .applyInPandas(_probe, "sha binary"))
     known = snapshot.groups.join(positive, "sha", "left_semi").select("sha", "n_bytes", "best", "size")
     old = snapshot.groups.select("sha", "n_bytes", "best", "size")

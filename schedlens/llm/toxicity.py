@@ -232,13 +232,20 @@ def train(toxic: Sequence[str], ordinary: Sequence[str], ordinary_bytes: int = 2
     return ToxicityModel(*_dictionaries(*kinds, ordinary_bytes), tuple(_logistic(_features(savings), np.array(y))))
 
 
-def sample(docs: DataFrame, marked: DataFrame, most: int = 1_500) -> tuple[list[str], list[str]]:
-    """Texts of at most ``most`` labelled documents of each class, chosen by a hash of the id."""
+def sample(docs: DataFrame, marked: DataFrame, most: int = 1_500,
+           most_chars: int = 50_000) -> tuple[list[str], list[str]]:
+    """Texts of at most ``most`` labelled documents of each class, chosen by a hash of the id.
+
+    They are on the driver while the model is trained, so a longer text gives one piece of
+    ``most_chars`` characters, from a place that the hash decides as well.
+    """
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - most_chars, F.lit(0)) + 1)
+    piece = F.col("text").substr(start.cast("int") + 1, F.lit(most_chars)).alias("text")
     chosen = []
     for label in (1, 0):
         rows = marked.filter(F.col("label") == label).select("doc_id")
         ids = [r[0] for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
-        texts = docs.filter(F.col("doc_id").isin(ids)).select("doc_id", "text") if ids else docs.limit(0)
+        texts = docs.filter(F.col("doc_id").isin(ids)).select("doc_id", piece) if ids else docs.limit(0)
         chosen.append([r["text"] or "" for r in texts.orderBy("doc_id").collect()])
     return chosen[0], chosen[1]
 
