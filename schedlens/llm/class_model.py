@@ -18,17 +18,16 @@ exact count at any size of the corpus.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schedlens.llm.common import documents, fold, keep, require
+from schedlens.llm.common import BATCH_BYTES, documents, fold, keep, parts, require
 
 #: Word classes, besides the one of rare and unknown words.
 CLASSES = 64
@@ -39,27 +38,40 @@ RANKED = 1 << 20
 #: Weight, in tokens, of the class shares that smooth each row of class bigrams.
 PRIOR = 20.0
 #: What ends a text.  A space is never part of a word.
-END = xxhash.xxh3_64_intdigest(b" ")
+END = b" "
+#: Distinct words that a task counts before it passes them on.
+COUNTED_WORDS = 1 << 17
+#: Numbers in one array of a task; longer batches are worked through in parts.
+PART = 1 << 19
 
 
-def _hashes(text: str | None) -> np.ndarray:
-    """64-bit hashes of a text's words and its end; only A-Z are lower-cased."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return np.append(h, np.uint64(END)).view(np.int64)
+def _words(text: bytes | None) -> list[bytes]:
+    """A text's words and its end; only A-Z are lower-cased."""
+    return [*(text or b"").lower().split(), END]
+
+
+def _hashes(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``h, c``: how often each word occurs in ``text``; every text also counts one end."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
         for batch in batches:
-            found = Counter()
-            for t in batch["text"]:
-                found.update((t or "").encode("utf-8", "replace").lower().split())
-            h = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)).view(np.int64)
-            ends = pd.DataFrame({"h": np.array([END], np.uint64).view(np.int64), "c": [len(batch)]})
-            yield pd.concat([pd.DataFrame({"h": h, "c": np.fromiter(found.values(), np.int64, len(found))}), ends])
-    return texts.select("text").mapInPandas(count, "h long, c long").groupBy("h").agg(F.sum("c").alias("c"))
+            for t in batch.column("text"):
+                found.update(_words(t.as_py()))
+            if len(found) > COUNTED_WORDS:
+                yield counted(found)
+                found.clear()
+        yield counted(found)
+
+    def counted(found: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(_hashes(found)), pa.array(np.fromiter(found.values(), np.int64, len(found)))], ["h", "c"])
+
+    return (texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "h long, c long")
+            .groupBy("h").agg(F.sum("c").alias("c")))
 
 
 def _frequent(words: DataFrame, ranked: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,13 +145,12 @@ def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _sums(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """``k, n``: how often each key occurs that ``keys`` makes of neighbouring ranks."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                flat, starts = _flat(batch)
-                end = flat[-1]  # every text ends with the same rank
-                before = np.where(starts, end, np.roll(flat, 1))
-                k, n = np.unique(keys(before.astype(np.int64), flat.astype(np.int64)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(n)], ["k", "n"])
+        for part in parts(batches, "ids", PART):
+            flat, starts = _flat(part)
+            end = flat[-1]  # every text ends with the same rank
+            before = np.where(starts, end, np.roll(flat, 1))
+            k, n = np.unique(keys(before.astype(np.int64), flat.astype(np.int64)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(n)], ["k", "n"])
     return texts.select("ids").mapInArrow(count, "k long, n long").groupBy("k").agg(F.sum("n").alias("n"))
 
 
@@ -150,6 +161,19 @@ def _table(sums: DataFrame, size: int) -> np.ndarray:
     return out.reshape(size, size)
 
 
+def likeliest_classes(batches: Iterable[pa.RecordBatch], weight: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``w, cls`` from ``w, s``: the class of each word that the ``side, n`` of its neighbours speak for most.
+
+    Row ``side`` of ``weight`` says what such a neighbour adds to each class.
+    """
+    for part in parts(batches, "s", PART // weight.shape[1]):
+        lists = part.column("s")
+        pairs, ends = lists.flatten(), np.cumsum(np.diff(lists.offsets.to_numpy()))
+        gain = weight[pairs.field("side").to_numpy()] * pairs.field("n").to_numpy()[:, None]
+        best = np.argmax(np.add.reduceat(gain, np.append(0, ends[:-1])), 1)
+        yield pa.RecordBatch.from_arrays([part.column("w"), pa.array(best.astype(np.int32))], ["w", "cls"])
+
+
 def _placed(texts: DataFrame, core: np.ndarray, bigrams: np.ndarray, words: int, classes: int) -> np.ndarray:
     """The class of every ranked word, given those of the core.
 
@@ -170,18 +194,9 @@ def _placed(texts: DataFrame, core: np.ndarray, bigrams: np.ndarray, words: int,
         return np.concatenate([after[left] * n + core[before[left]],
                                before[right] * n + classes + core[after[right]]])
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                lists = batch.column("s")
-                pairs, ends = lists.flatten(), np.cumsum(np.diff(lists.offsets.to_numpy()))
-                gain = weight[pairs.field("side").to_numpy()] * pairs.field("n").to_numpy()[:, None]
-                best = np.argmax(np.add.reduceat(gain, np.append(0, ends[:-1])), 1)
-                yield pa.RecordBatch.from_arrays([batch.column("w"), pa.array(best.astype(np.int32))], ["w", "cls"])
-
     found = _sums(texts, neighbours).select(F.expr(f"k div {n}").alias("w"), F.struct(
         (F.col("k") % n).alias("side"), "n").alias("s")).groupBy("w").agg(F.collect_list("s").alias("s"))
-    rows = found.mapInArrow(choose, "w long, cls int").toArrow()
+    rows = found.mapInArrow(lambda batches: likeliest_classes(batches, weight), "w long, cls int").toArrow()
     of = np.full(words, np.argmax(table.sum(1)), np.int64)
     of[:size] = core
     of[rows["w"].to_numpy()] = rows["cls"].to_numpy()
@@ -207,18 +222,23 @@ def _encoded(docs: DataFrame, words: Words) -> DataFrame:
     """``row, doc_id, held_out, ids, rare``: each text's ranks, and the hashes of its unranked words."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
-    @F.pandas_udf("ids array<int>, rare array<long>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
-            rows = []
-            for t in batch:
-                h = _hashes(t)
-                ids = known.look_up(h)
-                rows.append((ids, h[ids == len(known.hashes)]))
-            yield pd.DataFrame(rows, columns=["ids", "rare"])
-
-    return docs.select("row", "doc_id", "held_out", encode("text").alias("_e")).select("row", "doc_id", "held_out", "_e.*")
+        for part in parts(batches, "text", BATCH_BYTES):
+            texts = [_words(t.as_py()) for t in part.column("text")]
+            h = _hashes([w for words in texts for w in words])
+            ids = known.look_up(h)
+            unranked = ids == len(known.hashes)
+            ends = np.cumsum([0, *map(len, texts)])
+            rare_ends = np.append(0, np.cumsum(unranked))[ends]
+            lists = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(x))
+                     for at, x in ((ends, ids), (rare_ends, h[unranked]))]
+            yield pa.RecordBatch.from_arrays([*map(part.column, columns), *lists], [*columns, "ids", "rare"])
+
+    columns = ["row", "doc_id", "held_out"]
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select(*columns, F.col("text").cast("binary").alias("text")).mapInArrow(
+        encode, f"row long, doc_id {id_type}, held_out boolean, ids array<int>, rare array<long>")
 
 
 def class_model_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text",
@@ -236,13 +256,13 @@ def class_model_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id"
     require(docs, [doc_id, text])
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
-    counts = keep(count_words(texts.filter("NOT held_out")), "word-counts")
+    counts = keep(count_words(texts.filter("NOT held_out")), "word-counts", BATCH_BYTES)
     distinct, tokens = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("c"), F.lit(0))).first()
     h, c = _frequent(counts, ranked)
     order = np.argsort(h)
     words = Words(h[order], order.astype(np.int32))
     n = len(h)
-    encoded = keep(_encoded(texts, words), "ranked-texts")
+    encoded = keep(_encoded(texts, words), "ranked-texts", BATCH_BYTES)
     learnt = encoded.filter("NOT held_out")
 
     size = min(core, n)
@@ -265,16 +285,14 @@ def class_model_scores(docs: DataFrame, held_out: Column, doc_id: str = "doc_id"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, steps, emit, single = model.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            flat, starts = _flat(batch)
+        for part in parts(batches, "ids", PART):
+            flat, starts = _flat(part)
             before = np.where(starts, flat[-1], np.roll(flat, 1))
             at = np.flatnonzero(starts)
             sums = [np.add.reduceat(x, at) for x in (steps[of[before], of[flat]] + emit[flat], single[flat],
                                                      np.ones(len(flat), np.int64), (flat < len(of) - 1).astype(np.int64))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("row", "doc_id", "held_out")] + [pa.array(s) for s in sums],
+                [part.column(c) for c in ("row", "doc_id", "held_out")] + [pa.array(s) for s in sums],
                 ["row", "doc_id", "held_out", "s", "b", "n_tokens", "n_ranked"])
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from schedlens.sources.tables import shared_dir
 
 #: Space and the ASCII controls tab to carriage return: what separates words.
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: Bytes of text that a Python function gets at a time, where it needs several times as much memory.
+BATCH_BYTES = 4 << 20
 
 
 #: Folders written by :func:`keep` and :func:`place` in this process.
@@ -65,6 +70,19 @@ def place(df: DataFrame, key: str, name: str) -> DataFrame:
     return placed
 
 
+def parts(batches: Iterable[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of at most ``most`` bytes or list items in ``column``, or of one row."""
+    for batch in batches:
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        ends = np.cumsum(length(values).fill_null(0).to_numpy().astype(np.int64))
+        start = done = 0
+        while start < len(ends):
+            end = max(start + 1, int(np.searchsorted(ends, done + most, "right")))
+            yield batch.slice(start, end - start)
+            start, done = end, ends[end - 1]
+
+
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 

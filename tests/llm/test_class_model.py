@@ -4,8 +4,10 @@ import collections
 import itertools
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from schedlens.llm import class_model as lm
@@ -81,3 +83,29 @@ def test_without_training_texts_every_text_is_certain(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {(r.score, r.base_score, r.n_known) for r in lm.class_model_scores(docs, F.lit(True)).collect()} == {(0.0, 0.0, 0)}
     assert lm.class_model_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_scores_do_not_depend_on_how_much_a_task_holds(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(made_up_texts(60))], "doc_id long, text string")
+    scores = lambda: {r.doc_id: (r.n_known, round(r.base_score, 6), round(r.score, 6))
+                      for r in lm.class_model_scores(docs, F.col("doc_id") % 5 == 1, classes=4, core=40, ranked=50).collect()}
+    whole = scores()
+    for name, most in (("PART", 16), ("COUNTED_WORDS", 3), ("BATCH_BYTES", 100)):
+        monkeypatch.setattr(lm, name, most)
+    assert scores() == whole
+
+
+def test_words_with_many_neighbours_need_little_memory():
+    words, sides, classes = 5000, 128, 64
+    rng = np.random.default_rng(1)
+    side, n = np.tile(np.arange(sides), words), rng.integers(1, 9, words * sides)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(words + 1, dtype=np.int32) * sides),
+                                     pa.StructArray.from_arrays([pa.array(side), pa.array(n)], ["side", "n"]))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(words)), lists], ["w", "s"])
+    weight = rng.normal(size=(sides, classes))
+    tracemalloc.start()
+    got = np.concatenate([b.column("cls").to_numpy() for b in lm.likeliest_classes([batch], weight)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (got == np.argmax(n.reshape(words, sides) @ weight, 1)).all()
+    assert peak < 50e6  # a row of weights for each neighbour would take 330 MB at once
