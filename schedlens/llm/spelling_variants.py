@@ -20,12 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schedlens.llm.common import join_measured, keep, require
+from schedlens.llm.common import BATCH_BYTES, join_measured, keep, require
 
 #: A run of Latin letters, accented ones included.
 LETTERS = "A-Za-zÀ-ÿ"
 #: Words of one index; a larger block is split over several tasks.
 BLOCK_WORDS = 1 << 16
+#: Distinct words that a task counts before it passes them on.
+COUNTED_WORDS = 1 << 17
 
 
 def word_counts(docs: DataFrame, min_letters: int = 7, min_count: int = 2, text: str = "text") -> DataFrame:
@@ -38,10 +40,14 @@ def word_counts(docs: DataFrame, min_letters: int = 7, min_count: int = 2, text:
     run = re.compile(f"[{LETTERS}]{{{int(min_letters)},}}")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = Counter()
         for batch in batches:
-            found = Counter()
             for t in batch["text"]:
                 found.update(run.findall(t.encode("utf-8", "replace").lower().decode("utf-8")))
+            if len(found) > COUNTED_WORDS:
+                yield pd.DataFrame({"word": list(found), "n": list(found.values())})
+                found.clear()
+        if found:
             yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
     texts = docs.select(F.col(text).alias("text")).filter(F.col("text").isNotNull())
@@ -167,7 +173,7 @@ def spelling_variants(docs: DataFrame, ratio: int = 10, text: str = "text") -> D
     forms to the last one, and is the word itself where there is none.  NULL texts and empty
     tables have no words.  Repeated rows count each time; other columns are not read.
     """
-    words = keep(word_counts(docs, text=text), "words")
+    words = keep(word_counts(docs, text=text), "words", BATCH_BYTES)
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("b"))
     near = near.select("word", "n_near", F.col("b.near").alias("near"), (-F.col("b.less")).alias("near_n"))

@@ -3,8 +3,11 @@
 import random
 import re
 from collections import Counter
+from collections.abc import Iterator
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from schedlens.llm import spelling_variants as spelling
 
@@ -66,3 +69,14 @@ def test_variants_match_all_pairs_for_any_block_size(spark, monkeypatch, block_w
 
 def test_an_empty_table_has_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    @F.pandas_udf("string")
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            assert texts.str.len().sum() < 8 << 20
+            yield texts
+
+    docs = spark.range(0, 9000, 1, 1).select(checked(F.repeat(F.lit("separate "), 250)).alias("text"))
+    assert [tuple(r) for r in spelling.spelling_variants(docs).collect()] == [("separate", None, "separate", 2_250_000, 0, None)]
