@@ -24,11 +24,12 @@ BATCH_BYTES = 4 << 20
 _made: set[str] = set()
 
 
-def keep(df: DataFrame, name: str, batch_bytes: int | None = None) -> DataFrame:
+def keep(df: DataFrame, name: str, batch_bytes: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
 
     Cuts the lineage, so a lost executor costs a re-read and never a recomputation of
     the steps before.  ``batch_bytes`` bounds the batches that Python functions get meanwhile.
+    A filter on the columns ``by``, the last ones, reads only the files with such rows.
     """
     spark = df.sparkSession
     path = shared_dir(spark, name)
@@ -37,7 +38,7 @@ def keep(df: DataFrame, name: str, batch_bytes: int | None = None) -> DataFrame:
     if batch_bytes:
         spark.conf.set(size, str(batch_bytes))
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*by).parquet(path)
     finally:
         spark.conf.set(size, before)
     _made.add(path)

@@ -54,6 +54,23 @@ def test_audit_is_exact_for_any_number_of_vocabulary_shards(spark, monkeypatch,
     assert got == brute(ROWS)
 
 
+def test_terms_of_many_like_texts_are_merged_before_they_are_vectorized(spark, monkeypatch):
+    fitted = []
+
+    class Watched(audit.CountVectorizer):
+        def fit(self, rows):
+            fitted.append(rows.selectExpr("explode(terms)").count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(audit, "CountVectorizer", Watched)
+    rows = [("red fox red hen", "en", "a"), ("red hen", "en", "b")] * 300
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    got = {tuple(r) for r in audit.source_divergence(docs).collect()}
+    assert got == brute(rows)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(fitted) <= 3 * 3 * tasks + 3  # three terms, at most three times a task, and the padding
+
+
 def test_only_the_strongest_terms_are_listed(spark):
     rows = [(" ".join(f"w{chr(97 + i)}" for i in range(20)), "en", "a")] * 3 + [("other", "en", "b")] * 3
     docs = spark.createDataFrame(rows, "text string, lang string, source string")
