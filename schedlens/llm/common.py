@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 import numpy as np
@@ -24,6 +25,22 @@ BATCH_BYTES = 4 << 20
 _made: set[str] = set()
 
 
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes the shuffle files of a write as soon as it ends.
+
+    What is written is read from its own files, so nothing needs them.  Otherwise they stay
+    until the driver happens to collect its garbage, and fill the executors' disks.
+    """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(cleanup, before)
+
+
 def keep(df: DataFrame, name: str, batch_bytes: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once to the cluster's shared checkpoint folder and read it back.
 
@@ -38,7 +55,8 @@ def keep(df: DataFrame, name: str, batch_bytes: int | None = None, by: Sequence[
     if batch_bytes:
         spark.conf.set(size, str(batch_bytes))
     try:
-        df.write.partitionBy(*by).parquet(path)
+        with _shuffles_dropped(spark):
+            df.write.partitionBy(*by).parquet(path)
     finally:
         spark.conf.set(size, before)
     _made.add(path)
@@ -64,7 +82,8 @@ def place(df: DataFrame, key: str, name: str) -> DataFrame:
     spark = df.sparkSession
     ways = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table, path = f"{name}_{uuid.uuid4().hex}", shared_dir(spark, name)
-    df.repartition(ways, key).write.bucketBy(ways, key).option("path", path).saveAsTable(table)
+    with _shuffles_dropped(spark):
+        df.repartition(ways, key).write.bucketBy(ways, key).option("path", path).saveAsTable(table)
     _made.add(path)
     placed = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # only the catalog's entry goes; the files stay

@@ -79,8 +79,14 @@ def _pieces(raw: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
         yield start, raw[start:start + _PIECE + width - 1]
 
 
+def _frame(held: list[tuple], *columns: str) -> pd.DataFrame:
+    return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*held)))))
+
+
 def _first_digits(width: int):
     """Each stretch's digits, its start ``lo`` and, in one number, how far ``hi`` and ``at`` lie behind it."""
+    columns = ["id", "gram", "whole", "lo", "shape"]
+
     def rows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             held, size = [], 0
@@ -90,21 +96,18 @@ def _first_digits(width: int):
                     held.append((np.full(len(lo), doc), gram, whole, lo + start, (hi - lo) * width + at - lo))
                     size += len(lo)
                 if size > 200_000:
-                    yield _frame(held)
+                    yield _frame(held, *columns)
                     held, size = [], 0
             if held:
-                yield _frame(held)
-
-    def _frame(held: list) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(("id", "gram", "whole", "lo", "shape"), map(np.concatenate, zip(*held)))))
+                yield _frame(held, *columns)
 
     return rows
 
 
-def _last_digits(width: int):
-    """For each quarter of an open stretch: what all its windows hold, the whole, and each window's hash."""
+def _third_digits(width: int):
+    """For each quarter of an open stretch, windows ``first..last``: what all of them hold, and the whole."""
     edges = np.linspace(0, width - _GRAM + 1, 5).astype(int).tolist()
-    columns = ["id", "core", "whole", "first", "last", "windows"]
+    columns = ["id", "core", "whole", "first", "last"]
 
     def rows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -114,8 +117,7 @@ def _last_digits(width: int):
                 for r in open_:
                     lo, hi, at = r["lo"], r["hi"], r["at"]
                     start = max(0, at - width)
-                    hashed, p = _Hashes(data[start:hi + width]), np.arange(lo - start, hi + 1 - start)
-                    windows, held, begins, ends = hashed(p, p + width).view(np.int64), [], [], []
+                    hashed, held, begins, ends = _Hashes(data[start:hi + width]), [], [], []
                     for near, far in zip(edges, edges[1:]):  # by distance from the window's start to ``at``
                         first, last = max(lo, at - far + 1), min(hi, at - near)
                         if first <= last:
@@ -123,9 +125,9 @@ def _last_digits(width: int):
                             begins += [at - near - start, first - start]
                             ends += [at - far + 1 + width - start, last + width - start]
                     both = hashed(np.array(begins), np.array(ends)).view(np.int64).tolist()
-                    out += [(doc, core ^ near, whole, first, last, windows[first - lo:last - lo + 1])
+                    out += [(doc, core ^ near, whole, first, last)
                             for (near, first, last), core, whole in zip(held, both[::2], both[1::2])]
-                if len(out) > 20_000:
+                if len(out) > 100_000:
                     yield pd.DataFrame(out, columns=columns)
                     out = []
             yield pd.DataFrame(out, columns=columns)
@@ -133,6 +135,30 @@ def _last_digits(width: int):
     return rows
 
 
+def _last_digits(width: int):
+    """Each window of the open quarters: where it starts, ``p``, and its hash ``w``."""
+    columns = ["id", "core", "p", "w"]
+
+    def rows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            held, size = [], 0
+            for doc, raw, open_ in zip(part["id"], part["raw"], part["open"]):
+                data = np.frombuffer(raw, np.uint8)
+                for r in open_:
+                    first, n = r["first"], r["last"] - r["first"] + 1
+                    p = np.arange(n)
+                    w = _Hashes(data[first:first + n - 1 + width])(p, p + width).view(np.int64)
+                    held.append((np.full(n, doc), np.full(n, r["core"]), p + first, w))
+                    size += n
+                if size > 200_000:
+                    yield _frame(held, *columns)
+                    held, size = [], 0
+            if held:
+                yield _frame(held, *columns)
+
+    return rows
+
+
 def _looked_up(rows: DataFrame, found: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Join with a table that grows with the texts: both sides are dealt by key, neither is sorted."""
     return rows.join(found.hint("shuffle_hash"), keys, how)
@@ -158,20 +184,21 @@ def repeated_windows(docs: DataFrame, width: int) -> DataFrame:
         F.collect_list(F.struct("lo", hi.alias("hi"), at.alias("at"))).alias("open")), "open-stretches")
     forget(twice, rows, firsts)
     quarters = keep(docs.join(open_.hint("shuffle_hash"), ["id"], "inner").select("id", "raw", "open").mapInPandas(
-        _last_digits(width), "id long, core long, whole long, first int, last int, windows array<long>"), "quarters")
-    seen = keep(quarters.groupBy("core", "whole").agg(F.min(F.struct("id", "first")).alias("f"), F.count(F.lit(1)).alias("n"))
-                .filter("n > 1").select("core", "whole", "f"), "first-quarters")
-    mixed = keep(quarters.groupBy("core").agg(F.min("whole").alias("p"), F.max("whole").alias("q"))
-                 .filter("p <> q").select("core"), "mixed-quarters")
-    joined = _looked_up(quarters, seen, ["core", "whole"], "left")
-    copied = F.coalesce((F.col("id") != F.col("f.id")) | (F.col("first") != F.col("f.first")), F.lit(False))
-    quarters_again = keep(joined.filter(copied).select(
+        _third_digits(width), "id long, core long, whole long, first int, last int"), "quarters")
+    firsts = keep(quarters.groupBy("core", "whole").agg(F.min(F.struct("id", "first", "last")).alias("f"),
+                                                        F.count(F.lit(1)).alias("n")), "first-quarters")
+    quarters_again = _looked_up(quarters, firsts.filter("n > 1").select("core", "whole", "f"), ["core", "whole"], "inner")
+    quarters_again = keep(quarters_again.filter("id <> f.id OR first <> f.first").select(
         "id", F.col("first").alias("a"), (F.col("last") + width).alias("b")), "repeated-quarters")
-    windows = _looked_up(joined.filter(~copied), mixed, ["core"], "left_semi").select(
-        "id", "core", "first", F.posexplode("windows").alias("i", "w")).select(
-        "id", "core", (F.col("first") + F.col("i")).alias("p"), "w")
-    windows = keep(windows, "exploded-windows")
-    forget(open_, quarters, seen, mixed)
+    partly = firsts.groupBy("core").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("core")
+    forget(open_, quarters)
+    # Only these windows are written one by one, hashed from the text again: each takes more room than its share of it.
+    open_ = keep(firsts.join(partly, "core", "left_semi").select("core", "f.*").groupBy("id").agg(
+        F.collect_list(F.struct("core", "first", "last")).alias("open")), "open-quarters")
+    forget(firsts)
+    windows = keep(docs.join(open_.hint("shuffle_hash"), ["id"], "inner").select("id", "raw", "open").mapInPandas(
+        _last_digits(width), "id long, core long, p int, w long"), "windows")
+    forget(open_)
     # Two hashes of each window, its own and that of its quarter's core, must both agree.
     key = ["core", "w"]
     earliest = windows.groupBy(*key).agg(F.min(F.struct("id", "p")).alias("f"), F.count(F.lit(1)).alias("_n"))

@@ -9,13 +9,14 @@ import random
 import re
 import textwrap
 import zlib
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from schedlens.llm import (cutting_stock, exact_dedup, fuse_filter, language, licences, line_quality, mixing,
+from schedlens.llm import (common, cutting_stock, exact_dedup, fuse_filter, language, licences, line_quality, mixing,
                            near_duplicates, packing, quality_model, repeats, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -94,6 +95,16 @@ def test_repeats_match_every_window(docs, texts):
     assert got == want
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {p for folder in disk.localDirsString() for p in Path(folder).rglob("shuffle_*")}
+    rows, before = spark.range(1000).withColumn("k", F.col("id") % 7), shuffled()
+    counts = common.keep(rows.groupBy("k").count(), "counts")
+    placed = common.place(rows, "k", "rows")
+    assert not shuffled() - before
+    assert (counts.count(), placed.count()) == (7, 1000)
+
+
 def test_exact_groups_match_sql(spark, data_dir):
     for folder in ("odd", "sf0.01"):
         path = os.path.join(data_dir, folder)
