parse_event_payloads: shuffle and sort events, not their pairs

Symptom: Splitting the payload text of many events spilled to disk, since every task sorted all key=value pairs of its events before the shuffle and again after it.
Evidence: On 119 MB of events (twenty times the sf0.1 table) read in splits of up to 128 MB, the scan stage spilled 403 MB, with up to 772 MB of execution memory in one task and 659 MB shuffled.
Fix: Copies of an event now meet as whole texts in one window, and the text is split into pairs afterwards, so pairs are never shuffled or sorted across events. White space is trimmed without a regular expression. Rows are the same, also for copies that differ.
Effect: at 1 GB of input CPU 827 -> 720 s, shuffle 3.31 -> 0.84 GB, spill 1.62 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 41 -> 58 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 4110 -> 3275 s, shuffle 19.69 -> 4.99 GB, spill 14.27 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 83 -> 48 s, peak JVM execution memory of a task 973 -> 302 MB; with hot keys, at 1 GB of input CPU 857 -> 713 s, shuffle 3.31 -> 0.84 GB, spill 1.62 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Pairs are separated by whitespace that is followed by a word and '='; values
@@ -11,8 +11,18 @@ PAIR_SPLIT = r"\s+(?=\w+=)"
 
 
 def _trimmed(text: Column) -> Column:
-    """Without white space of any kind at both ends; ``trim`` removes spaces only."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Without white space of any kind at both ends."""
+    return F.trim(text, F.lit(" \t\n\x0b\f\r"))
+
+
+def _pairs(text: Column, name: Column) -> Column:
+    """The pairs of one payload text, each with its place; parts without '=' are none."""
+    def pair(part: Column, place: Column) -> Column:
+        value = _trimmed(F.substr(part, F.instr(part, "=") + 1))
+        return F.when(F.instr(part, "=") > 0, F.struct(
+            F.substring_index(part, "=", 1).alias("key"), place.alias("place"), value.alias("value"), name.alias("name")))
+
+    return F.array_compact(F.transform(F.split(_trimmed(text), PAIR_SPLIT), pair))
 
 
 def parse_event_args(events: DataFrame) -> DataFrame:
@@ -20,20 +30,21 @@ def parse_event_args(events: DataFrame) -> DataFrame:
 
     ``string_value`` is the trimmed raw value; ``int_value`` is set when the value
     is an optional minus sign and digits that fit 64 bits.  When a key repeats in
-    one payload the last one wins; copies of an event collapse in the same
-    aggregation, so the job shuffles once.
+    one payload the last one wins.  Copies of an event meet as whole texts and are split
+    into pairs afterwards, so only events are shuffled and sorted, never their pairs.
     """
-    pairs = (events.filter(F.col("args").isNotNull())
-             .select("trace_id", "id", "name",
-                     F.posexplode(F.split(_trimmed(F.col("args")), PAIR_SPLIT)).alias("_pos", "_pair"))
-             .filter(F.instr("_pair", "=") > 0))
-    key = F.substring_index("_pair", "=", 1)
-    value = _trimmed(F.expr("substring(_pair, instr(_pair, '=') + 1)"))
-    kv = pairs.select("trace_id", "id", "name", key.alias("key"), "_pos", value.alias("_v"))
-    last = kv.groupBy("trace_id", "id", "key").agg(
-        F.max(F.struct("_pos", "_v", "name")).alias("_r"))
-    v = F.col("_r._v")
-    return last.select(
-        "trace_id", "id", F.col("_r.name").alias("name"), "key",
+    copies = Window.partitionBy("trace_id", "id").orderBy("id")
+    texts = F.collect_set(F.struct("name", "args")).over(
+        copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    once = (events.filter(F.col("args").isNotNull())
+            .select("trace_id", "id", texts.alias("_texts"), F.lag(F.lit(1)).over(copies).alias("_earlier"))
+            .filter(F.col("_earlier").isNull()))
+    pairs = F.flatten(F.transform("_texts", lambda t: _pairs(t["args"], t["name"])))
+    # Sorted by key and place, the last pair of a key stands before another key or the end.
+    last = F.filter("_pairs", lambda p, i: ~F.get("_pairs", i + 1)["key"].eqNullSafe(p["key"]))
+    kv = once.select("trace_id", "id", F.sort_array(pairs).alias("_pairs")).select("trace_id", "id", F.inline(last))
+    v = F.col("value")
+    return kv.select(
+        "trace_id", "id", "name", "key",
         F.when(v.rlike(r"^-?\d+$"), v.try_cast("long")).alias("int_value"),
         v.alias("string_value"))

@@ -74,3 +74,19 @@ def test_payload_text_becomes_typed_rows(spark):
     assert got == want
     assert got[0]["prev_comm"] == (None, "bg worker")
     assert got[4]["pid"] == (2, "2")
+
+
+def test_copies_of_an_event_share_their_keys(spark):
+    # Made up for the test: copies that differ, a part without '=', and ids and names that are missing.
+    rows = [("t", 1, 0, 0, "b", 1, "x a=1 a=2 c=5"), ("t", 1, 0, 0, "a", 1, "a=9 b=3"), ("t", 1, 0, 0, None, 1, "a=7 c=8"),
+            ("t", None, 0, 0, "a", 1, "a=1 =2"), ("t", None, 0, 0, "b", 1, "a=0"), ("t", 2, 0, 0, "a", 1, ""), ("t", 3, 0, 0, "a", 1, None)]
+    df = spark.createDataFrame(rows, "trace_id string, id long, ts long, cpu int, name string, arg_set_id long, args string")
+    got = {(r.id, r.key): (r.name, r.string_value) for r in parse_event_args(df).collect()}
+    assert got == {(1, "a"): ("b", "2"), (1, "b"): ("a", "3"), (1, "c"): ("b", "5"), (None, "a"): ("a", "1 =2")}
+
+
+def test_events_are_shuffled_before_their_text_is_split(spark):
+    df = spark.createDataFrame([("t", 1, 0, 0, "a", 1, "a=1")], SCHEMAS["ftrace_event"])
+    plan = parse_event_args(df)._jdf.queryExecution().sparkPlan().toString()
+    pairs = plan.index("Generate")
+    assert "Window" in plan[pairs:] and not any(x in plan[:pairs] for x in ("Sort", "Aggregate", "Window", "Exchange"))
