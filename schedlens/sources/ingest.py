@@ -11,12 +11,14 @@ for a trace replaces its rows and a restart after a stop duplicates nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schedlens.model import ROW_KEYS, SCHEMAS, required_columns
-from schedlens.sources.store import replace_by_key
+from schedlens.sources.store import replace_by_key, tasks_for
 from schedlens.sources.tables import FORMATS, table_path
 
 CORRUPT = "_corrupt_record"
@@ -85,6 +87,17 @@ def with_capture_date(rows: DataFrame, dates: DataFrame, salts: int = 16) -> Dat
     return rows.join(dates, ["trace_id", "_salt"], "left").drop("_salt")
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """One row of each group equal in ``keys``; ``count`` rows are dealt to as many tasks as they need.
+
+    Copies meet after the shuffle only, since rows rarely have any: looking for them in each
+    input split as well would sort all rows once more.
+    """
+    copies = Window.partitionBy(*keys).orderBy(*keys)
+    return (rows.repartition(tasks_for(count), *keys)
+            .withColumn("_earlier", F.lag(F.lit(1)).over(copies)).filter(F.col("_earlier").isNull()).drop("_earlier"))
+
+
 def ingest_trace_exports(spark: SparkSession, path: str, out: str, fmt: str = "parquet",
                          tables: tuple[str, ...] = INGESTED) -> DataFrame:
     """Validate and write every table of the export at ``path`` under ``out``.
@@ -99,19 +112,21 @@ def ingest_trace_exports(spark: SparkSession, path: str, out: str, fmt: str = "p
     for name in tables:
         # Validated once: reading fewer columns of a text file later would hide their bad values.
         raw = validate(read_raw(spark, path, name, fmt), name).checkpoint()
-        traces = raw.select("trace_id").distinct()
+        stats = raw.groupBy("trace_id").agg(F.count(F.lit(1)).alias("rows_in"),
+                                            F.count("_reason").alias("rows_bad")).checkpoint()
+        traces = stats.select("trace_id")
         cols = [f.name for f in SCHEMAS[name].fields]
         good = raw.filter(F.col("_reason").isNull()).select(*cols)
-        single = good.dropDuplicates(list(ROW_KEYS.get(name, ())) or None).checkpoint()
+        rows_good = stats.agg(F.sum(F.col("rows_in") - F.col("rows_bad"))).first()[0] or 0
+        keys = ROW_KEYS.get(name, cols)
+        single = without_copies(good, keys, rows_good).checkpoint()
         replace_by_key(spark, with_capture_date(single, dates), f"{out}/{name}", ("trace_id",),
-                       partition_by=("capture_date",), replaced=traces)
+                       partition_by=("capture_date",), replaced=traces, count=rows_good, order=keys)
         bad = raw.filter(F.col("_reason").isNotNull()).select(
             "trace_id", F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
             F.coalesce(F.col(CORRUPT), F.to_json(F.struct(*cols))).alias("row"))
         replace_by_key(spark, bad, f"{out}/quarantine_{name}", ("trace_id",), replaced=traces)
         written = single.groupBy("trace_id").agg(F.count(F.lit(1)).alias("rows_clean"))
-        stats = raw.groupBy("trace_id").agg(F.count(F.lit(1)).alias("rows_in"),
-                                            F.count("_reason").alias("rows_bad"))
         c = (stats.join(written, "trace_id", "left")
              .select("trace_id", F.lit(name).alias("table_name"), "rows_in",
                      F.coalesce("rows_clean", F.lit(0)).alias("rows_clean"), "rows_bad"))

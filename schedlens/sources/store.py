@@ -23,6 +23,8 @@ BUCKET = "trace_bucket"
 BUCKETS = 64
 #: Minutes of trace time take turns in this many parts of a bucket.
 TIME_PARTS = 64
+#: About so many rows are sorted in one task, however large a table is.
+ROWS_PER_TASK = 1_000_000
 
 
 def trace_bucket(time: str | None = None) -> Column:
@@ -73,13 +75,18 @@ def _same(left: str, right: str, columns: Sequence[str]) -> Column:
     return reduce(lambda x, y: x & y, (F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns))
 
 
+def tasks_for(count: int) -> int:
+    """Tasks among which ``count`` rows are dealt where each sorts its share."""
+    return 1 + count // ROWS_PER_TASK
+
+
 def _partition_path(row: Row) -> str:
     return "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in row.asDict().items())
 
 
 def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
                    partition_by: Sequence[str] = (), replaced: DataFrame | None = None,
-                   time: str | None = None) -> None:
+                   time: str | None = None, count: int | None = None, order: Sequence[str] = ()) -> None:
     """Write ``rows`` so that every key in them replaces that key's earlier rows.
 
     ``keys`` decide what is replaced: ``("trace_id",)`` replaces whole traces,
@@ -90,6 +97,9 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: Sequen
     of other keys are kept.  The merged partitions are checkpointed before the overwrite.
     A job stopped between the overwrite and the emptying of old partitions can leave a
     moved key's old rows beside the new ones, until it is run again.
+
+    A task sorts its rows by partition to write them.  For a large table, give the ``count``
+    of ``rows`` and columns ``order`` that tell them apart: tasks then get equal ranges of rows.
     """
     keys, parts = list(keys), [*partition_by, BUCKET]
     new, left = rows.withColumn(BUCKET, trace_bucket(time)), []
@@ -101,10 +111,13 @@ def replace_by_key(spark: SparkSession, rows: DataFrame, path: str, keys: Sequen
         kept = (old.alias("o").join(touched.alias("t"), _same("o", "t", parts), "left_semi").alias("o")
                 .join(gone.alias("g"), _same("o", "g", keys), "left_anti"))
         new = kept.select(*new.columns).unionByName(new).checkpoint()
+        count = None if count is None else new.count()
         left = touched.alias("t").join(new.select(*parts).distinct().alias("n"), _same("t", "n", parts),
                                        "left_anti").collect()
-    # Rebalancing lets several tasks write a partition that is much larger than the others.
-    (new.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Either way several tasks write a partition that is much larger than the others.
+    spread = (new.hint("rebalance", *parts) if count is None
+              else new.repartitionByRange(tasks_for(count), *parts, *order))
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
     # A partition that lost all its rows is not part of the overwrite; it gets an empty file.
     for row in left:

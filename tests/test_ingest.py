@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from schedlens.sources.ingest import ingest_trace_exports
+from schedlens.sources import store
+from schedlens.sources.ingest import ingest_trace_exports, without_copies
 
 LISTING = {
     "csv": """trace_id,file_name,device,config,pulled_at,file_bytes,start_ts,end_ts
@@ -47,3 +48,13 @@ def test_bad_rows_are_quarantined_and_reruns_change_nothing(spark, scratch_dir,
         assert sorted(map(tuple, clean)) == [("t1", 1, "state", 3, "2026-01-02"), ("t2", 7, "cpu_id", 0, None)]
         bad = spark.read.parquet(f"{out}/quarantine_args").select("table_name", "reason").collect()
         assert sorted(map(tuple, bad)) == [("args", "null key"), ("args", "unparseable value")]
+
+
+def test_copies_are_dropped_in_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("string(id div 500) AS trace_id", "id div 2 AS id", "'text' AS args")
+    single = without_copies(rows, ("trace_id", "id"), 1000)
+    assert sorted(r.id for r in single.collect()) == list(range(500))
+    assert single.rdd.getNumPartitions() == 11
+    # An aggregate would sort all rows before the shuffle too.
+    assert "Aggregate" not in single._jdf.queryExecution().sparkPlan().toString()

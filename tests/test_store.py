@@ -67,3 +67,14 @@ def test_a_stop_before_old_partitions_are_emptied_loses_no_row(spark, scratch_di
     assert ("a", "2026-01-02", 1) in _table(spark, path)
     write("2026-01-02")
     assert _table(spark, path) == [("a", "2026-01-02", 1)]
+
+
+def test_a_large_partition_is_dealt_to_several_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 100)
+    path = f"{scratch_dir}/t"
+    for day in ("2026-01-01", "2026-01-02"):  # the rows move when the day changes
+        rows = spark.range(1000).selectExpr("'long' AS trace_id", f"'{day}' AS day", "cast(id AS int) AS v")
+        replace_by_key(spark, rows, path, ("trace_id",), ("day",), count=1000, order=("trace_id", "v"))
+        assert _table(spark, path) == sorted((("long", day, v) for v in range(1000)), key=str)
+        files = spark.read.parquet(path).groupBy("_metadata.file_path").count().collect()
+        assert len(files) > 5 and max(r["count"] for r in files) < 400
