size_thread_slices: put each thread's slices in order once instead of twice

Symptom: The query shuffles far more than it reads, since two passes over each thread's slices follow each other and each derives and shuffles what comes before it again.
Evidence: On twenty times the sf0.1 tables, 696 MB were written to shuffles and 804 MB read from them, in 185 task CPU seconds.
Fix: The slices are read backwards in time. The last end seen is then the one that a slice leads to, so one pass tells the bursts apart, and only sums and counts are left to aggregate. Rows are the same, also where times are unknown.
Effect: at 1 GB of input CPU 919 -> 609 s, shuffle 3.74 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 304 -> 254 MB; at 6 GB of input CPU 3556 -> 2597 s, shuffle 23.22 -> 19.44 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 6.89 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 575 -> 407 MB; with hot keys, at 1 GB of input CPU 807 -> 674 s, shuffle 3.78 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 304 -> 254 MB.

@@ -10,7 +10,7 @@ from schedlens.operators.aggregates import exact_percentiles
 from schedlens.operators.sequence import DEFAULT_BUCKET_NS, sequence
 from schedlens.operators.traces import BOUNDS_SQL, SWITCHES_SQL, event_payload, sched_slices, trace_bounds
 
-# Added to an event id to sort a question after all events of the same time.
+# Above any event id: added to one, it sorts a question after all events of the same time.
 _LAST = 1 << 61
 
 # DuckDB SQL stating where switches were lost between two neighbours on a CPU.
@@ -99,21 +99,29 @@ def preemption_pairs(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS)
         (F.avg(F.col("ts") - F.col("cut.since")) / NS_PER_MS).alias("mean_run_ms"))
 
 
+def thread_bursts(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
+    """``trace_id, tid, d, n``: CPU time and number of slices from each waking of a thread to its next sleep.
+
+    Slices are read backwards in time: the last end seen is then the one a slice leads to,
+    which tells the bursts apart in one pass.  An unknown time comes before all others.
+    """
+    goes_on = F.coalesce(F.col("end_state").startswith("R"), F.lit(False))
+    back = [(-F.coalesce(c, F.lit(-_LAST))).alias(c) for c in ("ts", "id")]
+    s = sched_slices(t, bucket_ns).filter("utid <> 0").select(
+        "trace_id", F.col("utid").alias("tid"), *back, "dur", F.when(~goes_on, F.struct("ts", "id", "end_state")).alias("end"))
+    s = sequence(s, keys=("trace_id", "tid"), fill=("end",), bucket_ns=bucket_ns, dedup=False)
+    return (s.filter("last_end.end_state IS NOT NULL").groupBy("trace_id", "tid", "last_end")
+            .agg(F.sum("dur").alias("d"), F.count(F.lit(1)).alias("n")).drop("last_end"))
+
+
 def size_thread_slices(t: TraceTables, bucket_ns: int | None = DEFAULT_BUCKET_NS) -> DataFrame:
     """How much CPU time each thread needs from waking to sleeping again, cut short or not.
 
     A slice at least as long as ``p99_burst_ms`` lets nearly all of a thread's work finish at
     once.  Work whose end was not recorded is left out.
     """
-    s = sched_slices(t, bucket_ns).filter("utid <> 0").withColumnRenamed("utid", "tid")
     keys = ["trace_id", "tid"]
-    s = sequence(s, keys=keys, lag=("end_state",), bucket_ns=bucket_ns, dedup=False)
-    goes_on = F.coalesce(F.col("prev_end_state").startswith("R"), F.lit(False))
-    s = sequence(s.withColumn("begin", F.when(~goes_on, F.struct("ts", "id"))), keys=keys, fill=("begin",),
-                 bucket_ns=bucket_ns, dedup=False)
-    last = F.max(F.struct("ts", "id", "end_state"))["end_state"]
-    bursts = s.groupBy(*keys, "last_begin").agg(F.sum("dur").alias("d"), F.count(F.lit(1)).alias("n"), last.alias("end"))
-    bursts = bursts.filter(~F.col("end").startswith("R")).select(*keys, "d", "n").checkpoint()
+    bursts = thread_bursts(t, bucket_ns).checkpoint()
     stats = bursts.groupBy(*keys).agg(F.count(F.lit(1)).alias("bursts"), F.count(F.when(F.col("n") > 1, 1)).alias("cut_bursts"),
                                       F.max("d").alias("_max"))
     p99 = exact_percentiles(bursts, keys, "d", [0.99], ["_p99"])
